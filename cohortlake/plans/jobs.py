@@ -11,10 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlake.operators import cdm, cohorts, keys
+from cohortlake.operators import analytics, cdm, cohorts, eras, population, quality, stats
 from cohortlake.operators import vocabulary as vocab
 from cohortlake.operators.cdm import CdmSource
 from cohortlake.operators.cohorts import Study
+from cohortlake.plans import etl
+from cohortlake.schemas import EXTRACTS, VOCABULARY_TABLES
+from cohortlake.session import new_work_dir
+from cohortlake.sources import sinks
 from cohortlake.sources.tables import TableFolder
 
 
@@ -78,3 +82,339 @@ def time_to_first_treatment(spark: SparkSession, folder: str) -> DataFrame:
 
 def analysis_summary(spark: SparkSession, folder: str) -> DataFrame:
     return cohorts.analysis_summary(study(spark, folder))
+
+
+def cohort_demographics(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.cohort_demographics(study(spark, folder))
+
+
+def cohort_incidence_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.cohort_incidence_by_year(study(spark, folder))
+
+
+def incidence_rate_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.incidence_rate_by_year(study(spark, folder))
+
+
+def cohort_visit_utilisation(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.cohort_visit_utilisation(study(spark, folder))
+
+
+def cohort_cost_first_year(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.cohort_cost_first_year(study(spark, folder))
+
+
+def marker_trajectory_bins(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.marker_trajectory_bins(study(spark, folder))
+
+
+def marker_change_after_treatment(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.marker_change_after_treatment(study(spark, folder))
+
+
+def treatment_pathways(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.treatment_pathways(study(spark, folder))
+
+
+def time_to_biologic_escalation(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.time_to_biologic_escalation(study(spark, folder))
+
+
+def treatment_class_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.treatment_class_by_year(study(spark, folder))
+
+
+# -- vocabulary ----------------------------------------------------------------
+
+# The study's code lists: disease and comorbidities (SNOMED), markers (LOINC).
+STUDY_CODES = (("SNOMED", "69896004"), ("SNOMED", "49601007"), ("SNOMED", "64859006"),
+               ("SNOMED", "35489007"), ("SNOMED", "73211009"), ("LOINC", "1988-5"),
+               ("LOINC", "4537-7"))
+
+
+def resolve_code_list(spark: SparkSession, folder: str) -> DataFrame:
+    t = TableFolder(spark, folder)
+    codes = vocab.code_list(spark, STUDY_CODES)
+    return vocab.resolve_codes(t["concept"], codes).select(
+        "vocabulary_id", "code", F.col("concept_id").cast("long"))
+
+
+def resolve_ingredients(spark: SparkSession, folder: str) -> DataFrame:
+    return vocab.resolve_ingredients(TableFolder(spark, folder)["concept"])
+
+
+def expand_descendants(spark: SparkSession, folder: str) -> DataFrame:
+    t = TableFolder(spark, folder)
+    roots = vocab.resolve_codes(t["concept"], vocab.code_list(
+        spark, [c for c in STUDY_CODES if c[0] == "SNOMED"]))
+    roots = roots.select(F.col("code").alias("root_code"),
+                         F.col("concept_id").cast("long").alias("root_concept_id"))
+    out = vocab.expand_descendants(t["concept_ancestor"], roots, "root_concept_id")
+    return out.select("root_code", "root_concept_id", F.col("descendant_concept_id").cast("long"))
+
+
+def follow_maps_to(spark: SparkSession, folder: str) -> DataFrame:
+    t = TableFolder(spark, folder)
+    out = vocab.follow_maps_to(t["concept"], t["concept_relationship"], t["encounters"], "CODE")
+    return out.select("code", F.col("source_concept_id").alias("visit_source_concept_id"),
+                      F.col("target_concept_id").alias("visit_concept_id"))
+
+
+def source_to_standard_map(spark: SparkSession, folder: str) -> DataFrame:
+    t = TableFolder(spark, folder)
+    return vocab.source_to_standard_map(t["concept"], t["concept_relationship"])
+
+
+def source_to_source_map(spark: SparkSession, folder: str) -> DataFrame:
+    return vocab.source_to_source_map(TableFolder(spark, folder)["concept"])
+
+
+def concept_ancestor_closure(spark: SparkSession, folder: str) -> DataFrame:
+    t = TableFolder(spark, folder)
+    return vocab.ancestor_closure(t["concept"], t["concept_relationship"])
+
+
+# -- model tables -----------------------------------------------------------------
+
+def _written(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Write a model table to a fresh run folder and return the stored table."""
+    return sinks.write_and_read(df, f"{new_work_dir(spark, name)}/{name}")
+
+
+def cdm_person(spark: SparkSession, folder: str) -> DataFrame:
+    return _written(spark, "person", cdm.person(source(spark, folder)))
+
+
+def cdm_observation_period(spark: SparkSession, folder: str) -> DataFrame:
+    return _written(spark, "observation_period", cdm.observation_period(source(spark, folder)))
+
+
+def cdm_death(spark: SparkSession, folder: str) -> DataFrame:
+    return _written(spark, "death", cdm.death(source(spark, folder)))
+
+
+def cdm_visit_occurrence(spark: SparkSession, folder: str) -> DataFrame:
+    return _written(spark, "visit_occurrence", cdm.visit_occurrence(source(spark, folder)))
+
+
+def cdm_condition_occurrence(spark: SparkSession, folder: str) -> DataFrame:
+    return _written(spark, "condition_occurrence", cdm.condition_occurrence(source(spark, folder)))
+
+
+def cdm_drug_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    return _written(spark, "drug_exposure", cdm.drug_exposure(source(spark, folder)))
+
+
+def cdm_procedure_occurrence(spark: SparkSession, folder: str) -> DataFrame:
+    return _written(spark, "procedure_occurrence", cdm.procedure_occurrence(source(spark, folder)))
+
+
+def cdm_measurement(spark: SparkSession, folder: str) -> DataFrame:
+    return _written(spark, "measurement", cdm.measurement(source(spark, folder)))
+
+
+def cdm_observation(spark: SparkSession, folder: str) -> DataFrame:
+    return _written(spark, "observation", cdm.observation(source(spark, folder)))
+
+
+def cdm_location(spark: SparkSession, folder: str) -> DataFrame:
+    return _written(spark, "location", cdm.location(TableFolder(spark, folder)["patients"]))
+
+
+def cdm_care_site(spark: SparkSession, folder: str) -> DataFrame:
+    return _written(spark, "care_site", cdm.care_site(TableFolder(spark, folder)["organizations"]))
+
+
+def cdm_provider(spark: SparkSession, folder: str) -> DataFrame:
+    t = TableFolder(spark, folder)
+    return _written(spark, "provider", cdm.provider(t["providers"], t["organizations"]))
+
+
+def cdm_cost(spark: SparkSession, folder: str) -> DataFrame:
+    return _written(spark, "cost", cdm.cost(source(spark, folder)))
+
+
+def visit_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return eras.visit_rollup(source(spark, folder))
+
+
+def cdm_visit_detail(spark: SparkSession, folder: str) -> DataFrame:
+    return eras.visit_detail(source(spark, folder))
+
+
+def cdm_payer_plan_period(spark: SparkSession, folder: str) -> DataFrame:
+    return eras.payer_plan_period(source(spark, folder))
+
+
+def cdm_drug_era(spark: SparkSession, folder: str) -> DataFrame:
+    return _written(spark, "drug_era", eras.drug_era(source(spark, folder)))
+
+
+def cdm_dose_era(spark: SparkSession, folder: str) -> DataFrame:
+    return _written(spark, "dose_era", eras.dose_era(source(spark, folder)))
+
+
+def cdm_condition_era(spark: SparkSession, folder: str) -> DataFrame:
+    return _written(spark, "condition_era", eras.condition_era(source(spark, folder)))
+
+
+# -- population selection -------------------------------------------------------------
+
+def qualifying_patients(spark: SparkSession, folder: str) -> DataFrame:
+    return population.qualifying_patients(TableFolder(spark, folder)["conditions"],
+                                          cohorts.DEFAULT_DISEASE_CODE)
+
+
+def filter_patients_by_age(spark: SparkSession, folder: str) -> DataFrame:
+    return population.filter_age(TableFolder(spark, folder)["patients"], 45, 120, "2026-12-31")
+
+
+def keep_ever_diagnosed(spark: SparkSession, folder: str) -> DataFrame:
+    t = TableFolder(spark, folder)
+    return population.keep_ever_diagnosed(t["patients"], t["conditions"], [cohorts.DEFAULT_DISEASE_CODE])
+
+
+def keep_active_condition(spark: SparkSession, folder: str) -> DataFrame:
+    t = TableFolder(spark, folder)
+    return population.keep_active_condition(t["patients"], t["conditions"],
+                                            [cohorts.DEFAULT_DISEASE_CODE], "2026-12-31")
+
+
+def cohort_attrition(spark: SparkSession, folder: str) -> DataFrame:
+    s = study(spark, folder)
+    try:
+        codes = s.disease_codes
+    except cohorts.StudyError:
+        codes = None
+    return population.attrition(s.src["patients"], s.src["conditions"], codes,
+                                cohorts.DEFAULT_DISEASE_CODE, 45, 120, "2026-12-31")
+
+
+# -- quality reports ----------------------------------------------------------------------
+
+def _extracts(t: TableFolder) -> dict[str, DataFrame]:
+    return {name: t[name] for name in EXTRACTS if t.has(name)}
+
+
+def duplicate_rows_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_rows_report(_extracts(TableFolder(spark, folder)))
+
+
+def orphan_rows_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.orphan_rows_report(_extracts(TableFolder(spark, folder)))
+
+
+def quarantine_invalid_rows(spark: SparkSession, folder: str) -> DataFrame:
+    out = new_work_dir(spark, "quarantine")
+    _, counts = etl.quarantine_tables(_extracts(TableFolder(spark, folder)), out)
+    return counts
+
+
+def lookup_source_codes(spark: SparkSession, folder: str) -> DataFrame:
+    t = TableFolder(spark, folder)
+    return quality.lookup_source_codes(_extracts(t), t["concept"])
+
+
+def mapping_coverage_report(spark: SparkSession, folder: str) -> DataFrame:
+    t = TableFolder(spark, folder)
+    report = quality.mapping_coverage_report(_extracts(t), t["concept"])
+    return quality.coverage_with_empty(report, [n for n, *_ in quality.MAIN_CODE_SOURCES])
+
+
+def unmapped_source_codes(spark: SparkSession, folder: str) -> DataFrame:
+    t = TableFolder(spark, folder)
+    return quality.unmapped_source_codes(_extracts(t), t["concept"], k=20)
+
+
+def vocabulary_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
+    t = TableFolder(spark, folder)
+    return quality.vocabulary_integrity_check(t["concept"], t["concept_relationship"], t["concept_ancestor"])
+
+
+def measurement_value_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.measurement_value_summary(cdm.measurement_rows(source(spark, folder)))
+
+
+def _main_concepts(src: CdmSource) -> dict:
+    return {
+        "condition_occurrence": (cdm.condition_rows(src), "condition_concept_id"),
+        "drug_exposure": (cdm.drug_rows(src), "drug_concept_id"),
+        "procedure_occurrence": (cdm.procedure_rows(src), "procedure_concept_id"),
+        "measurement": (cdm.measurement_rows(src), "measurement_concept_id"),
+        "observation": (cdm.observation_rows(src), "observation_concept_id"),
+        "visit_occurrence": (cdm.visit_occurrence(src), "visit_concept_id"),
+    }
+
+
+def concept_record_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.concept_record_counts(_main_concepts(source(spark, folder)))
+
+
+def approx_distinct_persons_per_concept(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.concept_record_counts(_main_concepts(source(spark, folder)), approx_rsd=0.01)
+
+
+def approx_marker_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    src = source(spark, folder)
+    markers = vocab.resolve_codes(src["concept"], vocab.code_list(
+        spark, [("LOINC", code) for _, code in cohorts.DEFAULT_MARKERS]))
+    markers = markers.where(F.col("concept_id").isNotNull()).select(
+        "code", F.col("concept_id").cast("int").alias("measurement_concept_id"))
+    rows = cdm.measurement_rows(src).join(F.broadcast(markers), "measurement_concept_id")
+    return stats.approx_quantiles(rows, ["code"], "value_as_number", [0.5, 0.9, 0.99],
+                                  ["p50", "p90", "p99"])
+
+
+# -- loads ------------------------------------------------------------------------------
+
+def load_staging_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    return etl.staging_counts(etl.load_staging(spark, folder))
+
+
+def load_vocabulary_files(spark: SparkSession, folder: str) -> DataFrame:
+    t = TableFolder(spark, folder)
+    raw = {n: t[n] for n in VOCABULARY_TABLES if t.has(n)}
+    _, report = etl.load_vocabulary(spark, raw, new_work_dir(spark, "vocabulary"))
+    return report
+
+
+def conform_vocabulary_dates(spark: SparkSession, folder: str) -> DataFrame:
+    from cohortlake.sources import vocabulary as vocab_src
+    loaded, rejected = vocab_src.conform_vocabulary(TableFolder(spark, folder)["concept"], "concept")
+    out = new_work_dir(spark, "concept")
+    sinks.write_table(rejected, f"{out}/rejected")
+    return sinks.write_and_read(loaded, f"{out}/concept")
+
+
+def cdm_etl_load(spark: SparkSession, folder: str) -> DataFrame:
+    return etl.build_cdm(source(spark, folder), new_work_dir(spark, "cdm"))
+
+
+def cdm_table_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return etl.table_counts(source(spark, folder))
+
+
+def validate_cdm_load(spark: SparkSession, folder: str) -> DataFrame:
+    status = etl.check_load(source(spark, folder))
+    rows = status.collect()
+    etl.enforce(status)
+    return spark.createDataFrame(rows, status.schema)
+
+
+def count_qualifying_patients(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    t = TableFolder(spark, folder)
+    if not t.has("conditions"):
+        out = spark.createDataFrame([(0, 0 >= n)], "n_qualifying bigint, enough boolean")
+    else:
+        out = population.count_qualifying(t["conditions"], cohorts.DEFAULT_DISEASE_CODE, n)
+    row = out.first()
+    if not row["enough"]:
+        raise population.PopulationError(
+            f"only {row['n_qualifying']} qualifying patients for a sample of {n}")
+    return spark.createDataFrame([tuple(row)], out.schema)
+
+
+def sample_patients(spark: SparkSession, folder: str, n: int = 10, seed: int = 20240101) -> DataFrame:
+    pool = population.qualifying_patients(TableFolder(spark, folder)["conditions"],
+                                          cohorts.DEFAULT_DISEASE_CODE)
+    return population.checked_sample(pool, n, seed)
