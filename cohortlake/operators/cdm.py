@@ -253,12 +253,13 @@ def device_exposure(src: CdmSource, devices: DataFrame) -> DataFrame:
 def location(patients: DataFrame) -> DataFrame:
     """Distinct (CITY, STATE, ZIP) triples with keys; NULLs compare equal.
 
-    Keys rank the triples, so a hot city only lands in one range partition
-    of an already distinct (small) set.
+    Keys rank the triples (NULLs first), so they are stable for the same
+    input; a heavily repeated city collapses in the distinct before the
+    range shuffle.
     """
     triples = patients.select(F.col("CITY").alias("city"), F.col("STATE").alias("state"),
                               F.col("ZIP").alias("zip")).distinct()
-    numbered = keys.dense_row_ids(triples, "location_id")
+    numbered = keys.rank_keys(triples, ["city", "state", "zip"], "location_id", drop_null=False)
     return numbered.select("location_id", "city", "state", "zip")
 
 

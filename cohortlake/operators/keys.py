@@ -65,16 +65,22 @@ def dense_row_ids(df: DataFrame, id_col: str) -> DataFrame:
     return number_materialised(df.checkpoint(eager=True), id_col)
 
 
-def rank_keys(df: DataFrame, key: str, id_col: str, num_partitions: int | None = None) -> DataFrame:
-    """Rows of ``df`` with ``id_col`` = 1-based rank of ``key`` in code-point order.
-
-    ``df`` must hold each non-NULL ``key`` once (deduplicate first); NULL keys
-    are dropped. Text compares by its UTF-8 bytes, which is code-point order.
+def rank_keys(df: DataFrame, key: str | list[str], id_col: str,
+              num_partitions: int | None = None, drop_null: bool = True) -> DataFrame:
+    """Rows of ``df`` with ``id_col`` = 1-based rank by ``key`` in code-point order.
+
+    ``key`` is one column or a list (compared in turn, NULLs first). ``df``
+    must hold each key once (deduplicate first); with ``drop_null`` rows with
+    a NULL key are dropped. Text compares by its UTF-8 bytes, which is
+    code-point order.
     """
+    cols = [key] if isinstance(key, str) else list(key)
     checkpoint_root(df.sparkSession)
-    ranged = (df.where(F.col(key).isNotNull())
-              .repartitionByRange(_partitions(df, num_partitions), F.col(key).asc())
-              .sortWithinPartitions(key))
+    if drop_null:
+        for c in cols:
+            df = df.where(F.col(c).isNotNull())
+    ranged = (df.repartitionByRange(_partitions(df, num_partitions), *[F.col(c).asc() for c in cols])
+              .sortWithinPartitions(*cols))
     return number_materialised(ranged.checkpoint(eager=True), id_col)
 
 
