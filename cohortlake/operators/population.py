@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlake.functions.dates import as_date, completed_years
+from cohortlake.functions.joins import bounded_broadcast
 from cohortlake.schemas import REFERENCE_TABLES
 
 # Patient key column per extract; other tables have none and pass through.
@@ -70,9 +71,10 @@ def subset_tables(tables: Mapping[str, DataFrame], ids: DataFrame, key: str = "p
                   patient_keys: Mapping[str, str] = PATIENT_KEYS) -> dict[str, DataFrame]:
     """Keep each table's rows whose patient key is in ``ids``; keyless tables pass.
 
-    The id set is small (a sample) and joined as a broadcast semi join.
+    A small id set (a sample) is joined as a broadcast semi join; a large
+    one falls back to a shuffled semi join.
     """
-    ids_b = F.broadcast(ids.select(F.col(key).alias("_sample_key")).distinct())
+    ids_b = bounded_broadcast(ids.select(F.col(key).alias("_sample_key")).distinct())
     out = {}
     for name, df in tables.items():
         col = patient_keys.get(name)

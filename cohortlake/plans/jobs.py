@@ -418,3 +418,27 @@ def sample_patients(spark: SparkSession, folder: str, n: int = 10, seed: int = 2
     pool = population.qualifying_patients(TableFolder(spark, folder)["conditions"],
                                           cohorts.DEFAULT_DISEASE_CODE)
     return population.checked_sample(pool, n, seed)
+
+
+# -- runs ----------------------------------------------------------------------------------
+
+def cohort_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
+    from cohortlake.plans import study as study_plan
+    return study_plan.run_study(study(spark, folder), new_work_dir(spark, "study"))
+
+
+def extract_disease_population(spark: SparkSession, folder: str, n: int = 10,
+                               seed: int = 20240101) -> DataFrame:
+    from cohortlake.plans import extraction
+    from cohortlake.schemas import REFERENCE_TABLES
+    t = TableFolder(spark, folder)
+    names = [x for x in (*EXTRACTS, *REFERENCE_TABLES, *VOCABULARY_TABLES) if t.has(x)]
+    out = new_work_dir(spark, "extract")
+    return extraction.extract_population({x: t[x] for x in names}, cohorts.DEFAULT_DISEASE_CODE,
+                                         n, seed, out)
+
+
+def end_to_end_study_run(spark: SparkSession, folder: str, n: int = 10,
+                         seed: int = 20240101) -> DataFrame:
+    from cohortlake.plans.runner import StudyRun
+    return StudyRun(spark, folder, new_work_dir(spark, "study-run"), n=n, seed=seed).run()

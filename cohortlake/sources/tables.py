@@ -14,7 +14,7 @@ def table_path(folder: str, name: str) -> str:
 def table_exists(spark: SparkSession, folder: str, name: str) -> bool:
     """Whether ``<folder>/<name>.parquet`` exists, on any Hadoop file system."""
     path = table_path(folder, name)
-    if "://" not in path:
+    if "://" not in path and not path.startswith("file:"):
         return os.path.exists(path)
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
