@@ -442,3 +442,49 @@ def end_to_end_study_run(spark: SparkSession, folder: str, n: int = 10,
                          seed: int = 20240101) -> DataFrame:
     from cohortlake.plans.runner import StudyRun
     return StudyRun(spark, folder, new_work_dir(spark, "study-run"), n=n, seed=seed).run()
+
+
+# -- streams ----------------------------------------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    run = new_work_dir(spark, name)
+    return f"{run}/out", f"{run}/checkpoint"
+
+
+def stream_measurement_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    from cohortlake.sources.tables import table_path
+    from cohortlake.streaming import jobs as sj
+    out, ckpt = _stream_dirs(spark, "stream-measurement")
+    obs = sj.file_stream(spark, table_path(folder, "observations"))
+    sj.ingest_measurements(obs, source(spark, folder), out, ckpt)
+    return sj.read_measurements(spark, out)
+
+
+def stream_cohort_index_dates(spark: SparkSession, folder: str) -> DataFrame:
+    from cohortlake.sources.tables import table_path
+    from cohortlake.streaming import jobs as sj
+    from cohortlake.streaming import tables as vt
+    out, ckpt = _stream_dirs(spark, "stream-cohort")
+    s = study(spark, folder)
+    cond = sj.file_stream(spark, table_path(folder, "conditions"))
+    sj.maintain_cohort(cond, s.src, s.disease_codes, out, ckpt)
+    return vt.read_latest(spark, out, sj.COHORT_SCHEMA)
+
+
+def stream_daily_marker_counts(spark: SparkSession, folder: str) -> DataFrame:
+    from cohortlake.sources.tables import table_path
+    from cohortlake.streaming import jobs as sj
+    from cohortlake.streaming import tables as vt
+    out, ckpt = _stream_dirs(spark, "stream-marker-days")
+    obs = sj.file_stream(spark, table_path(folder, "observations"))
+    sj.count_marker_days(obs, out, ckpt)
+    return vt.read_latest(spark, out, sj.COUNT_SCHEMA)
+
+
+def stream_dedupe_encounters(spark: SparkSession, folder: str) -> DataFrame:
+    from cohortlake.sources.tables import table_path
+    from cohortlake.streaming import jobs as sj
+    out, ckpt = _stream_dirs(spark, "stream-encounters")
+    enc = sj.file_stream(spark, table_path(folder, "encounters"))
+    sj.dedupe_encounters(enc, out, ckpt)
+    return spark.read.parquet(out)
