@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlake.functions.dates import as_date, day_of
+from cohortlake.functions.joins import bounded_broadcast
 from cohortlake.functions.values import parse_number
 from cohortlake.operators import keys
 from cohortlake.operators.vocabulary import follow_maps_to, lookup_concept, standard_code_map
@@ -36,6 +37,7 @@ class CdmSource:
 
     def __init__(self, tables):
         self.tables = tables
+        self._code_maps: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]
@@ -57,7 +59,17 @@ class CdmSource:
         return self.visit_rows.select(F.col("Id").alias("_vid_key"), "visit_occurrence_id")
 
     def code_map(self, vocabulary_id: str) -> DataFrame:
-        return standard_code_map(self["concept"], vocabulary_id)
+        """Standard code map of one vocabulary, size-checked for broadcast once."""
+        if vocabulary_id not in self._code_maps:
+            self._code_maps[vocabulary_id] = bounded_broadcast(
+                standard_code_map(self["concept"], vocabulary_id))
+        return self._code_maps[vocabulary_id]
+
+    def lookup(self, df: DataFrame, code_col: str, vocabulary_id: str, out_col: str,
+               unmapped: int | None = 0, cast: str = "int") -> DataFrame:
+        """Concept of ``df[code_col]`` in one vocabulary (smallest standard id, else 0)."""
+        return lookup_concept(df, code_col, self.code_map(vocabulary_id), out_col, unmapped, cast,
+                              size_checked=True)
 
     def with_person(self, df: DataFrame, col: str = "PATIENT") -> DataFrame:
         """Inner join to the patient key map: unknown patients drop out."""
@@ -76,7 +88,7 @@ def person(src: CdmSource) -> DataFrame:
     for col, vocab, out in (("GENDER", "Gender", "gender_concept_id"),
                             ("RACE", "Race", "race_concept_id"),
                             ("ETHNICITY", "Ethnicity", "ethnicity_concept_id")):
-        p = lookup_concept(p, col, src.code_map(vocab), out)
+        p = src.lookup(p, col, vocab, out)
     b = F.col("BIRTHDATE")
     return p.select(
         "person_id", "gender_concept_id",
@@ -115,7 +127,7 @@ def visit_occurrence(src: CdmSource) -> DataFrame:
     """
     v = src.with_person(src.visit_rows)
     hop = follow_maps_to(src["concept"], src["concept_relationship"], src["encounters"], "CODE")
-    hop = F.broadcast(hop.withColumnRenamed("code", "_visit_code"))
+    hop = bounded_broadcast(hop.withColumnRenamed("code", "_visit_code"))
     v = v.join(hop, v["CODE"] == hop["_visit_code"], "left")
     return v.select(
         "visit_occurrence_id", "person_id",
@@ -127,7 +139,7 @@ def visit_occurrence(src: CdmSource) -> DataFrame:
 
 
 def _event_rows(src: CdmSource, extract: str, vocabulary: str, concept_col: str) -> DataFrame:
-    df = lookup_concept(src[extract], "CODE", src.code_map(vocabulary), concept_col)
+    df = src.lookup(src[extract], "CODE", vocabulary, concept_col)
     return src.with_visit(src.with_person(df))
 
 
@@ -177,8 +189,8 @@ def measurement_observations(observations: DataFrame) -> DataFrame:
 
 def map_measurements(src: CdmSource, observations: DataFrame) -> DataFrame:
     """Measurement rows (without row id) of already type-filtered observations."""
-    df = lookup_concept(observations, "CODE", src.code_map("LOINC"), "measurement_concept_id")
-    df = lookup_concept(df, "UNITS", src.code_map("UCUM"), "unit_concept_id")
+    df = src.lookup(observations, "CODE", "LOINC", "measurement_concept_id")
+    df = src.lookup(df, "UNITS", "UCUM", "unit_concept_id")
     df = src.with_visit(src.with_person(df))
     return df.select(
         "person_id", "measurement_concept_id", day_of("DATE").alias("measurement_date"),
@@ -196,8 +208,8 @@ def measurement_rows(src: CdmSource) -> DataFrame:
 def observation_rows(src: CdmSource) -> DataFrame:
     """Text-typed observations without their row id; value kept as text."""
     obs = src["observations"].where(is_text_type())
-    df = lookup_concept(obs, "CODE", src.code_map("LOINC"), "observation_concept_id")
-    df = lookup_concept(df, "UNITS", src.code_map("UCUM"), "unit_concept_id")
+    df = src.lookup(obs, "CODE", "LOINC", "observation_concept_id")
+    df = src.lookup(df, "UNITS", "UCUM", "unit_concept_id")
     df = src.with_visit(src.with_person(df))
     return df.select(
         "person_id", "observation_concept_id", day_of("DATE").alias("observation_date"),
@@ -235,7 +247,7 @@ def observation(src: CdmSource) -> DataFrame:
 
 def device_rows(src: CdmSource, devices: DataFrame) -> DataFrame:
     """Device exposures (without row id) from condition-shaped device records."""
-    df = lookup_concept(devices, "CODE", src.code_map("SNOMED"), "device_concept_id")
+    df = src.lookup(devices, "CODE", "SNOMED", "device_concept_id")
     df = src.with_visit(src.with_person(df))
     return df.select(
         "person_id", "device_concept_id",

@@ -11,7 +11,6 @@ from cohortlake.functions.values import parse_decimal
 from cohortlake.operators.cdm import CdmSource
 from cohortlake.operators.intervals import (label_merged_intervals, merge_intervals,
                                             previous_in_order, runs)
-from cohortlake.operators.vocabulary import lookup_concept
 
 ERA_GAP_DAYS = 30
 
@@ -80,8 +79,7 @@ def drug_ingredient_exposures(src: CdmSource) -> DataFrame:
     STOP, or s when STOP is NULL or earlier).
     """
     concept = src["concept"]
-    med = lookup_concept(src["medications"], "CODE", src.code_map("RxNorm"), "drug_concept_id",
-                         unmapped=None, cast="long")
+    med = src.lookup(src["medications"], "CODE", "RxNorm", "drug_concept_id", unmapped=None, cast="long")
     med = med.where(F.col("drug_concept_id").isNotNull())
     ingredients = concept.where((F.col("vocabulary_id") == "RxNorm")
                                 & (F.col("concept_class_id") == "Ingredient")
@@ -130,8 +128,7 @@ def dose_era(src: CdmSource, gap_days: int = ERA_GAP_DAYS) -> DataFrame:
 
 def condition_era(src: CdmSource, gap_days: int = ERA_GAP_DAYS) -> DataFrame:
     """Eras of one condition concept per person; no roll-up to ancestors."""
-    cond = lookup_concept(src["conditions"], "CODE", src.code_map("SNOMED"), "condition_concept_id",
-                          unmapped=None, cast="long")
+    cond = src.lookup(src["conditions"], "CODE", "SNOMED", "condition_concept_id", unmapped=None, cast="long")
     cond = src.with_person(cond.where(F.col("condition_concept_id").isNotNull()))
     s = F.col("START")
     e = F.greatest(F.coalesce(F.col("STOP"), F.date_add(s, 1)), s)

@@ -158,7 +158,8 @@ def attrition(patients: DataFrame, conditions: DataFrame, disease_codes: DataFra
     if disease_codes is not None:
         codes = codes.unionByName(disease_codes.select("code")).distinct()
     cond = conditions.select(F.col("PATIENT").alias("_p"), "CODE")
-    diag_hits = cond.join(F.broadcast(codes), cond["CODE"] == codes["code"], "left_semi")
+    codes = bounded_broadcast(codes)
+    diag_hits = cond.join(codes, cond["CODE"] == codes["code"], "left_semi")
     diagnosed = aged.join(diag_hits, aged["Id"] == diag_hits["_p"], "left_semi")
     exact_hits = cond.where(F.col("CODE") == code)
     exact = diagnosed.join(exact_hits, diagnosed["Id"] == exact_hits["_p"], "left_semi")

@@ -42,15 +42,18 @@ def standard_code_maps(concept: DataFrame, vocabularies: Iterable[str]) -> DataF
 
 
 def lookup_concept(df: DataFrame, code_col: str, code_map: DataFrame, out_col: str,
-                   unmapped: int | None = UNMAPPED, cast: str = "int") -> DataFrame:
+                   unmapped: int | None = UNMAPPED, cast: str = "int",
+                   size_checked: bool = False) -> DataFrame:
     """Add ``out_col``: the concept of ``df[code_col]`` in ``code_map``.
 
     ``code_map`` is (concept_code, concept_id) with one row per code. Codes
     match exactly (case and spaces count). No match gives ``unmapped``.
+    With ``size_checked`` the map already carries its broadcast decision.
     """
     alias = f"_{out_col}_code"
-    m = bounded_broadcast(code_map.select(F.col("concept_code").alias(alias),
-                                          F.col("concept_id").alias(f"_{out_col}_id")))
+    m = code_map.select(F.col("concept_code").alias(alias), F.col("concept_id").alias(f"_{out_col}_id"))
+    if not size_checked:
+        m = bounded_broadcast(m)
     joined = df.join(m, df[code_col] == m[alias], "left")
     value = F.col(f"_{out_col}_id")
     if unmapped is not None:
@@ -64,12 +67,13 @@ def resolve_codes(concept: DataFrame, codes: DataFrame) -> DataFrame:
     Adds ``concept_id``: the smallest standard id with that vocabulary and
     code, NULL when there is none. Every input row is kept.
     """
-    vocabularies = [r[0] for r in codes.select("vocabulary_id").distinct().collect()]
-    maps = standard_code_maps(concept, vocabularies).withColumnRenamed("concept_code", "_code")
-    return (codes.join(F.broadcast(maps),
-                       (codes["vocabulary_id"] == maps["vocabulary_id"])
-                       & (codes["code"] == maps["_code"]), "left")
-            .drop(maps["vocabulary_id"]).drop("_code"))
+    wanted = F.broadcast(codes.select(F.col("vocabulary_id").alias("_v"), F.col("code").alias("_c"))
+                         .distinct())
+    candidates = concept.where(F.col("standard_concept") == "S") \
+        .join(wanted, (F.col("vocabulary_id") == F.col("_v")) & (F.col("concept_code") == F.col("_c")))
+    ids = candidates.groupBy("_v", "_c").agg(F.min("concept_id").alias("concept_id"))
+    return (codes.join(ids, (codes["vocabulary_id"] == ids["_v"]) & (codes["code"] == ids["_c"]), "left")
+            .drop("_v", "_c"))
 
 
 def code_list(spark, entries: Sequence[tuple]) -> DataFrame:
@@ -139,7 +143,8 @@ def follow_maps_to(concept: DataFrame, relationship: DataFrame, codes: DataFrame
     """
     source = standard_code_map(concept, vocabulary_id)
     distinct_codes = codes.select(F.col(code_col).alias("code")).where(F.col("code").isNotNull()).distinct()
-    with_source = (distinct_codes.join(F.broadcast(source.withColumnRenamed("concept_code", "code")), "code", "left")
+    with_source = (distinct_codes.join(bounded_broadcast(source.withColumnRenamed("concept_code", "code")),
+                                       "code", "left")
                    .withColumnRenamed("concept_id", "source_concept_id"))
     edges = (relationship.where(F.col("relationship_id") == "Maps to")
              .select(F.col("concept_id_1").alias("_src"), F.col("concept_id_2").alias("_dst")))
