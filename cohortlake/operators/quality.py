@@ -204,17 +204,33 @@ def coverage_with_empty(report: DataFrame, names: Sequence[str]) -> DataFrame:
                     F.coalesce("n_mapped", F.lit(0)).cast("long").alias("n_mapped"), "share_mapped"))
 
 
+def top_k_per_group(df: DataFrame, group_col: str, order: Sequence, k: int, rank_col: str = "rank",
+                    buckets: int = 64) -> DataFrame:
+    """The first ``k`` rows per group by ``order`` (ties broken by the order columns).
+
+    Rows are first ranked within (group, hash bucket) and cut to ``k`` there,
+    so the final per-group ranking sees at most ``buckets * k`` rows, however
+    large a group is.
+    """
+    bucket = F.pmod(F.xxhash64(*df.columns), F.lit(buckets))
+    local = Window.partitionBy(group_col, "_bucket").orderBy(*order)
+    cut = (df.withColumn("_bucket", bucket).withColumn("_local", F.row_number().over(local))
+           .where(F.col("_local") <= k).drop("_bucket", "_local"))
+    final = Window.partitionBy(group_col).orderBy(*order)
+    return cut.withColumn(rank_col, F.row_number().over(final)).where(F.col(rank_col) <= k)
+
+
 def unmapped_source_codes(tables: Mapping[str, DataFrame], concept: DataFrame, k: int = 20,
                           sources: Sequence[tuple[str, str, str, str]] = MAIN_CODE_SOURCES) -> DataFrame:
     """The ``k`` most frequent codes per extract without a standard concept.
 
-    Codes are counted first, so the ranking window sees one row per
-    distinct unmapped code.
+    Codes are counted first (one row per distinct unmapped code), then
+    ranked by a two-level top-k.
     """
-    codes = lookup_source_codes(tables, concept, sources).where(F.col("concept_id") == 0)
-    w = Window.partitionBy("table_name").orderBy(F.desc("n_rows"), F.asc("source_code"))
-    return (codes.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-            .select("table_name", "source_code", "n_rows", F.col("rank").cast("int")))
+    codes = lookup_source_codes(tables, concept, sources).where(F.col("concept_id") == 0) \
+        .select("table_name", "source_code", "n_rows")
+    ranked = top_k_per_group(codes, "table_name", [F.desc("n_rows"), F.asc("source_code")], k)
+    return ranked.select("table_name", "source_code", "n_rows", F.col("rank").cast("int"))
 
 
 def vocabulary_integrity_check(concept: DataFrame, relationship: DataFrame,

@@ -199,10 +199,11 @@ def ancestor_closure(concept: DataFrame, relationship: DataFrame,
 
     Edges are valid 'Is a' links between standard concepts. Paths are
     extended one level per step by a join of the current frontier with the
-    edges; each step keeps per (ancestor, descendant) the shortest and
-    longest path seen, so work grows with the closure, not with the number
-    of paths. The loop ends when no path gets longer (the hierarchy is
-    acyclic); ``max_depth`` guards against a cyclic delivery.
+    edges; each level keeps the distinct (ancestor, descendant) pairs joined
+    by a path of exactly that length, so work grows with the closure times
+    the depth, not with the number of paths. The loop ends when no path gets
+    longer (the hierarchy is acyclic); a delivery still growing after
+    ``max_depth`` levels has a cycle and is rejected.
     """
     standard = concept.where(F.col("standard_concept") == "S").select("concept_id").distinct()
     std_b = bounded_broadcast(standard)
@@ -212,22 +213,25 @@ def ancestor_closure(concept: DataFrame, relationship: DataFrame,
              .join(std_b.withColumnRenamed("concept_id", "parent"), "parent", "left_semi")
              .distinct())
     edges = edges.checkpoint(eager=True)
-    # frontier: paths of exactly the current length, as (ancestor, descendant)
+    # frontier: distinct (ancestor, descendant) pairs joined by a path of exactly `level` edges
     frontier = edges.select(F.col("parent").alias("ancestor_concept_id"),
-                            F.col("child").alias("descendant_concept_id")).distinct()
+                            F.col("child").alias("descendant_concept_id")).distinct().checkpoint(eager=True)
+    levels = [frontier.withColumn("lvl", F.lit(1))]
     level = 1
-    found = frontier.withColumn("lvl", F.lit(level))
-    acc = found.checkpoint(eager=True)
-    frontier = frontier.checkpoint(eager=True)
-    while level < max_depth:
+    while True:
         nxt = (frontier.join(edges, frontier["ancestor_concept_id"] == edges["child"])
                .select(F.col("parent").alias("ancestor_concept_id"), "descendant_concept_id")
                .distinct()).checkpoint(eager=True)
         if nxt.isEmpty():
             break
+        if level >= max_depth:
+            raise ValueError(f"'Is a' links still extend paths after {max_depth} levels: a cycle")
         level += 1
-        acc = acc.unionByName(nxt.withColumn("lvl", F.lit(level))).checkpoint(eager=True)
+        levels.append(nxt.withColumn("lvl", F.lit(level)))
         frontier = nxt
+    acc = levels[0]
+    for extra in levels[1:]:
+        acc = acc.unionByName(extra)
     closure = (acc.groupBy("ancestor_concept_id", "descendant_concept_id")
                .agg(F.min("lvl").alias("min_levels_of_separation"),
                     F.max("lvl").alias("max_levels_of_separation")))

@@ -73,3 +73,23 @@ def append_concepts(concept: DataFrame, extra: DataFrame) -> DataFrame:
     """
     usable = extra.where(F.col("concept_name").isNotNull() & (F.col("concept_name") != ""))
     return concept.unionByName(usable.select(*concept.columns))
+
+
+def read_vocabulary_folder(spark: SparkSession, folder: str, sep: str = "\t",
+                           names=tuple(RAW_VOCABULARY_SCHEMAS)) -> dict[str, DataFrame]:
+    """Read the delivered vocabulary files ``<folder>/<NAME>.csv`` that exist.
+
+    File names are matched in upper case first (as delivered), then lower
+    case; missing files are skipped.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = {}
+    for name in names:
+        for candidate in (name.upper(), name):
+            path = f"{folder.rstrip('/')}/{candidate}.csv"
+            hpath = jvm.org.apache.hadoop.fs.Path(path)
+            if hpath.getFileSystem(conf).exists(hpath):
+                out[name] = read_vocabulary_text(spark, path, name, sep)
+                break
+    return out

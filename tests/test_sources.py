@@ -92,3 +92,12 @@ def test_merge_batches_aligns_columns_by_name(spark):
     merged = ext.merge_batches([{"patients": a}, {"patients": b, "extra": a}])
     assert sorted(tuple(r) for r in merged["patients"].collect()) == [("p1", "F"), ("p2", "M")]
     assert merged["extra"].count() == 1
+
+
+def test_vocabulary_folder_skips_missing_files(spark):
+    d = tempfile.mkdtemp(prefix="vocab-")
+    cols = [f.name for f in RAW_VOCABULARY_SCHEMAS["concept_ancestor"].fields]
+    write_text(f"{d}/CONCEPT_ANCESTOR.csv", "\t".join(cols) + "\n1\t2\t1\t1\n")
+    tables = vocab_src.read_vocabulary_folder(spark, f"file:{d}")
+    assert set(tables) == {"concept_ancestor"}
+    assert tables["concept_ancestor"].first()["descendant_concept_id"] == 2
