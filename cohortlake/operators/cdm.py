@@ -77,9 +77,17 @@ class CdmSource:
         return df.join(m, df[col] == m["_pid_key"]).drop("_pid_key")
 
     def with_visit(self, df: DataFrame, col: str = "ENCOUNTER") -> DataFrame:
-        """Left join to the encounter key map: unknown encounters give NULL."""
+        """Left join to the encounter key map: unknown encounters give NULL.
+
+        Rows without an encounter skip the join: in a shuffled outer join all
+        NULL keys would land in one partition.
+        """
         m = self.visit_map
-        return df.join(m, df[col] == m["_vid_key"], "left").drop("_vid_key")
+        linked = df.where(F.col(col).isNotNull())
+        linked = linked.join(m, linked[col] == m["_vid_key"], "left").drop("_vid_key")
+        unlinked = df.where(F.col(col).isNull()) \
+            .withColumn("visit_occurrence_id", F.lit(None).cast("long"))
+        return linked.unionByName(unlinked)
 
 
 def person(src: CdmSource) -> DataFrame:

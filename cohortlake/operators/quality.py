@@ -80,9 +80,14 @@ def flag_links(df: DataFrame, patients: DataFrame, encounters: DataFrame | None)
     out = df.join(kp, df["PATIENT"] == kp["__patient_ok_key"], "left").drop("__patient_ok_key")
     out = out.withColumn("_patient_ok", F.coalesce("_patient_ok", F.lit(False)))
     if encounters is not None and "ENCOUNTER" in df.columns:
+        # rows without an encounter skip the join, so NULL keys never gather in one partition
         ke = _known(encounters, "Id", "_encounter_ok")
-        out = out.join(ke, out["ENCOUNTER"] == ke["__encounter_ok_key"], "left").drop("__encounter_ok_key")
-        out = out.withColumn("_encounter_ok", F.coalesce("_encounter_ok", F.lit(False)))
+        linked = out.where(F.col("ENCOUNTER").isNotNull())
+        linked = linked.join(ke, linked["ENCOUNTER"] == ke["__encounter_ok_key"], "left") \
+            .drop("__encounter_ok_key")
+        unlinked = out.where(F.col("ENCOUNTER").isNull()).withColumn("_encounter_ok", F.lit(None).cast("boolean"))
+        out = linked.unionByName(unlinked) \
+            .withColumn("_encounter_ok", F.coalesce("_encounter_ok", F.lit(False)))
     return out
 
 
