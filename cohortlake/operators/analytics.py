@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cohortlake.functions.dates import completed_years, day_of
 from cohortlake.operators.cohorts import Study, disease_progression, time_to_first_treatment, \
     treatment_exposures
+from cohortlake.operators.intervals import merge_intervals
 from cohortlake.operators.stats import exact_median
 
 FIRST_YEAR_DAYS = 364
@@ -152,3 +153,28 @@ def treatment_class_by_year(study: Study) -> DataFrame:
     return (rows.groupBy(F.year("START").cast("int").alias("year"), "drug_class")
             .agg(F.count_distinct("person_id").cast("long").alias("n_persons"),
                  F.count(F.lit(1)).cast("long").alias("n_exposures")))
+
+
+def treatment_persistence(study: Study, gap_days: int = 30) -> DataFrame:
+    """Length of each member's first continuous course of every study ingredient.
+
+    Exposures of one ingredient at most ``gap_days`` apart form a course
+    (s: day of START; e: day of STOP, or s when STOP is NULL or earlier).
+    One row per (person, ingredient): the first course's start and end,
+    its length in days (both ends counted), its exposure count, and the
+    number of courses overall.
+    """
+    rows = study.drug_exposure_rows()
+    s = F.col("exposure_date")
+    e = F.when(F.col("STOP").isNull() | (F.to_date("STOP") < s), s).otherwise(F.to_date("STOP"))
+    iv = rows.select("person_id", "ingredient_concept_id", "ingredient", "drug_class",
+                     s.alias("s"), e.alias("e"))
+    courses = merge_intervals(iv, ["person_id", "ingredient_concept_id", "ingredient", "drug_class"],
+                              "s", "e", gap_days, "n_exposures")
+    per = courses.groupBy("person_id", "ingredient_concept_id", "ingredient", "drug_class").agg(
+        F.min(F.struct("s", "e", "n_exposures")).alias("first"), F.count(F.lit(1)).cast("long").alias("n_courses"))
+    return per.select(
+        "person_id", "ingredient", "drug_class",
+        F.col("first.s").alias("first_course_start_date"), F.col("first.e").alias("first_course_end_date"),
+        (F.datediff("first.e", "first.s") + 1).alias("first_course_days"),
+        F.col("first.n_exposures").alias("first_course_exposures"), "n_courses")

@@ -124,6 +124,10 @@ def treatment_class_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.treatment_class_by_year(study(spark, folder))
 
 
+def treatment_persistence(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.treatment_persistence(study(spark, folder))
+
+
 # -- vocabulary ----------------------------------------------------------------
 
 # The study's code lists: disease and comorbidities (SNOMED), markers (LOINC).
