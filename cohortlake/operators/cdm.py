@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlake.functions.dates import as_date, day_of
-from cohortlake.functions.joins import bounded_broadcast
+from cohortlake.functions.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 from cohortlake.functions.values import parse_number
 from cohortlake.operators import keys
 from cohortlake.operators.vocabulary import follow_maps_to, lookup_concept, standard_code_map
@@ -58,11 +58,23 @@ class CdmSource:
     def visit_map(self) -> DataFrame:
         return self.visit_rows.select(F.col("Id").alias("_vid_key"), "visit_occurrence_id")
 
+    @cached_property
+    def vocabulary_sizes(self) -> dict[str, int]:
+        """Distinct standard codes per vocabulary: the row count of each code map.
+
+        One small aggregate sizes every code map, so each broadcast decision
+        rests on a measured size without a job per vocabulary.
+        """
+        rows = (self["concept"].where(F.col("standard_concept") == "S")
+                .groupBy("vocabulary_id").agg(F.count_distinct("concept_code").alias("n")).collect())
+        return {r["vocabulary_id"]: r["n"] for r in rows}
+
     def code_map(self, vocabulary_id: str) -> DataFrame:
-        """Standard code map of one vocabulary, size-checked for broadcast once."""
+        """Standard code map of one vocabulary, marked for broadcast when small enough."""
         if vocabulary_id not in self._code_maps:
-            self._code_maps[vocabulary_id] = bounded_broadcast(
-                standard_code_map(self["concept"], vocabulary_id))
+            m = standard_code_map(self["concept"], vocabulary_id)
+            small = self.vocabulary_sizes.get(vocabulary_id, 0) <= DEFAULT_BROADCAST_ROWS
+            self._code_maps[vocabulary_id] = F.broadcast(m) if small else m
         return self._code_maps[vocabulary_id]
 
     def lookup(self, df: DataFrame, code_col: str, vocabulary_id: str, out_col: str,
