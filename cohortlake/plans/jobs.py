@@ -8,6 +8,8 @@ checkpoint folder.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,8 @@ from cohortlake.session import new_work_dir
 from cohortlake.sources import sinks
 from cohortlake.sources.tables import TableFolder
 
+log = logging.getLogger(__name__)
+
 
 def source(spark: SparkSession, folder: str) -> CdmSource:
     """Extracts and vocabulary of ``folder`` with shared key maps."""
@@ -399,10 +403,10 @@ def cdm_table_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_cdm_load(spark: SparkSession, folder: str) -> DataFrame:
-    status = etl.check_load(source(spark, folder))
-    rows = status.collect()
+    status = sinks.write_and_read(etl.check_load(source(spark, folder)),
+                                  f"{new_work_dir(spark, 'load-checks')}/status")
     etl.enforce(status)
-    return spark.createDataFrame(rows, status.schema)
+    return status
 
 
 def count_qualifying_patients(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
@@ -412,6 +416,7 @@ def count_qualifying_patients(spark: SparkSession, folder: str, n: int = 10) ->
     else:
         out = population.count_qualifying(t["conditions"], cohorts.DEFAULT_DISEASE_CODE, n)
     row = out.first()
+    log.info("qualifying patients: %s (enough for %s: %s)", row["n_qualifying"], n, row["enough"])
     if not row["enough"]:
         raise population.PopulationError(
             f"only {row['n_qualifying']} qualifying patients for a sample of {n}")
