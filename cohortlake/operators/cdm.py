@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlake.functions.dates import as_date, day_of
@@ -91,15 +91,25 @@ class CdmSource:
     def with_visit(self, df: DataFrame, col: str = "ENCOUNTER") -> DataFrame:
         """Left join to the encounter key map: unknown encounters give NULL.
 
-        Rows without an encounter skip the join: in a shuffled outer join all
-        NULL keys would land in one partition.
+        A missing encounter joins on a spread placeholder key that matches
+        nothing, so NULL keys never gather in one partition of a shuffled
+        join and the table is scanned once.
         """
         m = self.visit_map
-        linked = df.where(F.col(col).isNotNull())
-        linked = linked.join(m, linked[col] == m["_vid_key"], "left").drop("_vid_key")
-        unlinked = df.where(F.col(col).isNull()) \
-            .withColumn("visit_occurrence_id", F.lit(None).cast("long"))
-        return linked.unionByName(unlinked)
+        keyed = df.withColumn("_visit_join_key", spread_null_key(df, col))
+        out = keyed.join(m, keyed["_visit_join_key"] == m["_vid_key"], "left")
+        return out.drop("_visit_join_key", "_vid_key")
+
+
+# Placeholder keys for missing join keys start with a control character that
+# no source id contains; the suffix spreads them over this many partitions.
+NULL_KEY_SPREAD = 1024
+
+
+def spread_null_key(df: DataFrame, col: str) -> Column:
+    """``df[col]``, or for NULL a never-matching key spread by a row hash."""
+    spread = F.pmod(F.xxhash64(*df.columns), F.lit(NULL_KEY_SPREAD)).cast("string")
+    return F.coalesce(F.col(col), F.concat(F.lit("\u0001"), spread))
 
 
 def person(src: CdmSource) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortlake.functions.dates import is_valid_yyyymmdd
 from cohortlake.functions.joins import bounded_broadcast
+from cohortlake.operators.cdm import spread_null_key
 from cohortlake.operators.vocabulary import standard_code_map, standard_code_maps
 
 # Extract code columns and the vocabulary each is looked up in.
@@ -80,13 +81,10 @@ def flag_links(df: DataFrame, patients: DataFrame, encounters: DataFrame | None)
     out = df.join(kp, df["PATIENT"] == kp["__patient_ok_key"], "left").drop("__patient_ok_key")
     out = out.withColumn("_patient_ok", F.coalesce("_patient_ok", F.lit(False)))
     if encounters is not None and "ENCOUNTER" in df.columns:
-        # rows without an encounter skip the join, so NULL keys never gather in one partition
         ke = _known(encounters, "Id", "_encounter_ok")
-        linked = out.where(F.col("ENCOUNTER").isNotNull())
-        linked = linked.join(ke, linked["ENCOUNTER"] == ke["__encounter_ok_key"], "left") \
-            .drop("__encounter_ok_key")
-        unlinked = out.where(F.col("ENCOUNTER").isNull()).withColumn("_encounter_ok", F.lit(None).cast("boolean"))
-        out = linked.unionByName(unlinked) \
+        keyed = out.withColumn("_enc_join_key", spread_null_key(out, "ENCOUNTER"))
+        out = keyed.join(ke, keyed["_enc_join_key"] == ke["__encounter_ok_key"], "left") \
+            .drop("_enc_join_key", "__encounter_ok_key") \
             .withColumn("_encounter_ok", F.coalesce("_encounter_ok", F.lit(False)))
     return out
 
