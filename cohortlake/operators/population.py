@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from cohortlake.functions.dates import as_date, completed_years
 from cohortlake.functions.joins import bounded_broadcast
-from cohortlake.schemas import REFERENCE_TABLES
 
 # Patient key column per extract; other tables have none and pass through.
 PATIENT_KEYS = {"patients": "Id", "encounters": "PATIENT", "conditions": "PATIENT",
@@ -34,13 +33,8 @@ def qualifying_patients(conditions: DataFrame, code: str) -> DataFrame:
             .select(F.col("PATIENT").alias("patient")).distinct())
 
 
-def count_qualifying(conditions: DataFrame | None, code: str, n: int) -> DataFrame:
-    """(n_qualifying, enough): pool size and whether it covers ``n``.
-
-    An absent conditions table (``None``) gives an empty pool.
-    """
-    if conditions is None:
-        raise ValueError("use count_qualifying_absent for a missing table")
+def count_qualifying(conditions: DataFrame, code: str, n: int) -> DataFrame:
+    """(n_qualifying, enough): pool size and whether it covers ``n``."""
     pool = qualifying_patients(conditions, code)
     return pool.agg(F.count("*").cast("long").alias("n_qualifying")) \
         .withColumn("enough", F.col("n_qualifying") >= F.lit(n))
@@ -140,10 +134,6 @@ def keep_by_attribute(attributes: DataFrame, name: str, op: str,
     return rows.select(F.col("patient").alias("Id")).distinct()
 
 
-def is_reference_table(name: str) -> bool:
-    return name in REFERENCE_TABLES
-
-
 def attrition(patients: DataFrame, conditions: DataFrame, disease_codes: DataFrame | None,
               code: str, lo: int, hi: int, as_of: dt.date | str) -> DataFrame:
     """Patients left after each selection step: all, age, diagnosed, exact code.

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cohortlake.functions.dates import is_valid_yyyymmdd
 from cohortlake.functions.joins import bounded_broadcast
 from cohortlake.operators.cdm import spread_null_key
-from cohortlake.operators.vocabulary import standard_code_map, standard_code_maps
+from cohortlake.operators.vocabulary import standard_code_maps
 
 # Extract code columns and the vocabulary each is looked up in.
 CODE_SOURCES: tuple[tuple[str, str, str, str], ...] = (
@@ -116,8 +116,6 @@ def orphan_rows_report(tables: Mapping[str, DataFrame],
     return union_all(frames)
 
 
-# Validation reasons, in report order.
-QUARANTINE_REASONS = ("unknown_patient", "unknown_encounter", "stop_before_start", "repeated_row")
 STOP_CHECKED = ("encounters", "conditions", "medications", "procedures")
 
 
@@ -295,8 +293,3 @@ def check_load(n_patients_rows: int, n_person_rows: int, spark) -> DataFrame:
         [("patients_not_empty", "fatal", n_patients_rows > 0),
          ("person_not_empty", "warning", n_person_rows > 0)],
         "check string, level string, passed boolean")
-
-
-def standard_code_set(concept: DataFrame, vocabulary_id: str) -> DataFrame:
-    """Codes of one vocabulary that have a standard concept."""
-    return standard_code_map(concept, vocabulary_id).select("concept_code")
