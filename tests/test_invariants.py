@@ -14,7 +14,9 @@ from cohortlake.sources.tables import TableFolder
 
 @pytest.fixture(scope="module")
 def src(spark):
-    return CdmSource(TableFolder(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd")))
+    root = os.environ["TEST_DATA_DIR"]
+    name = "odd" if os.path.isdir(os.path.join(root, "odd")) else "sf0.01"
+    return CdmSource(TableFolder(spark, os.path.join(root, name)))
 
 
 def test_measurements_and_observations_partition_known_observations(src):
