@@ -127,13 +127,14 @@ def maintain_cohort(conditions: DataFrame, src: CdmSource, disease_codes: DataFr
     hits = conditions.join(codes, conditions["CODE"] == codes["_dcode"], "left_semi")
     hits = src.with_person(hits.select("PATIENT", "START"))
     spark = conditions.sparkSession
+    versions = vt.VersionWriter(spark, table_dir)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         updates = batch.groupBy("person_id").agg(F.min("START").alias("index_date"))
         current = vt.read_before(spark, table_dir, batch_id, COHORT_SCHEMA)
         merged = current.unionByName(updates).groupBy("person_id") \
             .agg(F.min("index_date").alias("index_date"))
-        vt.write_version(merged, table_dir, batch_id)
+        versions.write(merged, batch_id)
 
     _run(hits.writeStream.foreachBatch(upsert), checkpoint_dir, stop_after=stop_after)
 
@@ -149,6 +150,7 @@ def count_marker_days(observations: DataFrame, table_dir: str, checkpoint_dir: s
     """Keep per (code, day) counts of marker records; late rows update their day."""
     rows = observations.where(F.col("CODE").isin(list(codes)))
     spark = observations.sparkSession
+    versions = vt.VersionWriter(spark, table_dir)
 
     def add(batch: DataFrame, batch_id: int) -> None:
         counts = batch.groupBy(F.col("CODE").alias("code"), day_of("DATE").alias("day")).agg(
@@ -157,7 +159,7 @@ def count_marker_days(observations: DataFrame, table_dir: str, checkpoint_dir: s
         current = vt.read_before(spark, table_dir, batch_id, COUNT_SCHEMA)
         merged = current.unionByName(counts).groupBy("code", "day").agg(
             F.sum("n_rows").cast("long").alias("n_rows"), F.sum("n_numeric").cast("long").alias("n_numeric"))
-        vt.write_version(merged, table_dir, batch_id)
+        versions.write(merged, batch_id)
 
     _run(rows.writeStream.foreachBatch(add), checkpoint_dir, stop_after=stop_after)
 

@@ -43,6 +43,28 @@ def write_version(df: DataFrame, table_dir: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{table_dir}/v={batch_id}")
 
 
+class VersionWriter:
+    """Writes table versions and retires the older ones it wrote itself.
+
+    Only versions written by this writer (this run of the stream) are ever
+    removed, and the newest ``keep`` stay, so a replayed batch still finds
+    the version before it.
+    """
+
+    def __init__(self, spark: SparkSession, table_dir: str, keep: int = 2):
+        self.spark, self.table_dir, self.keep = spark, table_dir, keep
+        self.written: list[int] = []
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        write_version(df, self.table_dir, batch_id)
+        if batch_id not in self.written:
+            self.written.append(batch_id)
+        while len(self.written) > self.keep:
+            old = self.written.pop(0)
+            fs, p = _fs(self.spark, f"{self.table_dir}/v={old}")
+            fs.delete(p, True)
+
+
 def read_latest(spark: SparkSession, table_dir: str, schema) -> DataFrame:
     versions = complete_versions(spark, table_dir)
     if not versions:
