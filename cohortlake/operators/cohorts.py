@@ -93,13 +93,15 @@ class Study:
         cohort = disease_cohort_rows(self.src, self.disease_codes)
         checkpoint_root(self.spark)
         cohort = cohort.checkpoint(eager=True)
-        if cohort.isEmpty():
+        self._size = cohort.count()
+        if self._size == 0:
             raise StudyError("the disease cohort is empty")
         return cohort
 
     @cached_property
     def cohort_size(self) -> int:
-        return self.cohort.count()
+        self.cohort
+        return self._size
 
     # -- comorbidities ---------------------------------------------------
 
