@@ -135,17 +135,19 @@ def enforce(status: DataFrame) -> None:
             log.warning("load check %s failed", row["check"])
 
 
-def build_cdm(src: CdmSource, out_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+def build_cdm(src: CdmSource, out_dir: str, as_of: str = DEFAULT_AS_OF,
+              mode: str = "overwrite") -> DataFrame:
     """Write the nine model tables below ``out_dir``; return their row counts.
 
     Empty patients stops the load before anything is written; an empty
-    person table is logged as a warning. Each table is overwritten.
+    person table is logged as a warning. With the default mode a rerun
+    replaces each table; ``append`` adds the rows of another load.
     """
     enforce(check_load(src))
     counts = []
     spark = src["patients"].sparkSession
     for name, df in cdm_tables(src, as_of).items():
-        written = sinks.write_and_read(df, f"{out_dir}/{name}")
+        written = sinks.write_and_read(df, f"{out_dir}/{name}", mode)
         counts.append((name, written.count()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 

@@ -101,3 +101,25 @@ def merge_batches(batches: Sequence[Mapping[str, DataFrame]]) -> dict[str, DataF
         frames = [b[n] for b in batches if n in b]
         out[n] = reduce(lambda a, c: a.unionByName(c, allowMissingColumns=True), frames)
     return out
+
+
+def read_batches(spark: SparkSession, folders: Sequence[str], names: Sequence[str],
+                 fmt: str = "csv") -> dict[str, DataFrame]:
+    """Read same-named extracts from several batch folders and merge them.
+
+    Each folder holds ``<name>.<fmt>`` files; a table missing from a batch
+    is skipped for that batch. Rows of all batches are kept.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    batches = []
+    for folder in folders:
+        tables = {}
+        for name in names:
+            path = f"{folder.rstrip('/')}/{name}.{fmt}"
+            hpath = jvm.org.apache.hadoop.fs.Path(path)
+            if not hpath.getFileSystem(conf).exists(hpath):
+                continue
+            tables[name] = read_delimited(spark, path) if fmt == "csv" else spark.read.parquet(path)
+        batches.append(tables)
+    return merge_batches(batches)

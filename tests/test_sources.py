@@ -101,3 +101,13 @@ def test_vocabulary_folder_skips_missing_files(spark):
     tables = vocab_src.read_vocabulary_folder(spark, f"file:{d}")
     assert set(tables) == {"concept_ancestor"}
     assert tables["concept_ancestor"].first()["descendant_concept_id"] == 2
+
+
+def test_read_batches_merges_folders_and_skips_missing(spark):
+    a, b = tempfile.mkdtemp(prefix="batch-a-"), tempfile.mkdtemp(prefix="batch-b-")
+    write_text(f"{a}/patients.csv", "Id,GENDER\np1,F\n")
+    write_text(f"{b}/patients.csv", "GENDER,Id\nF,p1\n")
+    write_text(f"{b}/conditions.csv", "PATIENT,CODE\np1,x\n")
+    merged = ext.read_batches(spark, [f"file:{a}", f"file:{b}"], ["patients", "conditions"])
+    assert sorted(tuple(r) for r in merged["patients"].collect()) == [("p1", "F"), ("p1", "F")]
+    assert merged["conditions"].count() == 1
