@@ -10,6 +10,7 @@ shuffles, which then move only the mapped rows.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -46,6 +47,12 @@ class CdmSource:
     def person_rows(self) -> DataFrame:
         return keys.person_rows(self["patients"])
 
+    def prepare(self) -> None:
+        """Build the patient and encounter key maps and vocabulary sizes concurrently."""
+        steps = [lambda: self.person_rows, lambda: self.visit_rows, lambda: self.vocabulary_sizes]
+        with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+            list(pool.map(lambda step: step(), steps))
+
     @cached_property
     def person_map(self) -> DataFrame:
         return self.person_rows.select(F.col("Id").alias("_pid_key"), "person_id")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ from cohortlake.sources.tables import TableFolder
 log = logging.getLogger(__name__)
 
 DEFAULT_AS_OF = "2026-12-31"
+# Model tables written at the same time by one load.
+PARALLEL_WRITES = 4
 
 
 def load_staging(spark: SparkSession, folder: str, fmt: str = "parquet",
@@ -88,21 +91,26 @@ def load_vocabulary(spark: SparkSession, raw: Mapping[str, DataFrame], out_dir:
     return conformed, quality.union_all(frames)
 
 
-def cdm_tables(src: CdmSource, as_of: str = DEFAULT_AS_OF) -> dict[str, DataFrame]:
-    """The nine model tables (lazy), all sharing the source's key maps."""
+def cdm_builders(src: CdmSource, as_of: str = DEFAULT_AS_OF) -> dict:
+    """Builders of the nine model tables, all sharing the source's key maps."""
     return {
-        "person": cdm.person(src),
-        "observation_period": cdm.observation_period(src, as_of),
-        "visit_occurrence": cdm.visit_occurrence(src),
-        "condition_occurrence": cdm.condition_occurrence(src),
-        "drug_exposure": cdm.drug_exposure(src),
-        "measurement": cdm.measurement(src),
-        "procedure_occurrence": cdm.procedure_occurrence(src),
-        "observation": cdm.observation(src),
-        "death": cdm.death(src),
+        "person": lambda: cdm.person(src),
+        "observation_period": lambda: cdm.observation_period(src, as_of),
+        "visit_occurrence": lambda: cdm.visit_occurrence(src),
+        "condition_occurrence": lambda: cdm.condition_occurrence(src),
+        "drug_exposure": lambda: cdm.drug_exposure(src),
+        "measurement": lambda: cdm.measurement(src),
+        "procedure_occurrence": lambda: cdm.procedure_occurrence(src),
+        "observation": lambda: cdm.observation(src),
+        "death": lambda: cdm.death(src),
     }
 
 
+def cdm_tables(src: CdmSource, as_of: str = DEFAULT_AS_OF) -> dict[str, DataFrame]:
+    """The nine model tables."""
+    return {name: build() for name, build in cdm_builders(src, as_of).items()}
+
+
 def cdm_row_sets(src: CdmSource, as_of: str = DEFAULT_AS_OF) -> dict[str, DataFrame]:
     """The nine model tables without row ids, for counting without materialising."""
     return {
@@ -144,11 +152,17 @@ def build_cdm(src: CdmSource, out_dir: str, as_of: str = DEFAULT_AS_OF,
     replaces each table; ``append`` adds the rows of another load.
     """
     enforce(check_load(src))
-    counts = []
+    src.prepare()
     spark = src["patients"].sparkSession
-    for name, df in cdm_tables(src, as_of).items():
-        written = sinks.write_and_read(df, f"{out_dir}/{name}", mode)
-        counts.append((name, written.count()))
+
+    def build_and_write(item):
+        name, build = item
+        written = sinks.write_and_read(build(), f"{out_dir}/{name}", mode)
+        return name, written.count()
+
+    # the tables are independent jobs; running a few at once keeps executors busy
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        counts = list(pool.map(build_and_write, cdm_builders(src, as_of).items()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 

@@ -8,6 +8,8 @@ a header (NULL as ``NA``), also when empty.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 
 from cohortlake.operators import cohorts
@@ -38,11 +40,16 @@ def run_study(study: Study, out_dir: str) -> DataFrame:
     """
     spark = study.spark
     study.cohort  # resolves the disease and checks the cohort before writing
+    # shared lookups are built once here, before the writer threads use them
+    study.comorbidity_labels, study.marker_concepts, study.ingredient_codes
     results = study_results(study)
-    counts = [("cohort", study.cohort_size)]
-    for name in RESULT_FILES:
+
+    def write(name: str) -> tuple[str, int]:
         path = f"{out_dir}/{name}.csv"
         sinks.write_results_csv(results[name], path)
-        written = sinks.read_results_csv(spark, path, results[name].schema)
-        counts.append((name, written.count()))
+        return name, sinks.read_results_csv(spark, path, results[name].schema).count()
+
+    # the result files are independent jobs and are written at the same time
+    with ThreadPoolExecutor(max_workers=len(RESULT_FILES)) as pool:
+        counts = [("cohort", study.cohort_size), *pool.map(write, RESULT_FILES)]
     return spark.createDataFrame(counts, "result_name string, row_count bigint")
