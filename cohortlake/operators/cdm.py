@@ -175,14 +175,20 @@ def visit_occurrence(src: CdmSource) -> DataFrame:
         F.coalesce("source_concept_id", F.lit(0)).cast("int").alias("visit_source_concept_id"))
 
 
-def _event_rows(src: CdmSource, extract: str, vocabulary: str, concept_col: str) -> DataFrame:
-    df = src.lookup(src[extract], "CODE", vocabulary, concept_col)
-    return src.with_visit(src.with_person(df))
+def _event_rows(src: CdmSource, extract: str, vocabulary: str, concept_col: str,
+                with_visits: bool = True) -> DataFrame:
+    df = src.with_person(src.lookup(src[extract], "CODE", vocabulary, concept_col))
+    return src.with_visit(df) if with_visits else _no_visit(df)
 
 
-def condition_rows(src: CdmSource) -> DataFrame:
+def _no_visit(df: DataFrame) -> DataFrame:
+    """The row set without the encounter join, for reports that never read the visit."""
+    return df.withColumn("visit_occurrence_id", F.lit(None).cast("long"))
+
+
+def condition_rows(src: CdmSource, with_visits: bool = True) -> DataFrame:
     """Condition occurrences without their row id."""
-    df = _event_rows(src, "conditions", "SNOMED", "condition_concept_id")
+    df = _event_rows(src, "conditions", "SNOMED", "condition_concept_id", with_visits)
     return df.select(
         "person_id", "condition_concept_id",
         F.col("START").alias("condition_start_date"), F.col("STOP").alias("condition_end_date"),
@@ -192,9 +198,9 @@ def condition_rows(src: CdmSource) -> DataFrame:
         F.col("condition_concept_id").alias("condition_source_concept_id"))
 
 
-def drug_rows(src: CdmSource) -> DataFrame:
+def drug_rows(src: CdmSource, with_visits: bool = True) -> DataFrame:
     """Drug exposures without their row id; end dates are never imputed."""
-    df = _event_rows(src, "medications", "RxNorm", "drug_concept_id")
+    df = _event_rows(src, "medications", "RxNorm", "drug_concept_id", with_visits)
     return df.select(
         "person_id", "drug_concept_id",
         day_of("START").alias("drug_exposure_start_date"),
@@ -204,9 +210,9 @@ def drug_rows(src: CdmSource) -> DataFrame:
         F.col("drug_concept_id").alias("drug_source_concept_id"))
 
 
-def procedure_rows(src: CdmSource) -> DataFrame:
+def procedure_rows(src: CdmSource, with_visits: bool = True) -> DataFrame:
     """Procedure occurrences without their row id."""
-    df = _event_rows(src, "procedures", "SNOMED", "procedure_concept_id")
+    df = _event_rows(src, "procedures", "SNOMED", "procedure_concept_id", with_visits)
     return df.select(
         "person_id", "procedure_concept_id", day_of("START").alias("procedure_date"),
         F.lit(EHR_TYPE_CONCEPT).alias("procedure_type_concept_id"), "visit_occurrence_id",
@@ -224,11 +230,16 @@ def measurement_observations(observations: DataFrame) -> DataFrame:
     return observations.where(~is_text_type())
 
 
-def map_measurements(src: CdmSource, observations: DataFrame) -> DataFrame:
-    """Measurement rows (without row id) of already type-filtered observations."""
+def map_measurements(src: CdmSource, observations: DataFrame, with_visits: bool = True) -> DataFrame:
+    """Measurement rows (without row id) of already type-filtered observations.
+
+    Without ``with_visits`` the encounter join is skipped and the visit id is
+    NULL, for analyses that never read it.
+    """
     df = src.lookup(observations, "CODE", "LOINC", "measurement_concept_id")
     df = src.lookup(df, "UNITS", "UCUM", "unit_concept_id")
-    df = src.with_visit(src.with_person(df))
+    df = src.with_person(df)
+    df = src.with_visit(df) if with_visits else _no_visit(df)
     return df.select(
         "person_id", "measurement_concept_id", day_of("DATE").alias("measurement_date"),
         F.lit(EHR_TYPE_CONCEPT).alias("measurement_type_concept_id"),
@@ -237,17 +248,18 @@ def map_measurements(src: CdmSource, observations: DataFrame) -> DataFrame:
         F.col("measurement_concept_id").alias("measurement_source_concept_id"))
 
 
-def measurement_rows(src: CdmSource) -> DataFrame:
+def measurement_rows(src: CdmSource, with_visits: bool = True) -> DataFrame:
     """Measurements without their row id."""
-    return map_measurements(src, measurement_observations(src["observations"]))
+    return map_measurements(src, measurement_observations(src["observations"]), with_visits)
 
 
-def observation_rows(src: CdmSource) -> DataFrame:
+def observation_rows(src: CdmSource, with_visits: bool = True) -> DataFrame:
     """Text-typed observations without their row id; value kept as text."""
     obs = src["observations"].where(is_text_type())
     df = src.lookup(obs, "CODE", "LOINC", "observation_concept_id")
     df = src.lookup(df, "UNITS", "UCUM", "unit_concept_id")
-    df = src.with_visit(src.with_person(df))
+    df = src.with_person(df)
+    df = src.with_visit(df) if with_visits else _no_visit(df)
     return df.select(
         "person_id", "observation_concept_id", day_of("DATE").alias("observation_date"),
         F.lit(EHR_TYPE_CONCEPT).alias("observation_type_concept_id"),

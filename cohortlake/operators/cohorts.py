@@ -248,7 +248,7 @@ def disease_progression(study: Study) -> DataFrame:
     obs = study.src["observations"]
     codes = bounded_broadcast(markers.select(F.col("code").alias("_mcode")).distinct())
     obs = obs.join(codes, obs["CODE"] == codes["_mcode"], "left_semi")
-    rows = map_measurements(study.src, measurement_observations(obs))
+    rows = map_measurements(study.src, measurement_observations(obs), with_visits=False)
     ids = F.broadcast(markers.select(F.col("concept_id").cast("int").alias("measurement_concept_id"),
                                      "marker"))
     rows = rows.join(ids, "measurement_concept_id").join(study.cohort, "person_id")

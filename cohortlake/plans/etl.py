@@ -112,16 +112,20 @@ def cdm_tables(src: CdmSource, as_of: str = DEFAULT_AS_OF) -> dict[str, DataFram
 
 
 def cdm_row_sets(src: CdmSource, as_of: str = DEFAULT_AS_OF) -> dict[str, DataFrame]:
-    """The nine model tables without row ids, for counting without materialising."""
+    """The nine model tables without row ids, for counting without materialising.
+
+    The encounter join never changes a row count (encounter keys are unique),
+    so the fact row sets skip it.
+    """
     return {
         "person": cdm.person(src),
         "observation_period": cdm.observation_period(src, as_of),
         "visit_occurrence": cdm.visit_occurrence(src),
-        "condition_occurrence": cdm.condition_rows(src),
-        "drug_exposure": cdm.drug_rows(src),
-        "measurement": cdm.measurement_rows(src),
-        "procedure_occurrence": cdm.procedure_rows(src),
-        "observation": cdm.observation_rows(src),
+        "condition_occurrence": cdm.condition_rows(src, with_visits=False),
+        "drug_exposure": cdm.drug_rows(src, with_visits=False),
+        "measurement": cdm.measurement_rows(src, with_visits=False),
+        "procedure_occurrence": cdm.procedure_rows(src, with_visits=False),
+        "observation": cdm.observation_rows(src, with_visits=False),
         "death": cdm.death(src),
     }
 

@@ -340,16 +340,16 @@ def vocabulary_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def measurement_value_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.measurement_value_summary(cdm.measurement_rows(source(spark, folder)))
+    return quality.measurement_value_summary(cdm.measurement_rows(source(spark, folder), with_visits=False))
 
 
 def _main_concepts(src: CdmSource) -> dict:
     return {
-        "condition_occurrence": (cdm.condition_rows(src), "condition_concept_id"),
-        "drug_exposure": (cdm.drug_rows(src), "drug_concept_id"),
-        "procedure_occurrence": (cdm.procedure_rows(src), "procedure_concept_id"),
-        "measurement": (cdm.measurement_rows(src), "measurement_concept_id"),
-        "observation": (cdm.observation_rows(src), "observation_concept_id"),
+        "condition_occurrence": (cdm.condition_rows(src, with_visits=False), "condition_concept_id"),
+        "drug_exposure": (cdm.drug_rows(src, with_visits=False), "drug_concept_id"),
+        "procedure_occurrence": (cdm.procedure_rows(src, with_visits=False), "procedure_concept_id"),
+        "measurement": (cdm.measurement_rows(src, with_visits=False), "measurement_concept_id"),
+        "observation": (cdm.observation_rows(src, with_visits=False), "observation_concept_id"),
         "visit_occurrence": (cdm.visit_occurrence(src), "visit_concept_id"),
     }
 
@@ -368,7 +368,12 @@ def approx_marker_quantiles(spark: SparkSession, folder: str) -> DataFrame:
         spark, [("LOINC", code) for _, code in cohorts.DEFAULT_MARKERS]))
     markers = markers.where(F.col("concept_id").isNotNull()).select(
         "code", F.col("concept_id").cast("int").alias("measurement_concept_id"))
-    rows = cdm.measurement_rows(src).join(F.broadcast(markers), "measurement_concept_id")
+    # only marker records are mapped: the code filter runs at the scan side of a broadcast semi join
+    obs = src["observations"]
+    codes = F.broadcast(markers.select(F.col("code").alias("_mcode")))
+    obs = obs.join(codes, obs["CODE"] == codes["_mcode"], "left_semi")
+    rows = cdm.map_measurements(src, cdm.measurement_observations(obs), with_visits=False)
+    rows = rows.join(F.broadcast(markers), "measurement_concept_id")
     return stats.approx_quantiles(rows, ["code"], "value_as_number", [0.5, 0.9, 0.99],
                                   ["p50", "p90", "p99"])
 
