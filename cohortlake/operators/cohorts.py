@@ -84,8 +84,9 @@ class Study:
 
     @cached_property
     def disease_codes(self) -> DataFrame:
+        """Condition codes under the disease, kept in memory: every analysis filters by them."""
         roots = self.spark.createDataFrame([(self.disease_concept_id,)], "concept_id long")
-        return self.condition_codes_under(roots).select("code").distinct()
+        return self.condition_codes_under(roots).select("code").distinct().cache()
 
     @cached_property
     def cohort(self) -> DataFrame:
@@ -147,7 +148,7 @@ class Study:
             .withColumnRenamed("concept_id", "ingredient_concept_id")
         desc = expand_descendants(self.src["concept_ancestor"], ingredients, "ingredient_concept_id")
         rx = self.src.code_map("RxNorm")
-        return codes_of_concepts(rx, desc, "descendant_concept_id").drop("descendant_concept_id")
+        return codes_of_concepts(rx, desc, "descendant_concept_id").drop("descendant_concept_id").cache()
 
     def drug_exposure_rows(self) -> DataFrame:
         """Medication rows of cohort members per study ingredient (one per ingredient)."""
