@@ -178,3 +178,20 @@ def treatment_persistence(study: Study, gap_days: int = 30) -> DataFrame:
         F.col("first.s").alias("first_course_start_date"), F.col("first.e").alias("first_course_end_date"),
         (F.datediff("first.e", "first.s") + 1).alias("first_course_days"),
         F.col("first.n_exposures").alias("first_course_exposures"), "n_courses")
+
+
+def cohort_follow_up(study: Study, as_of: dt.date | str = dt.date(2026, 12, 31)) -> DataFrame:
+    """Observed days before and after the index date for every cohort member.
+
+    The observation period runs from birth to death, or to ``as_of`` while
+    alive; days before index count from its start (NULL without a birth
+    date), days after index run to its end.
+    """
+    end_default = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(as_of)
+    p = study.src.person_rows.select("person_id", "BIRTHDATE", "DEATHDATE")
+    m = study.cohort.join(p, "person_id")
+    end = F.coalesce(F.col("DEATHDATE"), F.lit(end_default))
+    return m.select("person_id", "index_date",
+                    F.datediff("index_date", "BIRTHDATE").alias("days_before_index"),
+                    F.datediff(end, "index_date").alias("days_after_index"),
+                    F.col("DEATHDATE").isNotNull().alias("died"))

@@ -132,6 +132,10 @@ def treatment_persistence(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.treatment_persistence(study(spark, folder))
 
 
+def cohort_follow_up(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.cohort_follow_up(study(spark, folder))
+
+
 # -- vocabulary ----------------------------------------------------------------
 
 # The study's code lists: disease and comorbidities (SNOMED), markers (LOINC).
