@@ -119,6 +119,42 @@ def orphan_rows_report(tables: Mapping[str, DataFrame],
 STOP_CHECKED = ("encounters", "conditions", "medications", "procedures")
 
 
+def quarantine_table(name: str, base: DataFrame, patients: DataFrame, encounters: DataFrame | None,
+                     materialise=None):
+    """Clean rows, quarantined rows and reason counts of one extract.
+
+    Identical rows are folded into one row with its multiplicity first, and
+    ``materialise`` (for example a checkpoint) may fix that folded table so
+    the counts and both outputs read it once.
+    """
+    df = copies(base)
+    if name != "patients":
+        df = flag_links(df, patients, encounters if name != "encounters" else None)
+    if materialise is not None:
+        df = materialise(df)
+    checks = {}
+    if name != "patients":
+        checks["unknown_patient"] = ~F.col("_patient_ok")
+    if "_encounter_ok" in df.columns:
+        checks["unknown_encounter"] = F.col("ENCOUNTER").isNotNull() & ~F.col("_encounter_ok")
+    if name in STOP_CHECKED:
+        checks["stop_before_start"] = F.coalesce(F.col("STOP") < F.col("START"), F.lit(False))
+    counts = [F.sum(F.when(c, F.col("_copies")).otherwise(0)).alias(r) for r, c in checks.items()]
+    counts.append(F.sum(F.col("_copies") - 1).alias("repeated_row"))
+    present = [*checks, "repeated_row"]
+    stack = ", ".join(f"'{r}', CAST(`{r}` AS BIGINT)" for r in present)
+    reason_counts = df.agg(*counts).selectExpr(
+        f"'{name}' AS table_name", f"stack({len(present)}, {stack}) AS (reason, n_rows)")
+    any_defect = reduce(lambda x, y: x | y, checks.values(), F.lit(False))
+    reasons = F.filter(F.array(*[F.when(c, F.lit(r)) for r, c in checks.items()],
+                               F.when(F.col("_copies") > 1, F.lit("repeated_row"))),
+                       lambda x: x.isNotNull())
+    clean = df.where(~any_defect).select(*base.columns)
+    quarantined = (df.withColumn("reasons", reasons).where(F.size("reasons") > 0)
+                   .select(*base.columns, "reasons", F.col("_copies").cast("long").alias("n_rows")))
+    return clean, quarantined, reason_counts.where(F.col("n_rows") > 0)
+
+
 def quarantine(tables: Mapping[str, DataFrame],
                names: Sequence[str] = ("patients", "encounters", "conditions", "medications",
                                        "procedures", "observations")):
@@ -135,33 +171,10 @@ def quarantine(tables: Mapping[str, DataFrame],
     for name in names:
         if name not in tables:
             continue
-        base = tables[name]
-        df = copies(base)
-        if name != "patients":
-            df = flag_links(df, tables["patients"], tables["encounters"] if name != "encounters" else None)
-        checks = {}
-        if name != "patients":
-            checks["unknown_patient"] = ~F.col("_patient_ok")
-        if "_encounter_ok" in df.columns:
-            checks["unknown_encounter"] = F.col("ENCOUNTER").isNotNull() & ~F.col("_encounter_ok")
-        if name in STOP_CHECKED:
-            checks["stop_before_start"] = F.coalesce(F.col("STOP") < F.col("START"), F.lit(False))
-        counts = [F.sum(F.when(c, F.col("_copies")).otherwise(0)).alias(r) for r, c in checks.items()]
-        counts.append(F.sum(F.col("_copies") - 1).alias("repeated_row"))
-        present = [*checks, "repeated_row"]
-        stack = ", ".join(f"'{r}', CAST(`{r}` AS BIGINT)" for r in present)
-        frames.append(df.agg(*counts).selectExpr(
-            f"'{name}' AS table_name", f"stack({len(present)}, {stack}) AS (reason, n_rows)"))
-        any_defect = reduce(lambda a, b: a | b, checks.values(), F.lit(False))
-        reasons = F.filter(F.array(*[F.when(c, F.lit(r)) for r, c in checks.items()],
-                                   F.when(F.col("_copies") > 1, F.lit("repeated_row"))),
-                           lambda x: x.isNotNull())
-        clean[name] = df.where(~any_defect).select(*base.columns)
-        quarantined[name] = (df.withColumn("reasons", reasons)
-                             .where(F.size("reasons") > 0)
-                             .select(*base.columns, "reasons", F.col("_copies").cast("long").alias("n_rows")))
-    counts_df = union_all(frames).where(F.col("n_rows") > 0)
-    return clean, quarantined, counts_df
+        clean[name], quarantined[name], c = quarantine_table(
+            name, tables[name], tables["patients"], tables.get("encounters"))
+        frames.append(c)
+    return clean, quarantined, union_all(frames)
 
 
 def _code_counts(df: DataFrame, col: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from cohortlake.operators import cdm, quality
 from cohortlake.operators.cdm import CdmSource
 from cohortlake.schemas import EXTRACTS, VOCABULARY_TABLES
+from cohortlake.session import checkpoint_root
 from cohortlake.sources import extracts as ext
 from cohortlake.sources import sinks
 from cohortlake.sources import vocabulary as vocab_src
@@ -186,11 +187,28 @@ def _has(src: CdmSource, name: str) -> bool:
 def quarantine_tables(tables: Mapping[str, DataFrame], out_dir: str | None = None):
     """Set aside defective rows; write clean and quarantined tables when asked.
 
-    Returns (clean tables, counts by table and reason).
+    Returns (clean tables, counts by table and reason). When writing, each
+    extract's folded rows are checkpointed once, so its reason counts and
+    both outputs read them without recomputing the joins; extracts are
+    processed concurrently.
     """
-    clean, quarantined, counts = quality.quarantine(tables)
-    if out_dir:
-        for name in clean:
-            clean[name] = sinks.write_and_read(clean[name], f"{out_dir}/clean/{name}")
-            sinks.write_table(quarantined[name], f"{out_dir}/quarantine/{name}")
-    return clean, counts
+    if not out_dir:
+        clean, _, counts = quality.quarantine(tables)
+        return clean, counts
+    spark = tables["patients"].sparkSession
+    checkpoint_root(spark)
+    names = [n for n in EXTRACTS if n in tables]
+
+    def run(name: str):
+        clean, quarantined, counts = quality.quarantine_table(
+            name, tables[name], tables["patients"], tables.get("encounters"),
+            materialise=lambda df: df.checkpoint(eager=True))
+        sinks.write_table(quarantined, f"{out_dir}/quarantine/{name}")
+        written = sinks.write_and_read(clean, f"{out_dir}/clean/{name}")
+        return name, written, counts.collect()
+
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        results = list(pool.map(run, names))
+    rows = [tuple(r) for _, _, c in results for r in c]
+    counts = spark.createDataFrame(rows, "table_name string, reason string, n_rows bigint")
+    return {n: w for n, w, _ in results}, counts
