@@ -17,11 +17,16 @@ from cohortlake.operators import analytics, cdm, cohorts, eras, population, qual
 from cohortlake.operators import vocabulary as vocab
 from cohortlake.operators.cdm import CdmSource
 from cohortlake.operators.cohorts import Study
-from cohortlake.plans import etl
-from cohortlake.schemas import EXTRACTS, VOCABULARY_TABLES
+from cohortlake.plans import etl, extraction
+from cohortlake.plans import study as study_plan
+from cohortlake.plans.runner import StudyRun
+from cohortlake.schemas import EXTRACTS, REFERENCE_TABLES, VOCABULARY_TABLES
 from cohortlake.session import new_work_dir
 from cohortlake.sources import sinks
-from cohortlake.sources.tables import TableFolder
+from cohortlake.sources import vocabulary as vocab_src
+from cohortlake.sources.tables import TableFolder, table_path
+from cohortlake.streaming import jobs as sj
+from cohortlake.streaming import tables as vt
 
 log = logging.getLogger(__name__)
 
@@ -396,7 +401,6 @@ def load_vocabulary_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def conform_vocabulary_dates(spark: SparkSession, folder: str) -> DataFrame:
-    from cohortlake.sources import vocabulary as vocab_src
     loaded, rejected = vocab_src.conform_vocabulary(TableFolder(spark, folder)["concept"], "concept")
     out = new_work_dir(spark, "concept")
     sinks.write_table(rejected, f"{out}/rejected")
@@ -441,14 +445,11 @@ def sample_patients(spark: SparkSession, folder: str, n: int = 10, seed: int = 2
 # -- runs ----------------------------------------------------------------------------------
 
 def cohort_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
-    from cohortlake.plans import study as study_plan
     return study_plan.run_study(study(spark, folder), new_work_dir(spark, "study"))
 
 
 def extract_disease_population(spark: SparkSession, folder: str, n: int = 10,
                                seed: int = 20240101) -> DataFrame:
-    from cohortlake.plans import extraction
-    from cohortlake.schemas import REFERENCE_TABLES
     t = TableFolder(spark, folder)
     names = [x for x in (*EXTRACTS, *REFERENCE_TABLES, *VOCABULARY_TABLES) if t.has(x)]
     out = new_work_dir(spark, "extract")
@@ -458,7 +459,6 @@ def extract_disease_population(spark: SparkSession, folder: str, n: int = 10,
 
 def end_to_end_study_run(spark: SparkSession, folder: str, n: int = 10,
                          seed: int = 20240101) -> DataFrame:
-    from cohortlake.plans.runner import StudyRun
     return StudyRun(spark, folder, new_work_dir(spark, "study-run"), n=n, seed=seed).run()
 
 
@@ -470,8 +470,6 @@ def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def stream_measurement_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    from cohortlake.sources.tables import table_path
-    from cohortlake.streaming import jobs as sj
     out, ckpt = _stream_dirs(spark, "stream-measurement")
     obs = sj.file_stream(spark, table_path(folder, "observations"))
     sj.ingest_measurements(obs, source(spark, folder), out, ckpt)
@@ -479,9 +477,6 @@ def stream_measurement_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_cohort_index_dates(spark: SparkSession, folder: str) -> DataFrame:
-    from cohortlake.sources.tables import table_path
-    from cohortlake.streaming import jobs as sj
-    from cohortlake.streaming import tables as vt
     out, ckpt = _stream_dirs(spark, "stream-cohort")
     s = study(spark, folder)
     cond = sj.file_stream(spark, table_path(folder, "conditions"))
@@ -490,9 +485,6 @@ def stream_cohort_index_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_daily_marker_counts(spark: SparkSession, folder: str) -> DataFrame:
-    from cohortlake.sources.tables import table_path
-    from cohortlake.streaming import jobs as sj
-    from cohortlake.streaming import tables as vt
     out, ckpt = _stream_dirs(spark, "stream-marker-days")
     obs = sj.file_stream(spark, table_path(folder, "observations"))
     sj.count_marker_days(obs, out, ckpt)
@@ -500,8 +492,6 @@ def stream_daily_marker_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_dedupe_encounters(spark: SparkSession, folder: str) -> DataFrame:
-    from cohortlake.sources.tables import table_path
-    from cohortlake.streaming import jobs as sj
     out, ckpt = _stream_dirs(spark, "stream-encounters")
     enc = sj.file_stream(spark, table_path(folder, "encounters"))
     sj.dedupe_encounters(enc, out, ckpt)
