@@ -16,8 +16,12 @@ from pyspark.sql import SparkSession
 
 # Settings every session should carry: adaptive execution (runtime
 # coalescing, skew-join splitting, broadcast conversion), session time zone
-# pinned so calendar days never depend on the host, and no web UI.
+# pinned so calendar days never depend on the host, stream state kept in
+# RocksDB (on local disk, checkpointed) rather than on the JVM heap, and no
+# web UI.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
