@@ -9,6 +9,7 @@ join before its rows are shuffled to the person key map.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -285,9 +286,11 @@ def time_to_first_treatment(exposures: DataFrame) -> DataFrame:
 def analysis_summary(study: Study) -> DataFrame:
     """Cohort size, marker rows, exposure rows and treated patients."""
     exposures = treatment_exposures(study)
-    n_meas = disease_progression(study).count()
-    n_exp = exposures.count()
-    n_treated = time_to_first_treatment(exposures).count()
+    study.marker_concepts, study.ingredient_codes  # shared lookups, built before the threads start
+    parts = [disease_progression(study), exposures, time_to_first_treatment(exposures)]
+    # the three counts are independent jobs and run at the same time
+    with ThreadPoolExecutor(max_workers=len(parts)) as pool:
+        n_meas, n_exp, n_treated = pool.map(lambda df: df.count(), parts)
     return study.spark.createDataFrame(
         [(study.cohort_size, n_meas, n_exp, n_treated)],
         "n_cohort bigint, n_measurement_rows bigint, n_exposure_rows bigint, n_treated bigint")
