@@ -195,3 +195,27 @@ def cohort_follow_up(study: Study, as_of: dt.date | str = dt.date(2026, 12, 31))
                     F.datediff("index_date", "BIRTHDATE").alias("days_before_index"),
                     F.datediff(end, "index_date").alias("days_after_index"),
                     F.col("DEATHDATE").isNotNull().alias("died"))
+
+
+def proportion_of_days_covered(study: Study, window_days: int = 365) -> DataFrame:
+    """Share of the first year after first exposure covered by each study drug.
+
+    Per (member, ingredient), the window runs ``window_days`` days from the
+    first exposure day. Exposure intervals (s: day of START; e: day of STOP,
+    or s when STOP is NULL or earlier) are merged where they overlap, so a
+    day is counted once, then clipped to the window; ``pdc`` is covered days
+    over ``window_days``.
+    """
+    rows = study.drug_exposure_rows()
+    s = F.col("exposure_date")
+    e = F.when(F.col("STOP").isNull() | (F.to_date("STOP") < s), s).otherwise(F.to_date("STOP"))
+    keys = ["person_id", "ingredient_concept_id", "ingredient", "drug_class"]
+    iv = rows.select(*keys, s.alias("s"), e.alias("e"))
+    first = iv.groupBy(*keys).agg(F.min("s").alias("window_start"))
+    merged = merge_intervals(iv, keys, "s", "e", 0, "_n").join(first, keys)
+    window_end = F.date_add("window_start", window_days - 1)
+    lo, hi = F.greatest("s", "window_start"), F.least("e", window_end)
+    covered = F.when(hi >= lo, F.datediff(hi, lo) + 1).otherwise(0)
+    per = merged.groupBy(*keys, "window_start").agg(F.sum(covered).cast("long").alias("days_covered"))
+    return per.select("person_id", "ingredient", "drug_class", "window_start", "days_covered",
+                      (F.col("days_covered") / F.lit(float(window_days))).alias("pdc"))

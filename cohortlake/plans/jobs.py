@@ -141,6 +141,10 @@ def cohort_follow_up(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.cohort_follow_up(study(spark, folder))
 
 
+def proportion_of_days_covered(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.proportion_of_days_covered(study(spark, folder))
+
+
 # -- vocabulary ----------------------------------------------------------------
 
 # The study's code lists: disease and comorbidities (SNOMED), markers (LOINC).
