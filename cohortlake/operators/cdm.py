@@ -103,7 +103,8 @@ class CdmSource:
         join and the table is scanned once.
         """
         m = self.visit_map
-        keyed = df.withColumn("_visit_join_key", spread_null_key(df, col))
+        spread = [c for c in ("person_id", "CODE", "START", "DATE") if c in df.columns]
+        keyed = df.withColumn("_visit_join_key", spread_null_key(df, col, spread or None))
         out = keyed.join(m, keyed["_visit_join_key"] == m["_vid_key"], "left")
         return out.drop("_visit_join_key", "_vid_key")
 
@@ -113,9 +114,14 @@ class CdmSource:
 NULL_KEY_SPREAD = 1024
 
 
-def spread_null_key(df: DataFrame, col: str) -> Column:
-    """``df[col]``, or for NULL a never-matching key spread by a row hash."""
-    spread = F.pmod(F.xxhash64(*df.columns), F.lit(NULL_KEY_SPREAD)).cast("string")
+def spread_null_key(df: DataFrame, col: str, spread_cols: list[str] | None = None) -> Column:
+    """``df[col]``, or for NULL a never-matching key spread by a hash of ``spread_cols``.
+
+    Hash only columns the query reads anyway (default: all of ``df``), so the
+    spreading never widens the scan.
+    """
+    cols = spread_cols or df.columns
+    spread = F.pmod(F.xxhash64(*cols), F.lit(NULL_KEY_SPREAD)).cast("string")
     return F.coalesce(F.col(col), F.concat(F.lit("\u0001"), spread))
 
 
