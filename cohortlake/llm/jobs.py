@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlake.llm import line_dedup, mixing, near_duplicates, quality, sentencepiece_codec
+from cohortlake.llm import (credentials, labelled_pages, language_id, line_dedup, main_text, mixing, near_duplicates,
+                             quality, sentencepiece_codec)
 from cohortlake.sources.tables import read_table
 
 SENTENCEPIECE_MODEL = "piece_bpe_32k.model"
@@ -70,3 +71,33 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality.score_quality(docs, train_quality(spark, folder)).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
         (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts of the plain kinds and all spans."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    plain = F.filter("spans", lambda s: s["kind"].isin(*credentials.STRONG))
+    return credentials.find_secrets(docs).select(
+        "doc_id", *[_count(kind).alias(f"n_{kind}") for kind in credentials.STRONG],
+        F.sha2(_listed(plain), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
+
+
+def _count(kind: str) -> Column:
+    return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    model = main_text.fit(labelled_pages.PAGES)
+    return main_text.extract_main_text(pages, model).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every web page, from its text, declaration and host."""
+    pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
+    return language_id.identify_language(pages, language_id.fit_on_sample(read_table(spark, folder, "documents")))
