@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.llm import (credentials, labelled_pages, language_id, line_dedup, main_text, mixing, near_duplicates,
-                             quality, sentencepiece_codec)
+                             neighbour_graph, quality, sentencepiece_codec)
 from cohortlake.sources.tables import read_table
 
 SENTENCEPIECE_MODEL = "piece_bpe_32k.model"
@@ -101,3 +101,9 @@ def page_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every web page, from its text, declaration and host."""
     pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
     return language_id.identify_language(pages, language_id.fit_on_sample(read_table(spark, folder, "documents")))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth vector."""
+    table = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return neighbour_graph.nearest_neighbours(table, lambda vec_id: vec_id % 100 == 0)
