@@ -9,9 +9,11 @@
 4. Pairs that remain are confirmed on their full shingle sets.
 
 A bucket of many copies does not yield all its pairs. First each member is
-checked against the bucket's smallest id, then members still apart against
-the best matches of other components. Only pairs that are still apart after
-that are checked one by one, so no link between components is lost.
+checked against the bucket's smallest id, which joins most copies into one
+component. Members that are still apart are then compared with blocks of
+sketches, and where a sketch is near, with the texts of that block. So every
+two components that share a bucket are compared in full, no link between them
+is lost, and what is written stays in proportion to the documents.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlake.llm.components import connected_components
@@ -29,24 +31,23 @@ from cohortlake.llm.staging import stage
 
 # 32 bands of 4 samples miss a pair of similarity 0.8 once in 20 million times.
 BANDS, ROWS = 32, 4
-SAMPLES = BANDS * ROWS
-SKETCH_WORDS = 8
+SKETCH_SAMPLES = 512
+SKETCH_WORDS = 32
 SKETCH_BITS = 64 * SKETCH_WORDS
-PIVOT_CHUNK = 256
-BEST_MATCHES = 3
+BLOCK = 256
 
 _rng = np.random.default_rng(7)
-_SCALE = (_rng.integers(0, 2**32, SAMPLES, dtype=np.uint64) | np.uint64(1)).astype(np.uint32)[:, None]
-_SHIFT = _rng.integers(0, 2**32, SAMPLES, dtype=np.uint64).astype(np.uint32)[:, None]
-_SALT = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64))
+_SCALE = (_rng.integers(0, 2**32, SKETCH_SAMPLES, dtype=np.uint64) | np.uint64(1)).astype(np.uint32)[:, None]
+_SHIFT = _rng.integers(0, 2**32, SKETCH_SAMPLES, dtype=np.uint64).astype(np.uint32)[:, None]
+_SALT = mix(np.arange(1, SKETCH_SAMPLES + 1, dtype=np.uint64))
 
 
-def minhash(shingles: np.ndarray) -> np.ndarray:
-    """The smallest value of the set under each of the random permutations."""
+def minhash(shingles: np.ndarray, samples: int) -> np.ndarray:
+    """The smallest value of the set under each of so many random permutations."""
     short = (shingles >> np.uint64(32)).astype(np.uint32)
-    least = np.full(SAMPLES, 2**32 - 1, np.uint32)
-    for at in range(0, len(short), 2048):
-        np.minimum(least, (_SCALE * short[None, at:at + 2048] + _SHIFT).min(axis=1), out=least)
+    least = np.full(samples, 2**32 - 1, np.uint32)
+    for at in range(0, len(short), 1024):
+        np.minimum(least, (_SCALE[:samples] * short[None, at:at + 1024] + _SHIFT[:samples]).min(axis=1), out=least)
     return least
 
 
@@ -74,11 +75,12 @@ def most_differing_bits(similarity: float) -> int:
     Five standard deviations above the expected number.
     """
     apart = 1 - similarity
-    differing = SAMPLES * apart + 5 * (SAMPLES * apart * similarity) ** 0.5
-    return int(SKETCH_BITS / 2 * (1 - np.exp(-4 * differing / SKETCH_BITS)) + 3 * differing ** 0.5 / 2)
+    differing = SKETCH_SAMPLES * apart + 5 * (SKETCH_SAMPLES * apart * similarity) ** 0.5
+    return int(SKETCH_BITS / 2 * (1 - np.exp(-4 * differing / SKETCH_BITS)))
 
 
 def _signatures(width: int):
+    """Set size, identity and bucket keys of each text."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 1000):
@@ -87,15 +89,27 @@ def _signatures(width: int):
                 for shingles in shingle_sets(part.column(1), width):
                     sizes.append(len(shingles))
                     sets.append(digest(shingles))
-                    samples.append(minhash(shingles))
-                samples = np.array(samples, np.uint32)
-                keys = band_keys(samples).view(np.int64)
-                sketch = odd_sketches(samples).view(np.int64)
+                    samples.append(minhash(shingles, BANDS * ROWS))
+                keys = band_keys(np.array(samples, np.uint32)).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array(sizes, pa.int64()), pa.array(sets, pa.binary()),
-                     pa.ListArray.from_arrays(np.arange(len(part) + 1, dtype=np.int32) * BANDS, keys.ravel()),
-                     *(pa.array(np.ascontiguousarray(sketch[:, k])) for k in range(SKETCH_WORDS))],
-                    ["id", "n_shingles", "set_key", "bands", *(f"s{k}" for k in range(SKETCH_WORDS))])
+                     pa.ListArray.from_arrays(np.arange(len(part) + 1, dtype=np.int32) * BANDS, keys.ravel())],
+                    ["id", "n_shingles", "set_key", "bands"])
+    return run
+
+
+def _profiles(width: int):
+    """Set size and odd sketch of each text."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 1000):
+                part = batch.slice(at, 1000)
+                sets = list(shingle_sets(part.column(1), width))
+                sketch = odd_sketches(np.array([minhash(s, SKETCH_SAMPLES) for s in sets])).view(np.int64)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array([len(s) for s in sets], pa.int64()),
+                     pa.ListArray.from_arrays(np.arange(len(part) + 1, dtype=np.int32) * SKETCH_WORDS, sketch.ravel())],
+                    ["id", "n_shingles", "sketch"])
     return run
 
 
@@ -126,7 +140,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) ->
     Members of one pivot are dealt out in chunks, each with its own copy of
     the pivot's text, so a pivot with many members is many small tasks.
     """
-    part = F.pmod(F.xxhash64("b"), F.ceil(F.col("n") / PIVOT_CHUNK)).cast("int")
+    part = F.pmod(F.xxhash64("b"), F.ceil(F.col("n") / BLOCK)).cast("int")
     counts = pairs.groupBy("a").agg(F.count("*").alias("n"))
     dealt = stage(pairs.join(counts, "a").select("a", "b", part.alias("part")), "pairs")
     members = dealt.join(texts, dealt.b == texts.id).select("a", "part", "b", "text")
@@ -138,10 +152,8 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) ->
 
 
 def _bits_apart(x: str, y: str) -> Column:
-    total = F.lit(0)
-    for k in range(SKETCH_WORDS):
-        total = total + F.bit_count(F.col(f"{x}.s{k}").bitwiseXOR(F.col(f"{y}.s{k}")))
-    return total
+    differing = F.zip_with(f"{x}.sketch", f"{y}.sketch", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    return F.aggregate(differing, F.lit(0), lambda total, bits: total + bits)
 
 
 def _plausible(x: str, y: str, percent: int) -> Column:
@@ -151,6 +163,96 @@ def _plausible(x: str, y: str, percent: int) -> Column:
             & (_bits_apart(x, y) <= most_differing_bits(percent / 100)))
 
 
+def _near_blocks(percent: int):
+    """Which text blocks hold a sketch near a visitor's, within one block of a bucket.
+
+    The block's members come first, then its visitors.
+    """
+    limit = most_differing_bits(percent / 100)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, members, ready = None, [], None
+        for batch in batches:
+            found = set()
+            for key, part, visits, x, root, count, block, size, sketch in zip(*(c.to_pylist() for c in batch.columns)):
+                if place != (key, part):
+                    place, members, ready = (key, part), [], None
+                if not visits:
+                    members.append((root, count, block, size, sketch))
+                    continue
+                if not members:
+                    continue
+                ready = ready or [np.array(column) for column in zip(*members)]
+                roots, counts, blocks, sizes, sketches = ready
+                larger = (counts > count) | ((counts == count) & (roots > root))
+                fits = (larger & (np.minimum(sizes, size) * 100 >= np.maximum(sizes, size) * percent))
+                at = np.flatnonzero(fits)
+                bits = np.bitwise_count((sketches[at] ^ np.array(sketch)).view(np.uint64)).sum(axis=1)
+                found.update((x, int(roots[k]), int(blocks[k])) for k in at[bits <= limit])
+            columns = list(zip(*found)) or [(), (), ()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["id", "root", "block"])
+    return run
+
+
+def _link_to_block(width: int, percent: int):
+    """One link from each visitor to a member of a text block, if there is any."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place, members = None, []
+        for batch in batches:
+            left, right = [], []
+            sets = shingle_sets(batch.column(4), width)
+            for root, block, visits, x, shingles in zip(*(batch.column(k).to_pylist() for k in range(4)), sets):
+                if place != (root, block):
+                    place, members = (root, block), []
+                if not visits:
+                    members.append((x, shingles))
+                    continue
+                for other, known in members:
+                    if 100 * min(len(known), len(shingles)) < percent * max(len(known), len(shingles)):
+                        continue
+                    common = len(np.intersect1d(known, shingles, assume_unique=True))
+                    if 100 * common >= percent * (len(known) + len(shingles) - common):
+                        left.append(x)
+                        right.append(other)
+                        break
+            yield pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(right, pa.int64())], ["a", "b"])
+    return run
+
+
+def _links_between(buckets: DataFrame, profiles: DataFrame, texts: DataFrame, roots: DataFrame,
+                   width: int, percent: int) -> DataFrame:
+    """Links between components that share a bucket, at least one for each two that are linked.
+
+    Members of the smaller component visit the larger one, whose texts are
+    dealt out in blocks.
+    """
+    rooted = profiles.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    sizes = rooted.groupBy("root").agg(F.count("*").alias("n"))
+    block = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / BLOCK))
+    # Larger components rank higher; equal ones by their root.
+    placed = stage(rooted.join(sizes, "root").select(
+        "id", "root", F.struct("n", "root").alias("rank"), block.alias("block"), "n_shingles", "sketch"), "placed")
+    entries = buckets.select("key", "id").join(placed.select("id", "rank"), "id")
+    mixed = (entries.groupBy("key").agg(F.count("*").alias("n"), F.max("rank").alias("top"), F.min("rank").alias("low"))
+             .where("top <> low").select("key", "top", F.ceil(F.col("n") / BLOCK).alias("parts")))
+    inside = stage(entries.join(mixed, "key"), "mixed-buckets")
+    part = F.pmod(F.xxhash64("id"), F.col("parts"))
+    at = inside.select("key", part.alias("part"), F.lit(False).alias("visits"), "id").union(
+        inside.where("rank <> top").select("key", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)),
+                                           F.lit(True), "id"))
+    near = (at.join(placed, "id").select("key", "part", "visits", "id", "root", "rank.n",
+                                         "block", "n_shingles", "sketch")
+            .repartition("key", "part").sortWithinPartitions("key", "part", "visits")
+            .mapInArrow(_near_blocks(percent), "id long, root long, block long"))
+    visits = stage(near.distinct(), "visits")
+    hosts = placed.join(visits.select("root", "block").distinct(), ["root", "block"], "left_semi")
+    together = hosts.select("root", "block", F.lit(False).alias("visits"), "id").union(
+        visits.select("root", "block", F.lit(True), "id"))
+    return stage(together.join(texts, "id").select("root", "block", "visits", "id", "text")
+                 .repartition("root", "block").sortWithinPartitions("root", "block", "visits")
+                 .mapInArrow(_link_to_block(width, percent), "a long, b long"), "links-between")
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           width: int = 5, percent: int = 80) -> DataFrame:
     """The near-duplicate component of every document.
@@ -165,11 +267,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Ids are expected to be unique; rows that share one share a component. A
     row with a null id is linked with nothing, has no component and is kept.
     """
-    sketch = [f"s{k}" for k in range(SKETCH_WORDS)]
-    schema = ("id long, n_shingles long, set_key binary, bands array<long>, "
-              + ", ".join(f"{s} long" for s in sketch))
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    signed = stage(texts.mapInArrow(_signatures(width), schema), "signatures")
+    signed = stage(texts.mapInArrow(
+        _signatures(width), "id long, n_shingles long, set_key binary, bands array<long>"), "signatures")
     linkable = signed.where("n_shingles > 0 AND id IS NOT NULL")
     classes = linkable.groupBy("set_key").agg(F.min("id").alias("first"), F.count("*").alias("n"))
     copies = (linkable.select("id", "set_key").join(classes.where("n > 1"), "set_key")
@@ -181,17 +281,15 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     shared = entries.groupBy("key").agg(F.min("id").alias("pivot"), F.count("*").alias("n")).where("n > 1")
     buckets = stage(entries.join(shared.select("key", "pivot"), "key"), "buckets")
     involved = stage(buckets.select("id").distinct(), "bucket-ids")
-    profiles = stage(single.join(involved, "id", "left_semi").select("id", "n_shingles", *sketch), "profiles")
     texts = stage(texts.join(involved, "id", "left_semi"), "bucket-texts")
+    profiles = stage(texts.mapInArrow(_profiles(width), "id long, n_shingles long, sketch array<long>"), "profiles")
 
     stars = buckets.where("id <> pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
     stars = (stars.join(profiles.alias("x"), F.col("a") == F.col("x.id"))
              .join(profiles.alias("y"), F.col("b") == F.col("y.id"))
              .where(_plausible("x", "y", percent)).select("a", "b"))
     links = _confirmed(stage(stars, "stars"), texts, width, percent)
-    for best in (BEST_MATCHES, None):
-        apart = _still_apart(buckets, profiles, connected_components(links), percent, best)
-        links = links.union(_confirmed(apart, texts, width, percent))
+    links = links.union(_links_between(buckets, profiles, texts, connected_components(links), width, percent))
 
     roots = connected_components(links.union(copies))
     own = F.col("id")
@@ -200,31 +298,6 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
                     F.col("root").isNull().alias("kept")))
 
 
-def _still_apart(buckets: DataFrame, profiles: DataFrame, roots: DataFrame, percent: int,
-                 best: int | None) -> DataFrame:
-    """Plausible pairs that share a bucket but not yet a component.
-
-    Members of a bucket's largest component are compared with outsiders
-    only, never with each other. With ``best``, each outsider keeps so many
-    of its nearest matches.
-    """
-    rooted = (buckets.select("key", "id").join(roots, "id", "left")
-              .select("key", "id", F.coalesce("root", "id").alias("root")))
-    parts = rooted.groupBy("key", "root").agg(F.count("*").alias("n"))
-    mixed = (parts.groupBy("key").agg(F.count("*").alias("roots"), F.max(F.struct("n", "root"))["root"].alias("main"))
-             .where("roots > 1").select("key", "main"))
-    members = stage(rooted.join(mixed, "key").join(profiles, "id"), "mixed-buckets")
-    x, y = members.where("root <> main").alias("x"), members.alias("y")
-    once = (F.col("y.root") == F.col("y.main")) | (F.col("x.id") < F.col("y.id"))
-    pairs = (x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.root") != F.col("y.root")) & once
-                    & _plausible("x", "y", percent))
-             .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"), _bits_apart("x", "y").alias("bits")))
-    if best is None:
-        return stage(pairs.select("a", "b").distinct(), "apart")
-    nearest = F.row_number().over(Window.partitionBy("a").orderBy("bits", "b"))
-    return stage(pairs.distinct().withColumn("rank", nearest).where(F.col("rank") <= best).select("a", "b"), "apart")
-
-
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          width: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each near-duplicate group, the smallest id.

@@ -1,20 +1,19 @@
 """Document fingerprints that follow edit distance: order MinHash.
 
 A text is a sequence of word pairs, each numbered by how often it has occurred
-before. Every signature draws the pairs with the smallest hashes under its own
-random order, puts them back into text order and hashes that tuple. Two texts
-get the same tuple only if they share those pairs and keep their order, so
-moved passages lower the likeness, which plain MinHash would not notice.
+before. Their hashes lie on a circle. Every signature starts at its own point
+of the circle, takes the first two pairs it meets, puts them back into text
+order and hashes them. Two texts get the same signature only if they share
+those pairs and keep their order, so moved passages lower the likeness, which
+plain MinHash would not notice.
 
 Everything is a column expression. A pair is one 64-bit number, its hash in
-the upper half and its position in the lower, so that sorting numbers sorts
-pairs, and a random order is one XOR with a constant.
+the upper half and its position in the lower, so one sort of numbers serves
+all signatures.
 """
 
 from __future__ import annotations
 
-import random
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,10 +21,10 @@ BLANKS = r"[\x20\x09-\x0D]+"
 SIGNATURES = 32
 TUPLE = 2
 HIGH = -(1 << 32)
+LOW = (1 << 32) - 1
 DIGITS = 8
-
-_random = random.Random(11)
-ORDERS = [_random.randrange(-2**31, 2**31) << 32 for _ in range(SIGNATURES)]
+# Where on the circle of hashes each signature starts, in ascending order.
+STARTS = [(k * (2**32 // SIGNATURES) - 2**31) << 32 for k in range(SIGNATURES)]
 
 
 def _numbered_pairs(pairs: Column) -> Column:
@@ -56,17 +55,23 @@ def add_fingerprint(df: DataFrame, text_col: str, into: str) -> DataFrame:
     df = df.withColumn(starts, _numbered_pairs(F.col(pairs)))
     ends = F.concat(F.slice(starts, F.lit(2), F.size(starts)), F.array(F.size(pairs)))
     df = df.withColumn(marks, F.flatten(F.zip_with(starts, ends, lambda a, b: F.transform(
-        F.slice(pairs, a + 1, b - a), lambda p, n: F.xxhash64(F.shiftright(p, 32), n).bitwiseAND(F.lit(HIGH))
-        .bitwiseOR(p.bitwiseAND(F.lit(2**32 - 1))))))).drop(pairs, starts)
-    return df.withColumn(into, F.concat(*[_signature(F.col(marks), order) for order in ORDERS])).drop(marks)
-
-
-def _signature(marks: Column, order: int) -> Column:
-    """Hash of the pairs that come first in a random order, in text order."""
-    drawn = F.slice(F.sort_array(F.transform(marks, lambda m: m.bitwiseXOR(F.lit(order)))), 1, TUPLE)
-    by_place = F.sort_array(F.transform(
-        drawn, lambda m: F.shiftleft(m, 32).bitwiseOR(F.shiftrightunsigned(m, 32))))
-    value = F.xxhash64(F.transform(by_place, lambda m: m.bitwiseAND(F.lit(2**32 - 1))))
+        F.sequence(a, b - 1), lambda i: F.xxhash64(F.shiftright(F.col(pairs)[i], 32), i - a).bitwiseAND(F.lit(HIGH))
+        .bitwiseOR(F.col(pairs)[i].bitwiseAND(F.lit(LOW))))))).drop(pairs, starts)
+    # The starts are sorted in with the pairs: their places tell how many pairs come before.
+    circle = f"{into}__circle"
+    df = df.withColumns({circle: F.sort_array(F.concat(F.col(marks), F.array(*[F.lit(x) for x in STARTS]))),
+                         marks: F.sort_array(marks)})
+    signatures = [_signature(F.col(marks), F.array_position(circle, F.lit(x)) - k - 1) for k, x in enumerate(STARTS)]
+    return df.withColumn(into, F.concat(*signatures)).drop(marks, circle)
+
+
+def _signature(marks: Column, before: Column) -> Column:
+    """Hash of the two pairs that follow the first ``before`` ones on the circle, in text order."""
+    size = F.size(marks)
+    a, b = (marks[F.pmod(before + k, size).cast("int")] for k in range(TUPLE))
+    forward = a.bitwiseAND(F.lit(LOW)) <= b.bitwiseAND(F.lit(LOW))
+    first, second = F.shiftright(a, 32), F.shiftright(b, 32)
+    value = F.when(forward, F.xxhash64(first, second)).otherwise(F.xxhash64(second, first))
     return F.right(F.lpad(F.lower(F.hex(value)), 16, "0"), F.lit(DIGITS))
 
 
@@ -75,5 +80,9 @@ def likeness(a: Column, b: Column) -> Column:
 
     A signature agrees only if all its pairs do, hence the root.
     """
-    parts = [F.substring(a, k * DIGITS + 1, DIGITS) == F.substring(b, k * DIGITS + 1, DIGITS) for k in range(SIGNATURES)]
-    return F.pow(sum((p.cast("int") for p in parts), F.lit(0)) / SIGNATURES, F.lit(1 / TUPLE))
+    def agrees(k: Column) -> Column:
+        at = k * DIGITS + 1
+        return F.substring(a, at, F.lit(DIGITS)) == F.substring(b, at, F.lit(DIGITS))
+
+    agreeing = F.size(F.filter(F.sequence(F.lit(0), F.lit(SIGNATURES - 1)), agrees))
+    return F.when(a.isNotNull() & b.isNotNull(), F.pow(agreeing / SIGNATURES, F.lit(1 / TUPLE)))
