@@ -58,3 +58,22 @@ PAGES = [
 
     f'<body><p data-content="1">{LONG}</p><p data-content="1">{MID}</p><div class="footer"><p>{SHORT}</p></div></body>',
 ]
+
+# Parts that stand inside or beside main text without belonging to it.
+FOREIGN = ("section comments", "div comments", "section reader-comments", "ol commentlist", "div comment", "div replies",
+           "aside", "aside related", "nav", "nav breadcrumb", "div ad", "div advert", "div sponsored", "div promo",
+           "div notice", "div cookie-banner", "p notice", "div newsletter", "form", "form search", "footer",
+           "header masthead", "div sidebar", "div share", "div menu", "ul menu", "div related", "div disclaimer")
+
+
+def _with_part(part: str, text: str, tag: str, inside: bool) -> str:
+    name, _, names = part.partition(" ")
+    foreign = f'<{name} class="{names}" data-content="0"><h3>{SHORT}</h3><p>{text}</p></{name}>'
+    story = f"<h1>{MID}</h1><p>{LONG}</p><p>{SHORT}</p>"
+    if inside:
+        return f'<body><{tag} data-content="1">{story}{foreign}<p>{MID}</p></{tag.split()[0]}></body>'
+    return f'<body>{foreign}<{tag} data-content="1">{story}<p>{MID}</p></{tag.split()[0]}></body>'
+
+
+PAGES += [_with_part(part, text, tag, inside) for k, part in enumerate(FOREIGN)
+          for text, tag, inside in ((LONG, "article", True), (MID, "main", True), (LONG, 'div class="content"', k % 2 == 0))]

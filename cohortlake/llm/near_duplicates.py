@@ -219,6 +219,11 @@ def _link_to_block(width: int, percent: int):
     return run
 
 
+def _blocks(rows: Column) -> Column:
+    """Blocks to deal ``rows`` out to: a power of two, so that blocks of different groups nest."""
+    return F.pow(F.lit(2), F.ceil(F.log2(F.ceil(rows / BLOCK)))).cast("long")
+
+
 def _links_between(buckets: DataFrame, profiles: DataFrame, texts: DataFrame, roots: DataFrame,
                    width: int, percent: int) -> DataFrame:
     """Links between components that share a bucket, at least one for each two that are linked.
@@ -228,13 +233,13 @@ def _links_between(buckets: DataFrame, profiles: DataFrame, texts: DataFrame, ro
     """
     rooted = profiles.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
     sizes = rooted.groupBy("root").agg(F.count("*").alias("n"))
-    block = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / BLOCK))
+    block = F.pmod(F.xxhash64("id"), _blocks(F.col("n")))
     # Larger components rank higher; equal ones by their root.
     placed = stage(rooted.join(sizes, "root").select(
         "id", "root", F.struct("n", "root").alias("rank"), block.alias("block"), "n_shingles", "sketch"), "placed")
     entries = buckets.select("key", "id").join(placed.select("id", "rank"), "id")
     mixed = (entries.groupBy("key").agg(F.count("*").alias("n"), F.max("rank").alias("top"), F.min("rank").alias("low"))
-             .where("top <> low").select("key", "top", F.ceil(F.col("n") / BLOCK).alias("parts")))
+             .where("top <> low").select("key", "top", _blocks(F.col("n")).alias("parts")))
     inside = stage(entries.join(mixed, "key"), "mixed-buckets")
     part = F.pmod(F.xxhash64("id"), F.col("parts"))
     at = inside.select("key", part.alias("part"), F.lit(False).alias("visits"), "id").union(
