@@ -69,7 +69,7 @@ FOREIGN = ("section comments", "div comments", "section reader-comments", "ol co
 def _with_part(part: str, text: str, tag: str, inside: bool) -> str:
     name, _, names = part.partition(" ")
     foreign = f'<{name} class="{names}" data-content="0"><h3>{SHORT}</h3><p>{text}</p></{name}>'
-    story = f"<h1>{MID}</h1><p>{LONG}</p><p>{SHORT}</p>"
+    story = f"<h1>{SHORT}</h1><p>{LONG}</p><h2>{SHORT}</h2><p>{SHORT}</p>"
     if inside:
         return f'<body><{tag} data-content="1">{story}{foreign}<p>{MID}</p></{tag.split()[0]}></body>'
     return f'<body>{foreign}<{tag} data-content="1">{story}<p>{MID}</p></{tag.split()[0]}></body>'
