@@ -224,24 +224,25 @@ def comorbidity_prevalence_by_sex(study: Study) -> DataFrame:
 def comorbidity_pair_counts(study: Study) -> DataFrame:
     """Members having both comorbidities of each pair of resolved labels.
 
-    Each member's labels become a bit mask in one grouped aggregation; one
-    more aggregation counts every pair, so no pairs of rows are joined.
+    Each member's labels become one small array, whose pairs are counted in
+    one more aggregation; pairs that nobody has count 0.
     """
     labels = resolved_labels(study)
-    pairs = [(a, b) for i, a in enumerate(labels) for b in labels[i + 1:]]
-    schema = "label_a string, label_b string, n_persons bigint"
+    pairs = [(i, j, a, b) for i, a in enumerate(labels) for j, b in enumerate(labels) if i < j]
     if not pairs:
-        return study.spark.createDataFrame([], schema)
-    bit = {label: 1 << i for i, label in enumerate(labels)}
-    bits = F.create_map(*[x for label in labels for x in (F.lit(label), F.lit(bit[label]))])
-    masks = (study.comorbid_members().groupBy("person_id")
-             .agg(F.bit_or(bits[F.col("comorbidity")].cast("long")).alias("mask")))
-    both = [F.sum(F.when((F.col("mask").bitwiseAND(F.lit(bit[a] | bit[b]))) == (bit[a] | bit[b]), 1)
-                  .otherwise(0)).alias(f"p{i}") for i, (a, b) in enumerate(pairs)]
-    counts = masks.agg(*both)
-    stack = ", ".join(f"'{a}', '{b}', p{i}" for i, (a, b) in enumerate(pairs))
-    return counts.selectExpr(f"stack({len(pairs)}, {stack}) as (label_a, label_b, n_persons)") \
-        .select("label_a", "label_b", F.coalesce("n_persons", F.lit(0)).cast("long").alias("n_persons"))
+        return study.spark.createDataFrame([], "label_a string, label_b string, n_persons bigint")
+    place = F.create_map(*[x for i, label in enumerate(labels) for x in (F.lit(label), F.lit(i))])
+    held = study.comorbid_members().groupBy("person_id").agg(
+        F.collect_set(place[F.col("comorbidity")]).alias("held"))
+
+    def later(i):
+        return F.transform(F.filter("held", lambda j: j > i), lambda j: F.struct(i.alias("i"), j.alias("j")))
+
+    counts = (held.select(F.inline(F.flatten(F.transform("held", later))))
+              .groupBy("i", "j").agg(F.count("*").alias("n")))
+    grid = study.spark.createDataFrame(pairs, "i int, j int, label_a string, label_b string")
+    return grid.join(counts, ["i", "j"], "left").select(
+        "label_a", "label_b", F.coalesce("n", F.lit(0)).cast("long").alias("n_persons"))
 
 
 def disease_progression(study: Study) -> DataFrame:

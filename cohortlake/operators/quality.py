@@ -150,8 +150,10 @@ def quarantine_table(name: str, base: DataFrame, patients: DataFrame, encounters
                                F.when(F.col("_copies") > 1, F.lit("repeated_row"))),
                        lambda x: x.isNotNull())
     clean = df.where(~any_defect).select(*base.columns)
+    # Of a row whose only defect is its repetition, one copy has passed on.
+    held = F.when(any_defect, F.col("_copies")).otherwise(F.col("_copies") - 1)
     quarantined = (df.withColumn("reasons", reasons).where(F.size("reasons") > 0)
-                   .select(*base.columns, "reasons", F.col("_copies").cast("long").alias("n_rows")))
+                   .select(*base.columns, "reasons", held.cast("long").alias("n_rows")))
     return clean, quarantined, reason_counts.where(F.col("n_rows") > 0)
 
 
@@ -163,7 +165,7 @@ def quarantine(tables: Mapping[str, DataFrame],
     Returns (clean, quarantined, counts). ``clean[name]`` keeps one copy of
     each row that has no other defect. ``quarantined[name]`` holds each
     distinct defective row once, with ``reasons`` (array) and ``n_rows``
-    (its multiplicity, and the copies beyond the first for repeats).
+    (the copies set aside, so clean and quarantined rows add up to the input).
     ``counts`` has (table_name, reason, n_rows) for every reason with rows;
     a row with several reasons counts under each.
     """

@@ -193,8 +193,7 @@ def source_to_source_map(concept: DataFrame) -> DataFrame:
                           "standard_concept")
 
 
-def ancestor_closure(concept: DataFrame, relationship: DataFrame,
-                     max_depth: int = 64) -> DataFrame:
+def ancestor_closure(concept: DataFrame, relationship: DataFrame) -> DataFrame:
     """Hierarchy closure with separation levels from direct 'Is a' links.
 
     Edges are valid 'Is a' links between standard concepts. Paths are
@@ -202,8 +201,8 @@ def ancestor_closure(concept: DataFrame, relationship: DataFrame,
     edges; each level keeps the distinct (ancestor, descendant) pairs joined
     by a path of exactly that length, so work grows with the closure times
     the depth, not with the number of paths. The loop ends when no path gets
-    longer (the hierarchy is acyclic); a delivery still growing after
-    ``max_depth`` levels has a cycle and is rejected.
+    longer, whatever the depth. A concept that is its own ancestor lies on a
+    cycle, and such a delivery is rejected.
     """
     standard = concept.where(F.col("standard_concept") == "S").select("concept_id").distinct()
     std_b = bounded_broadcast(standard)
@@ -219,13 +218,13 @@ def ancestor_closure(concept: DataFrame, relationship: DataFrame,
     levels = [frontier.withColumn("lvl", F.lit(1))]
     level = 1
     while True:
+        if not frontier.where("ancestor_concept_id = descendant_concept_id").isEmpty():
+            raise ValueError(f"'Is a' links form a cycle of {level} concepts or fewer")
         nxt = (frontier.join(edges, frontier["ancestor_concept_id"] == edges["child"])
                .select(F.col("parent").alias("ancestor_concept_id"), "descendant_concept_id")
                .distinct()).checkpoint(eager=True)
         if nxt.isEmpty():
             break
-        if level >= max_depth:
-            raise ValueError(f"'Is a' links still extend paths after {max_depth} levels: a cycle")
         level += 1
         levels.append(nxt.withColumn("lvl", F.lit(level)))
         frontier = nxt

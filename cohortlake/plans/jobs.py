@@ -61,8 +61,16 @@ def cohort_size(spark: SparkSession, folder: str) -> DataFrame:
     return cohorts.cohort_size(study(spark, folder))
 
 
-def comorbidity_prevalence(spark: SparkSession, folder: str) -> DataFrame:
-    return cohorts.comorbidity_prevalence(study(spark, folder))
+def _result(spark: SparkSession, name: str, df: DataFrame, out: str | None) -> DataFrame:
+    """Write a study result as ``<name>.csv`` below ``out`` and return its rows."""
+    out = out or new_work_dir(spark, "results")
+    rows = sinks.write_and_read(df, f"{out}/{name}")
+    sinks.write_results_csv(rows, f"{out}/{name}.csv")
+    return rows
+
+
+def comorbidity_prevalence(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return _result(spark, "comorbidity_prevalence", cohorts.comorbidity_prevalence(study(spark, folder)), out)
 
 
 def comorbidity_prevalence_at_index(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,16 +85,17 @@ def comorbidity_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
     return cohorts.comorbidity_pair_counts(study(spark, folder))
 
 
-def disease_progression(spark: SparkSession, folder: str) -> DataFrame:
-    return cohorts.disease_progression(study(spark, folder))
+def disease_progression(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return _result(spark, "disease_progression", cohorts.disease_progression(study(spark, folder)), out)
 
 
-def treatment_exposures(spark: SparkSession, folder: str) -> DataFrame:
-    return cohorts.treatment_exposures(study(spark, folder))
+def treatment_exposures(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return _result(spark, "treatment_exposures", cohorts.treatment_exposures(study(spark, folder)), out)
 
 
-def time_to_first_treatment(spark: SparkSession, folder: str) -> DataFrame:
-    return cohorts.time_to_first_treatment(cohorts.treatment_exposures(study(spark, folder)))
+def time_to_first_treatment(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    first = cohorts.time_to_first_treatment(cohorts.treatment_exposures(study(spark, folder)))
+    return _result(spark, "time_to_first_treatment", first, out)
 
 
 def analysis_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,7 +192,8 @@ def follow_maps_to(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_to_standard_map(spark: SparkSession, folder: str) -> DataFrame:
     t = TableFolder(spark, folder)
-    return vocab.source_to_standard_map(t["concept"], t["concept_relationship"])
+    mapping = vocab.source_to_standard_map(t["concept"], t["concept_relationship"])
+    return sinks.write_and_read(mapping, f"{new_work_dir(spark, 'vocabulary-map')}/source_to_standard_map")
 
 
 def source_to_source_map(spark: SparkSession, folder: str) -> DataFrame:
@@ -407,7 +417,8 @@ def load_vocabulary_files(spark: SparkSession, folder: str) -> DataFrame:
 def conform_vocabulary_dates(spark: SparkSession, folder: str) -> DataFrame:
     loaded, rejected = vocab_src.conform_vocabulary(TableFolder(spark, folder)["concept"], "concept")
     out = new_work_dir(spark, "concept")
-    sinks.write_table(rejected, f"{out}/rejected")
+    n_rejected = sinks.write_and_read(rejected, f"{out}/rejected").count()
+    log.log(logging.WARNING if n_rejected else logging.INFO, "concept rows rejected for their dates: %s", n_rejected)
     return sinks.write_and_read(loaded, f"{out}/concept")
 
 
@@ -433,7 +444,7 @@ def count_qualifying_patients(spark: SparkSession, folder: str, n: int = 10) ->
     else:
         out = population.count_qualifying(t["conditions"], cohorts.DEFAULT_DISEASE_CODE, n)
     row = out.first()
-    log.info("qualifying patients: %s (enough for %s: %s)", row["n_qualifying"], n, row["enough"])
+    log.log(logging.INFO if row["enough"] else logging.WARNING, "qualifying patients: %s (enough for %s: %s)", row["n_qualifying"], n, row["enough"])
     if not row["enough"]:
         raise population.PopulationError(
             f"only {row['n_qualifying']} qualifying patients for a sample of {n}")
@@ -462,41 +473,43 @@ def extract_disease_population(spark: SparkSession, folder: str, n: int = 10,
 
 
 def end_to_end_study_run(spark: SparkSession, folder: str, n: int = 10,
-                         seed: int = 20240101) -> DataFrame:
-    return StudyRun(spark, folder, new_work_dir(spark, "study-run"), n=n, seed=seed).run()
+                         seed: int = 20240101, run_dir: str | None = None) -> DataFrame:
+    """A whole study run; a call with the ``run_dir`` of a stopped run resumes it."""
+    return StudyRun(spark, folder, run_dir or new_work_dir(spark, "study-run"), n=n, seed=seed).run()
 
 
 # -- streams ----------------------------------------------------------------------------------
 
-def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    run = new_work_dir(spark, name)
+def _stream_dirs(spark: SparkSession, name: str, run_dir: str | None) -> tuple[str, str]:
+    """Output and checkpoint folders; those of an earlier run continue it."""
+    run = run_dir or new_work_dir(spark, name)
     return f"{run}/out", f"{run}/checkpoint"
 
 
-def stream_measurement_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    out, ckpt = _stream_dirs(spark, "stream-measurement")
+def stream_measurement_ingest(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "stream-measurement", run_dir)
     obs = sj.file_stream(spark, table_path(folder, "observations"))
     sj.ingest_measurements(obs, source(spark, folder), out, ckpt)
     return sj.read_measurements(spark, out)
 
 
-def stream_cohort_index_dates(spark: SparkSession, folder: str) -> DataFrame:
-    out, ckpt = _stream_dirs(spark, "stream-cohort")
+def stream_cohort_index_dates(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "stream-cohort", run_dir)
     s = study(spark, folder)
     cond = sj.file_stream(spark, table_path(folder, "conditions"))
     sj.maintain_cohort(cond, s.src, s.disease_codes, out, ckpt)
     return vt.read_latest(spark, out, sj.COHORT_SCHEMA)
 
 
-def stream_daily_marker_counts(spark: SparkSession, folder: str) -> DataFrame:
-    out, ckpt = _stream_dirs(spark, "stream-marker-days")
+def stream_daily_marker_counts(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "stream-marker-days", run_dir)
     obs = sj.file_stream(spark, table_path(folder, "observations"))
     sj.count_marker_days(obs, out, ckpt)
     return vt.read_latest(spark, out, sj.COUNT_SCHEMA)
 
 
-def stream_dedupe_encounters(spark: SparkSession, folder: str) -> DataFrame:
-    out, ckpt = _stream_dirs(spark, "stream-encounters")
+def stream_dedupe_encounters(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "stream-encounters", run_dir)
     enc = sj.file_stream(spark, table_path(folder, "encounters"))
     sj.dedupe_encounters(enc, out, ckpt)
     return spark.read.parquet(out)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -12,10 +10,8 @@ def table_path(folder: str, name: str) -> str:
 
 
 def table_exists(spark: SparkSession, folder: str, name: str) -> bool:
-    """Whether ``<folder>/<name>.parquet`` exists, on any Hadoop file system."""
+    """Whether ``<folder>/<name>.parquet`` exists on the file system that reads use."""
     path = table_path(folder, name)
-    if "://" not in path and not path.startswith("file:"):
-        return os.path.exists(path)
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

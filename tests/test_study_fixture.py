@@ -67,3 +67,9 @@ def test_empty_cohort_fails(spark):
     tables["conditions"] = tables["conditions"].where("CODE = '73211009'")
     with pytest.raises(StudyError):
         Study(CdmSource(tables)).cohort
+
+
+def test_pair_counts_take_any_number_of_labels_and_quotes(spark):
+    labels = tuple((f"Crohn's disease {k}", "73211009") for k in range(70))
+    rows = cohorts.comorbidity_pair_counts(Study(CdmSource(study_tables(spark)), comorbidities=labels)).collect()
+    assert len(rows) == 70 * 69 // 2 and {r["n_persons"] for r in rows} == {1}
