@@ -99,17 +99,20 @@ def _signatures(width: int):
 
 
 def _profiles(width: int):
-    """Set size and odd sketch of each text."""
+    """Set size, odd sketch and bucket keys of each text."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 part = batch.slice(at, 1000)
                 sets = list(shingle_sets(part.column(1), width))
-                sketch = odd_sketches(np.array([minhash(s, SKETCH_SAMPLES) for s in sets])).view(np.int64)
+                samples = np.array([minhash(s, SKETCH_SAMPLES) for s in sets])
+                sketch, keys = odd_sketches(samples).view(np.int64), band_keys(samples[:, :BANDS * ROWS]).view(np.int64)
+                ends = np.arange(len(part) + 1, dtype=np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0), pa.array([len(s) for s in sets], pa.int64()),
-                     pa.ListArray.from_arrays(np.arange(len(part) + 1, dtype=np.int32) * SKETCH_WORDS, sketch.ravel())],
-                    ["id", "n_shingles", "sketch"])
+                     pa.ListArray.from_arrays(ends * SKETCH_WORDS, sketch.ravel()),
+                     pa.ListArray.from_arrays(ends * BANDS, keys.ravel())],
+                    ["id", "n_shingles", "sketch", "bands"])
     return run
 
 
@@ -166,7 +169,8 @@ def _plausible(x: str, y: str, percent: int) -> Column:
 def _near_blocks(percent: int):
     """Which text blocks hold a sketch near a visitor's, within one block of a bucket.
 
-    The block's members come first, then its visitors.
+    The block's members come first, then its visitors. Two texts that share
+    several buckets are compared in the first of them only.
     """
     limit = most_differing_bits(percent / 100)
 
@@ -174,19 +178,22 @@ def _near_blocks(percent: int):
         place, members, ready = None, [], None
         for batch in batches:
             found = set()
-            for key, part, visits, x, root, count, block, size, sketch in zip(*(c.to_pylist() for c in batch.columns)):
+            rows = zip(*(c.to_pylist() for c in batch.columns))
+            for key, part, visits, x, root, count, block, size, sketch, bands in rows:
                 if place != (key, part):
                     place, members, ready = (key, part), [], None
                 if not visits:
-                    members.append((root, count, block, size, sketch))
+                    members.append((root, count, block, size, sketch, bands))
                     continue
                 if not members:
                     continue
                 ready = ready or [np.array(column) for column in zip(*members)]
-                roots, counts, blocks, sizes, sketches = ready
+                roots, counts, blocks, sizes, sketches, keys = ready
                 larger = (counts > count) | ((counts == count) & (roots > root))
                 fits = (larger & (np.minimum(sizes, size) * 100 >= np.maximum(sizes, size) * percent))
                 at = np.flatnonzero(fits)
+                first = (keys[at] == np.array(bands)).argmax(axis=1)
+                at = at[keys[at, first] == key]
                 bits = np.bitwise_count((sketches[at] ^ np.array(sketch)).view(np.uint64)).sum(axis=1)
                 found.update((x, int(roots[k]), int(blocks[k])) for k in at[bits <= limit])
             columns = list(zip(*found)) or [(), (), ()]
@@ -236,7 +243,8 @@ def _links_between(buckets: DataFrame, profiles: DataFrame, texts: DataFrame, ro
     block = F.pmod(F.xxhash64("id"), _blocks(F.col("n")))
     # Larger components rank higher; equal ones by their root.
     placed = stage(rooted.join(sizes, "root").select(
-        "id", "root", F.struct("n", "root").alias("rank"), block.alias("block"), "n_shingles", "sketch"), "placed")
+        "id", "root", F.struct("n", "root").alias("rank"), block.alias("block"), "n_shingles", "sketch",
+        "bands"), "placed")
     entries = buckets.select("key", "id").join(placed.select("id", "rank"), "id")
     mixed = (entries.groupBy("key").agg(F.count("*").alias("n"), F.max("rank").alias("top"), F.min("rank").alias("low"))
              .where("top <> low").select("key", "top", _blocks(F.col("n")).alias("parts")))
@@ -246,7 +254,7 @@ def _links_between(buckets: DataFrame, profiles: DataFrame, texts: DataFrame, ro
         inside.where("rank <> top").select("key", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)),
                                            F.lit(True), "id"))
     near = (at.join(placed, "id").select("key", "part", "visits", "id", "root", "rank.n",
-                                         "block", "n_shingles", "sketch")
+                                         "block", "n_shingles", "sketch", "bands")
             .repartition("key", "part").sortWithinPartitions("key", "part", "visits")
             .mapInArrow(_near_blocks(percent), "id long, root long, block long"))
     visits = stage(near.distinct(), "visits")
@@ -287,7 +295,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     buckets = stage(entries.join(shared.select("key", "pivot"), "key"), "buckets")
     involved = stage(buckets.select("id").distinct(), "bucket-ids")
     texts = stage(texts.join(involved, "id", "left_semi"), "bucket-texts")
-    profiles = stage(texts.mapInArrow(_profiles(width), "id long, n_shingles long, sketch array<long>"), "profiles")
+    profiles = stage(texts.mapInArrow(_profiles(width), "id long, n_shingles long, sketch array<long>, bands array<long>"),
+                     "profiles")
 
     stars = buckets.where("id <> pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
     stars = (stars.join(profiles.alias("x"), F.col("a") == F.col("x.id"))
