@@ -300,21 +300,22 @@ def observation(src: CdmSource) -> DataFrame:
     return with_row_ids(observation_rows(src), "observation_id")
 
 
-def device_rows(src: CdmSource, devices: DataFrame) -> DataFrame:
-    """Device exposures (without row id) from condition-shaped device records."""
-    df = src.lookup(devices, "CODE", "SNOMED", "device_concept_id")
+def device_rows(src: CdmSource) -> DataFrame:
+    """Device exposures without their row id; end dates are never imputed."""
+    df = src.lookup(src["devices"], "CODE", "SNOMED", "device_concept_id")
     df = src.with_visit(src.with_person(df))
     return df.select(
         "person_id", "device_concept_id",
         day_of("START").alias("device_exposure_start_date"),
         day_of("STOP").alias("device_exposure_end_date"),
-        F.lit(EHR_TYPE_CONCEPT).alias("device_type_concept_id"), "visit_occurrence_id",
+        F.lit(EHR_TYPE_CONCEPT).alias("device_type_concept_id"),
+        F.col("UDI").alias("unique_device_id"), "visit_occurrence_id",
         F.col("CODE").alias("device_source_value"),
         F.col("device_concept_id").alias("device_source_concept_id"))
 
 
-def device_exposure(src: CdmSource, devices: DataFrame) -> DataFrame:
-    return with_row_ids(device_rows(src, devices), "device_exposure_id")
+def device_exposure(src: CdmSource) -> DataFrame:
+    return with_row_ids(device_rows(src), "device_exposure_id")
 
 
 def location(patients: DataFrame) -> DataFrame:

@@ -20,7 +20,8 @@ from cohortlake.functions.joins import bounded_broadcast
 PATIENT_KEYS = {"patients": "Id", "encounters": "PATIENT", "conditions": "PATIENT",
                 "medications": "PATIENT", "procedures": "PATIENT", "observations": "PATIENT",
                 "devices": "PATIENT", "immunizations": "PATIENT", "allergies": "PATIENT",
-                "careplans": "PATIENT", "supplies": "PATIENT", "imaging_studies": "PATIENT"}
+                "careplans": "PATIENT", "supplies": "PATIENT", "imaging_studies": "PATIENT",
+                "outside_results": "PATIENT", "claims": "PATIENTID", "claims_transactions": "PATIENTID"}
 
 
 class PopulationError(RuntimeError):

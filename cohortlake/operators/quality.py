@@ -116,6 +116,34 @@ def orphan_rows_report(tables: Mapping[str, DataFrame],
     return union_all(frames)
 
 
+# Day of an event, by extract.
+EVENT_DAYS = {"encounters": "START", "conditions": "START", "medications": "START", "procedures": "START",
+              "observations": "DATE", "devices": "START", "supplies": "DATE", "immunizations": "DATE",
+              "allergies": "START", "careplans": "START", "imaging_studies": "DATE"}
+
+
+def implausible_dates_report(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows and patients per extract with events before birth or after death.
+
+    Rows of one patient and day are folded before the join, so a patient with
+    very many events stays cheap.
+    """
+    lives = tables["patients"].select("Id", "BIRTHDATE", "DEATHDATE").dropDuplicates(["Id"])
+    frames = []
+    for name, column in EVENT_DAYS.items():
+        if name not in tables:
+            continue
+        days = tables[name].groupBy("PATIENT", F.to_date(column).alias("day")).agg(F.count("*").alias("n"))
+        reasons = F.array(F.when(F.col("day") < F.col("BIRTHDATE"), "before_birth"),
+                          F.when(F.col("day") > F.col("DEATHDATE"), "after_death"))
+        frames.append(days.join(lives, days["PATIENT"] == lives["Id"])
+                      .select("PATIENT", "n", F.explode(F.array_compact(reasons)).alias("reason"))
+                      .groupBy("PATIENT", "reason").agg(F.sum("n").alias("n"))
+                      .groupBy("reason").agg(F.sum("n").alias("n_rows"), F.count("*").alias("n_patients"))
+                      .select(F.lit(name).alias("table_name"), "reason", "n_rows", "n_patients"))
+    return union_all(frames)
+
+
 STOP_CHECKED = ("encounters", "conditions", "medications", "procedures")
 
 

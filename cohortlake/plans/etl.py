@@ -14,9 +14,10 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlake.operators import cdm, quality
+from cohortlake.operators import cdm, eras, quality
 from cohortlake.operators.cdm import CdmSource
-from cohortlake.schemas import EXTRACTS, VOCABULARY_TABLES
+from cohortlake.operators.population import PATIENT_KEYS
+from cohortlake.schemas import CATALOGUES, EXTRACTS, VOCABULARY_TABLES
 from cohortlake.session import checkpoint_root
 from cohortlake.sources import extracts as ext
 from cohortlake.sources import sinks
@@ -49,7 +50,7 @@ def load_staging(spark: SparkSession, folder: str, fmt: str = "parquet",
             continue
         raw = spark.read.parquet(path) if fmt == "parquet" else ext.read_delimited(spark, path)
         tables[name] = ext.conform_extract(raw, name)
-    if tables["patients"].isEmpty():
+    if "patients" in tables and tables["patients"].isEmpty():
         raise ext.LoadError("the patients extract is empty")
     if register:
         for name, df in tables.items():
@@ -64,6 +65,45 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def patient_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows and distinct patients per table; tables without a patient key give NULL patients."""
+    frames = []
+    for name, df in tables.items():
+        key = PATIENT_KEYS.get(name)
+        patients = F.count_distinct(key) if key else F.lit(None).cast("long")
+        frames.append(df.agg(F.count(F.lit(1)).alias("rows_loaded"), patients.alias("n_patients"))
+                      .select(F.lit(name).alias("table_name"), "rows_loaded", "n_patients"))
+    return quality.union_all(frames)
+
+
+def load_supplements(tables, out_dir: str) -> DataFrame:
+    """Write the concept table with its separate delivery, and the catalogues.
+
+    ``tables`` has the delivered tables by name and has(name). Additions
+    without a name are skipped, those with impossible dates set aside. The
+    result always starts from the delivered concept table, so a rerun never
+    adds them twice. Returns rows read, loaded, skipped and rejected per table.
+    """
+    frames = []
+    n = F.count(F.lit(1))
+    if tables.has("concept_additions"):
+        extra = tables["concept_additions"]
+        named = F.coalesce(F.col("concept_name") != "", F.lit(False))
+        dated = vocab_src.date_checks("concept")
+        sinks.write_table(extra.where(named & ~dated), f"{out_dir}/rejected/concept_additions")
+        sinks.write_table(vocab_src.append_concepts(tables["concept"], extra.where(dated)), f"{out_dir}/concept")
+        frames.append(extra.agg(n.alias("rows_read"), F.count_if(named & dated).alias("rows_loaded"),
+                                F.count_if(~named).alias("rows_skipped"), F.count_if(named & ~dated).alias("rows_rejected"))
+                      .select(F.lit("concept_additions").alias("table_name"), "*"))
+    for name in CATALOGUES:
+        if tables.has(name):
+            written = sinks.write_and_read(tables[name], f"{out_dir}/{name}")
+            zero = F.lit(0).cast("long")
+            frames.append(written.agg(n.alias("rows_read"), n.alias("rows_loaded")).select(
+                F.lit(name).alias("table_name"), "*", zero.alias("rows_skipped"), zero.alias("rows_rejected")))
+    return quality.union_all(frames)
+
+
 def staging_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return quality.row_counts(tables, count_col="rows_loaded")
 
@@ -171,6 +211,52 @@ def build_cdm(src: CdmSource, out_dir: str, as_of: str = DEFAULT_AS_OF,
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+# Model tables without a person.
+PERSONLESS = ("location", "care_site", "provider", "cost")
+
+
+def device_source(src: CdmSource) -> CdmSource:
+    """``src`` with the separately delivered concepts, which hold the device codes, and the same key maps."""
+    tables = {name: src[name] for name in ("patients", "encounters", "devices")}
+    concept = vocab_src.append_concepts(src["concept"], src["concept_additions"])
+    out = CdmSource(tables | {"concept": concept})
+    out.person_rows, out.visit_rows = src.person_rows, src.visit_rows
+    return out
+
+
+def build_full_model(src: CdmSource, out_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Write all nineteen model tables; return rows and persons of each.
+
+    Every table uses the same patient and encounter keys. A rerun into the
+    same folder replaces the tables. Empty patients stops the load.
+    """
+    enforce(check_load(src))
+    src.prepare()
+    builders = cdm_builders(src, as_of) | {
+        "visit_detail": lambda: eras.visit_detail(src),
+        "device_exposure": lambda: cdm.device_exposure(device_source(src)),
+        "location": lambda: cdm.location(src["patients"]),
+        "care_site": lambda: cdm.care_site(src["organizations"]),
+        "provider": lambda: cdm.provider(src["providers"], src["organizations"]),
+        "payer_plan_period": lambda: eras.payer_plan_period(src),
+        "cost": lambda: cdm.cost(src),
+        "drug_era": lambda: eras.drug_era(src),
+        "dose_era": lambda: eras.dose_era(src),
+        "condition_era": lambda: eras.condition_era(src),
+    }
+
+    def build_and_write(item):
+        name, build = item
+        written = sinks.write_and_read(build(), f"{out_dir}/{name}")
+        persons = None if name in PERSONLESS else written.select("person_id").distinct().count()
+        return name, written.count(), persons
+
+    with ThreadPoolExecutor(max_workers=PARALLEL_WRITES) as pool:
+        counts = list(pool.map(build_and_write, builders.items()))
+    return src["patients"].sparkSession.createDataFrame(
+        counts, "table_name string, row_count bigint, n_persons bigint")
+
+
 def table_counts(src: CdmSource, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Row counts after the extract load ('staging') and after mapping ('cdm')."""
     staging = {n: src[n] for n in EXTRACTS if _has(src, n)}

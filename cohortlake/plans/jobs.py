@@ -13,14 +13,15 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlake.operators import analytics, cdm, cohorts, eras, population, quality, stats
+from cohortlake.operators import (analytics, cdm, claims, cohorts, comparisons, eras, markers, population, quality,
+                                  stats)
 from cohortlake.operators import vocabulary as vocab
 from cohortlake.operators.cdm import CdmSource
 from cohortlake.operators.cohorts import Study
 from cohortlake.plans import etl, extraction
 from cohortlake.plans import study as study_plan
 from cohortlake.plans.runner import StudyRun
-from cohortlake.schemas import EXTRACTS, REFERENCE_TABLES, VOCABULARY_TABLES
+from cohortlake.schemas import EXTRACTS, REFERENCE_TABLES, REMAINING_EXTRACTS, VOCABULARY_TABLES
 from cohortlake.session import new_work_dir
 from cohortlake.sources import sinks
 from cohortlake.sources import vocabulary as vocab_src
@@ -154,6 +155,41 @@ def proportion_of_days_covered(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.proportion_of_days_covered(study(spark, folder))
 
 
+def cohort_survival(spark: SparkSession, folder: str) -> DataFrame:
+    return comparisons.cohort_survival(study(spark, folder))
+
+
+def baseline_covariates(spark: SparkSession, folder: str) -> DataFrame:
+    return comparisons.baseline_covariates(study(spark, folder))
+
+
+def hospital_readmissions(spark: SparkSession, folder: str) -> DataFrame:
+    return comparisons.hospital_readmissions(study(spark, folder))
+
+
+def matched_control_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    return comparisons.matched_controls(study(spark, folder))
+
+
+def measurement_unit_harmonisation(spark: SparkSession, folder: str) -> DataFrame:
+    return _written(spark, "harmonised_markers", markers.harmonised_markers(source(spark, folder)))
+
+
+def payer_coverage_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    t = TableFolder(spark, folder)
+    return claims.payer_coverage_by_year(t["patients"], t["encounters"], t["payers"])
+
+
+def claims_reconciliation(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Balances of all claims; charges that belong to none are written to ``unclaimed``."""
+    t = TableFolder(spark, folder)
+    out = out or new_work_dir(spark, "claims")
+    charges = sinks.write_and_read(claims.ledger_charges(t["procedures"], t["medications"]), f"{out}/charges")
+    reconciled, unclaimed = claims.reconcile_claims(t["encounters"], charges)
+    sinks.write_table(unclaimed, f"{out}/unclaimed")
+    return reconciled
+
+
 # -- vocabulary ----------------------------------------------------------------
 
 # The study's code lists: disease and comorbidities (SNOMED), markers (LOINC).
@@ -265,6 +301,10 @@ def cdm_cost(spark: SparkSession, folder: str) -> DataFrame:
     return _written(spark, "cost", cdm.cost(source(spark, folder)))
 
 
+def cdm_device_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    return _written(spark, "device_exposure", cdm.device_exposure(etl.device_source(source(spark, folder))))
+
+
 def visit_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return eras.visit_rollup(source(spark, folder))
 
@@ -335,6 +375,11 @@ def orphan_rows_report(spark: SparkSession, folder: str) -> DataFrame:
     return quality.orphan_rows_report(_extracts(TableFolder(spark, folder)))
 
 
+def implausible_dates_report(spark: SparkSession, folder: str) -> DataFrame:
+    t = TableFolder(spark, folder)
+    return quality.implausible_dates_report({n: t[n] for n in ("patients", *quality.EVENT_DAYS) if t.has(n)})
+
+
 def quarantine_invalid_rows(spark: SparkSession, folder: str) -> DataFrame:
     out = new_work_dir(spark, "quarantine")
     _, counts = etl.quarantine_tables(_extracts(TableFolder(spark, folder)), out)
@@ -387,16 +432,16 @@ def approx_distinct_persons_per_concept(spark: SparkSession, folder: str) -> Dat
 
 def approx_marker_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     src = source(spark, folder)
-    markers = vocab.resolve_codes(src["concept"], vocab.code_list(
+    known = vocab.resolve_codes(src["concept"], vocab.code_list(
         spark, [("LOINC", code) for _, code in cohorts.DEFAULT_MARKERS]))
-    markers = markers.where(F.col("concept_id").isNotNull()).select(
+    known = known.where(F.col("concept_id").isNotNull()).select(
         "code", F.col("concept_id").cast("int").alias("measurement_concept_id"))
     # only marker records are mapped: the code filter runs at the scan side of a broadcast semi join
     obs = src["observations"]
-    codes = F.broadcast(markers.select(F.col("code").alias("_mcode")))
+    codes = F.broadcast(known.select(F.col("code").alias("_mcode")))
     obs = obs.join(codes, obs["CODE"] == codes["_mcode"], "left_semi")
     rows = cdm.map_measurements(src, cdm.measurement_observations(obs), with_visits=False)
-    rows = rows.join(F.broadcast(markers), "measurement_concept_id")
+    rows = rows.join(F.broadcast(known), "measurement_concept_id")
     return stats.approx_quantiles(rows, ["code"], "value_as_number", [0.5, 0.9, 0.99],
                                   ["p50", "p90", "p99"])
 
@@ -407,6 +452,14 @@ def load_staging_extracts(spark: SparkSession, folder: str) -> DataFrame:
     return etl.staging_counts(etl.load_staging(spark, folder))
 
 
+def load_remaining_extracts(spark: SparkSession, folder: str) -> DataFrame:
+    return etl.patient_counts(etl.load_staging(spark, folder, names=REMAINING_EXTRACTS))
+
+
+def load_vocabulary_supplements(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return etl.load_supplements(TableFolder(spark, folder), out or new_work_dir(spark, "vocabulary-supplements"))
+
+
 def load_vocabulary_files(spark: SparkSession, folder: str) -> DataFrame:
     t = TableFolder(spark, folder)
     raw = {n: t[n] for n in VOCABULARY_TABLES if t.has(n)}
@@ -426,6 +479,10 @@ def cdm_etl_load(spark: SparkSession, folder: str) -> DataFrame:
     return etl.build_cdm(source(spark, folder), new_work_dir(spark, "cdm"))
 
 
+def full_model_build(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return etl.build_full_model(source(spark, folder), out or new_work_dir(spark, "model"))
+
+
 def cdm_table_counts(spark: SparkSession, folder: str) -> DataFrame:
     return etl.table_counts(source(spark, folder))
 

@@ -33,6 +33,34 @@ EXTRACT_SCHEMAS: dict[str, T.StructType] = {
                           ("CODE", S), ("DESCRIPTION", S), ("BASE_COST", MONEY)),
     "observations": _schema(("DATE", TS), ("PATIENT", S), ("ENCOUNTER", S), ("CATEGORY", S),
                             ("CODE", S), ("VALUE", S), ("UNITS", S), ("TYPE", S)),
+    "immunizations": _schema(("DATE", TS), ("PATIENT", S), ("ENCOUNTER", S), ("CODE", S), ("DESCRIPTION", S),
+                             ("BASE_COST", MONEY)),
+    "allergies": _schema(("START", D), ("STOP", D), ("PATIENT", S), ("ENCOUNTER", S), ("CODE", S), ("SYSTEM", S),
+                         ("DESCRIPTION", S), ("TYPE", S), ("CATEGORY", S), ("REACTION1", S), ("DESCRIPTION1", S),
+                         ("SEVERITY1", S), ("REACTION2", S), ("DESCRIPTION2", S), ("SEVERITY2", S)),
+    "careplans": _schema(("Id", S), ("START", D), ("STOP", D), ("PATIENT", S), ("ENCOUNTER", S), ("CODE", S),
+                         ("DESCRIPTION", S), ("REASONCODE", S), ("REASONDESCRIPTION", S)),
+    "devices": _schema(("START", TS), ("STOP", TS), ("PATIENT", S), ("ENCOUNTER", S), ("CODE", S),
+                       ("DESCRIPTION", S), ("UDI", S)),
+    "supplies": _schema(("DATE", D), ("PATIENT", S), ("ENCOUNTER", S), ("CODE", S), ("DESCRIPTION", S), ("QUANTITY", L)),
+    "imaging_studies": _schema(("Id", S), ("DATE", TS), ("PATIENT", S), ("ENCOUNTER", S), ("SERIES_UID", S),
+                               ("BODYSITE_CODE", S), ("BODYSITE_DESCRIPTION", S), ("MODALITY_CODE", S),
+                               ("MODALITY_DESCRIPTION", S), ("INSTANCE_UID", S), ("SOP_CODE", S),
+                               ("SOP_DESCRIPTION", S), ("PROCEDURE_CODE", S)),
+    "organizations": _schema(("Id", S), ("NAME", S), ("CITY", S), ("STATE", S), ("ZIP", S),
+                             ("UTILIZATION", L)),
+    "providers": _schema(("Id", S), ("ORGANIZATION", S), ("NAME", S), ("GENDER", S),
+                         ("SPECIALITY", S), ("UTILIZATION", L)),
+    "payers": _schema(("Id", S), ("NAME", S), ("OWNERSHIP", S), ("STATE_HEADQUARTERED", S)),
+    "claims": _schema(("Id", S), ("PATIENTID", S), ("PROVIDERID", S), ("PRIMARYPATIENTINSURANCEID", S),
+                      ("SECONDARYPATIENTINSURANCEID", S), ("APPOINTMENTID", S), ("CURRENTILLNESSDATE", TS),
+                      ("SERVICEDATE", TS), ("SUPERVISINGPROVIDERID", S), ("STATUS1", S), ("STATUS2", S), ("STATUSP", S),
+                      ("OUTSTANDING1", MONEY), ("OUTSTANDING2", MONEY), ("OUTSTANDINGP", MONEY)),
+    "claims_transactions": _schema(("ID", S), ("CLAIMID", S), ("CHARGEID", L), ("PATIENTID", S), ("TYPE", S),
+                                   ("AMOUNT", MONEY), ("METHOD", S), ("FROMDATE", TS), ("TODATE", TS),
+                                   ("PLACEOFSERVICE", S), ("PROCEDURECODE", S), ("UNITS", L), ("UNITAMOUNT", MONEY),
+                                   ("PAYMENTS", MONEY), ("ADJUSTMENTS", MONEY), ("TRANSFERS", MONEY),
+                                   ("OUTSTANDING", MONEY), ("APPOINTMENTID", S), ("PROVIDERID", S)),
 }
 
 # The six extracts in load order; patients is the only required one.
@@ -42,12 +70,11 @@ EVENT_EXTRACTS = EXTRACTS[1:]
 # Reference tables that have no patient key and pass through subsetting.
 REFERENCE_TABLES = ("organizations", "providers")
 
-REFERENCE_SCHEMAS: dict[str, T.StructType] = {
-    "organizations": _schema(("Id", S), ("NAME", S), ("CITY", S), ("STATE", S), ("ZIP", S),
-                             ("UTILIZATION", L)),
-    "providers": _schema(("Id", S), ("ORGANIZATION", S), ("NAME", S), ("GENDER", S),
-                         ("SPECIALITY", S), ("UTILIZATION", L)),
-}
+# Extracts that the patient-record load leaves out.
+REMAINING_EXTRACTS = ("immunizations", "allergies", "careplans", "devices", "supplies", "imaging_studies",
+                      "organizations", "providers", "payers", "claims", "claims_transactions")
+# Vocabulary tables delivered beside the core ones, which load whole.
+CATALOGUES = ("vocabulary", "domain", "concept_class", "relationship", "concept_synonym")
 
 # Vocabulary as delivered: dates are YYYYMMDD text, amounts are text.
 RAW_VOCABULARY_SCHEMAS: dict[str, T.StructType] = {

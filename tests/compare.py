@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = ("patients", "encounters", "conditions", "medications", "procedures", "observations",
           "organizations", "providers", "concept", "concept_relationship", "concept_ancestor",
-          "drug_strength")
+          "drug_strength", "devices", "outside_results", "payers", "concept_additions")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
