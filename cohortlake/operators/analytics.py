@@ -13,6 +13,8 @@ from cohortlake.operators.cohorts import Study, disease_progression, time_to_fir
     treatment_exposures
 from cohortlake.operators.intervals import merge_intervals
 from cohortlake.operators.stats import exact_median
+from cohortlake.session import new_work_dir
+from cohortlake.sources import sinks
 
 FIRST_YEAR_DAYS = 364
 
@@ -98,6 +100,9 @@ def marker_values(study: Study) -> DataFrame:
 def marker_trajectory_bins(study: Study, bin_days: int = 90) -> DataFrame:
     """Per marker and 90-day bin from index: counts, mean, exact median and range."""
     v = marker_values(study).withColumn("bin", F.floor(F.col("days_from_index") / bin_days).cast("int"))
+    # Statistics and medians read the values several times: map the records once.
+    v = sinks.write_and_read(v.select("marker", "bin", "person_id", "value_as_number"),
+                             f"{new_work_dir(study.spark, 'marker-values')}/values")
     stats = v.groupBy("marker", "bin").agg(
         F.count(F.lit(1)).cast("long").alias("n_values"),
         F.count_distinct("person_id").cast("long").alias("n_persons"),

@@ -122,12 +122,13 @@ class Study:
             .select("comorbidity", F.col("concept_id").cast("long"))
         label_codes = bounded_broadcast(self.condition_codes_under(roots).distinct())
         cond = self.src["conditions"]
-        hits = cond.join(label_codes, cond["CODE"] == label_codes["code"])
-        hits = self.src.with_person(hits)
-        hits = hits.join(self.cohort, "person_id")
+        # One row per patient and label before the joins: a patient's many records never gather in one task.
+        hits = (cond.join(label_codes, cond["CODE"] == label_codes["code"])
+                .groupBy("PATIENT", "comorbidity").agg(F.min("START").alias("START")))
+        hits = self.src.with_person(hits).join(self.cohort, "person_id")
         if before_index:
             hits = hits.where(F.col("START") <= F.col("index_date"))
-        return hits.select("comorbidity", "person_id").distinct()
+        return hits.select("comorbidity", "person_id")
 
     # -- markers -----------------------------------------------------------
 
@@ -165,8 +166,8 @@ def disease_cohort_rows(src: CdmSource, disease_codes: DataFrame) -> DataFrame:
     cond = src["conditions"]
     codes = bounded_broadcast(disease_codes.select(F.col("code").alias("_dcode")))
     hits = cond.join(codes, cond["CODE"] == codes["_dcode"], "left_semi")
-    hits = src.with_person(hits.select("PATIENT", "START"))
-    return hits.groupBy("person_id").agg(F.min("START").alias("index_date"))
+    first = hits.groupBy("PATIENT").agg(F.min("START").alias("index_date"))
+    return src.with_person(first).select("person_id", "index_date")
 
 
 def disease_cohort(study: Study) -> DataFrame:
@@ -263,9 +264,12 @@ def disease_progression(study: Study) -> DataFrame:
 
 def treatment_exposures(study: Study) -> DataFrame:
     """First exposure per member and study ingredient, with class and days from index."""
-    rows = study.drug_exposure_rows()
-    first = rows.groupBy("person_id", "ingredient_concept_id", "ingredient", "drug_class", "index_date") \
-        .agg(F.min("exposure_date").alias("first_exposure_date"))
+    codes = bounded_broadcast(study.ingredient_codes)
+    med = study.src["medications"]
+    first = (med.join(codes, med["CODE"] == codes["code"])
+             .groupBy("PATIENT", "ingredient_concept_id", "ingredient", "drug_class")
+             .agg(F.min(day_of("START")).alias("first_exposure_date")))
+    first = study.src.with_person(first).join(study.cohort, "person_id")
     return first.select("person_id", "ingredient", "drug_class", "first_exposure_date",
                         F.datediff("first_exposure_date", "index_date").alias("days_from_index"))
 

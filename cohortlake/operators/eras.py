@@ -15,25 +15,32 @@ from cohortlake.operators.intervals import (label_merged_intervals, merge_interv
 ERA_GAP_DAYS = 30
 
 
-def encounter_intervals(src: CdmSource) -> DataFrame:
-    """Distinct encounters of known patients with class and day interval.
+def _with_intervals(encounters: DataFrame) -> DataFrame:
+    """Encounters with their class, trimmed and lower-cased, and day interval.
 
-    class: ENCOUNTERCLASS trimmed and lower-cased. s: day of START;
-    e: day of STOP, or s when STOP is NULL or before START.
+    s: day of START; e: day of STOP, or s when STOP is NULL or before START.
     """
-    v = src.with_person(src.visit_rows)
     s = day_of("START")
     e = F.when(F.col("STOP").isNull() | (F.col("STOP") < F.col("START")), s).otherwise(day_of("STOP"))
-    return v.select("Id", "PATIENT", "person_id", "visit_occurrence_id", "START", "STOP",
-                    F.lower(F.trim("ENCOUNTERCLASS")).alias("encounter_class"),
-                    s.alias("s"), e.alias("e"))
+    return encounters.withColumns({"encounter_class": F.lower(F.trim("ENCOUNTERCLASS")), "s": s, "e": e})
+
+
+def encounter_intervals(src: CdmSource) -> DataFrame:
+    """Distinct encounters of known patients with class and day interval."""
+    return _with_intervals(src.with_person(src.visit_rows)).select(
+        "Id", "PATIENT", "person_id", "visit_occurrence_id", "START", "STOP", "encounter_class", "s", "e")
 
 
 def visit_rollup(src: CdmSource, gap_days: int = 1) -> DataFrame:
-    """Merge each patient's overlapping or adjacent encounters of one class."""
-    iv = encounter_intervals(src)
+    """Merge each patient's overlapping or adjacent encounters of one class.
+
+    Unknown patients drop out after merging, when few rows are left to join.
+    """
+    iv = _with_intervals(src["encounters"].select("Id", "PATIENT", "ENCOUNTERCLASS", "START", "STOP")
+                         .dropDuplicates(["Id"]))
     merged = merge_intervals(iv, ["PATIENT", "encounter_class"], "s", "e", gap_days, "n_encounters")
-    return merged.select(F.col("PATIENT").alias("patient"), "encounter_class",
+    known = src["patients"].select(F.col("Id").alias("PATIENT")).distinct()
+    return merged.join(known, "PATIENT", "left_semi").select(F.col("PATIENT").alias("patient"), "encounter_class",
                          F.col("s").alias("visit_start_date"), F.col("e").alias("visit_end_date"),
                          "n_encounters")
 

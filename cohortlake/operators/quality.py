@@ -97,9 +97,9 @@ def orphan_rows_report(tables: Mapping[str, DataFrame],
     for name in names:
         if name not in tables:
             continue
-        df = copies(tables[name])
-        flagged = flag_links(df, tables["patients"], tables["encounters"])
         has_enc = "ENCOUNTER" in tables[name].columns
+        df = copies(tables[name].select("PATIENT", *["ENCOUNTER"] * has_enc))
+        flagged = flag_links(df, tables["patients"], tables["encounters"])
         n = F.col("_copies")
         null_enc = F.when(F.col("ENCOUNTER").isNull(), n) if has_enc else F.lit(0)
         unknown_enc = (F.when(F.col("ENCOUNTER").isNotNull() & ~F.col("_encounter_ok"), n)
