@@ -1,175 +1,103 @@
-"""Nearest neighbours by NN-descent and greedy search of the resulting graph.
+"""Exact links from vectors to their nearest neighbours.
 
-The index is a graph that links each vector to near ones. It starts from
-blocks of vectors that random projections place together, and improves by
-joining each vector's neighbours with one another: a neighbour of a neighbour
-is likely to be one. A query walks the graph from its own node, always
-expanding the nearest nodes seen so far, and stops when none is left to expand.
+Every query is compared with every vector, so no neighbour is missed, however
+large the table or close together its vectors. The work is queries times
+vectors; one matrix product does it for a block of both. Where rounding could
+hide a neighbour, the distance is taken from the differences of the
+components.
 
-Equal vectors are one node. Distances along the way use half precision; the
-candidates that remain are ranked on the original vectors in double precision.
+The vectors stay where they are read. Queries are sent to them, as many at a
+time as fit in a fixed amount of memory.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlake.llm.staging import stage
+# Numbers in the query vectors that are sent out at a time.
+SENT = 1 << 20
+# Queries and vectors in one matrix product, and pairs measured at a time.
+QUERIES = 256
+VECTORS = 1024
+PAIRS = 1 << 15
 
-LINKS = 20
-TREES = 3
-PLANES = 6
-BLOCK = 1024
-ROUNDS = 2
-# Nodes a query keeps in view; more find more true neighbours and cost more.
-BEAM = 320
-RERANKED = 30
-EDGE = "a long, b long, d float"
 
+def _vectors(column: pa.Array, length: int) -> np.ndarray:
+    if (np.diff(np.asarray(column.offsets)) != length).any():
+        raise ValueError(f"a vector does not have {length} components")
+    return np.asarray(column.flatten(), np.float64).reshape(len(column), length)
 
-def _edges(a, b, d) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(np.asarray(a, np.int64)), pa.array(np.asarray(b, np.int64)),
-                                       pa.array(np.asarray(d, np.float32))], ["a", "b", "d"])
 
+def _candidates(q: np.ndarray, x: np.ndarray, same: np.ndarray, limit: np.ndarray, k: int):
+    """Pairs (query, vector) that can be among the query's ``k`` nearest, by bounds on the rounding error.
 
-def _matrix(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.float16).reshape(len(column), -1).astype(np.float32)
-
-
-def _square_distances(x: np.ndarray, y: np.ndarray) -> np.ndarray:
-    return (x**2).sum(axis=1)[:, None] + (y**2).sum(axis=1)[None] - 2 * x @ y.T
-
-
-def _pack(scale: float, trees: int):
-    """Half-precision vectors and, per tree, the sides of random planes they lie on."""
+    ``same`` marks pairs to leave out; ``limit`` holds square distances within
+    which each query already has ``k`` neighbours. Sums that overflow compare
+    as false, which keeps their pairs.
+    """
+    with np.errstate(over="ignore", invalid="ignore"):
+        sizes = (q**2).sum(axis=1)[:, None] + (x**2).sum(axis=1)
+        slack = 4 * (q.shape[1] + 4) * np.finfo(float).eps * sizes
+        d = sizes - 2 * (q @ x.T)
+        if len(x) > k:
+            limit = np.minimum(limit, np.partition(np.where(same, np.inf, d + slack), k - 1, axis=1)[:, k - 1])
+        return np.nonzero(~(d - slack > limit[:, None] * (1 + 1e-12)) & ~same)
+
+
+def _distances(q: np.ndarray, x: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
+    parts = [slice(at, at + PAIRS) for at in range(0, len(i), PAIRS)]
+    return np.concatenate([np.zeros(0), *[np.sqrt(((q[i[p]] - x[j[p]])**2).sum(axis=1)) for p in parts]])
+
+
+class _Nearest:
+    """The nearest vectors so far of a block of queries, as rows (query, score, id) in this order."""
+
+    def __init__(self, ids: np.ndarray, q: np.ndarray, k: int):
+        self.ids, self.q, self.k = ids, q, k
+        self.at, self.score, self.near = np.zeros(0, np.int64), np.zeros(0), np.zeros(0, np.int64)
+        self.limit = np.full(len(ids), np.inf)
+
+    def add(self, ids: np.ndarray, x: np.ndarray) -> None:
+        i, j = _candidates(self.q, x, self.ids[:, None] == ids, self.limit, self.k)
+        at, near = np.append(self.at, i), np.append(self.near, ids[j])
+        score = np.append(self.score, _distances(self.q, x, i, j))
+        order = np.lexsort((near, score, at))
+        rank = np.arange(len(at)) - np.searchsorted(at[order], at[order])
+        order, rank = order[rank < self.k], rank[rank < self.k]
+        self.at, self.score, self.near = at[order], score[order], near[order]
+        last = rank == self.k - 1
+        self.limit[self.at[last]] = self.score[last]**2
+
+    def rows(self) -> pa.RecordBatch:
+        ends = np.searchsorted(self.at, np.arange(len(self.ids) + 1)).astype(np.int32)
+        found = pa.StructArray.from_arrays([pa.array(self.score), pa.array(self.near)], ["score", "id"])
+        return pa.RecordBatch.from_arrays([pa.array(self.ids), pa.ListArray.from_arrays(pa.array(ends), found)],
+                                          ["query_id", "found"])
+
+
+def _scan(shared, k: int):
+    """The ``k`` nearest of each query among the vectors of one partition."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        query_ids, q = shared.value
+        blocks = [_Nearest(query_ids[at:at + QUERIES], q[at:at + QUERIES], k) for at in range(0, len(q), QUERIES)]
         for batch in batches:
-            rows = batch.column(1).to_pylist()
-            if not rows:
-                continue
-            x = np.array(rows, np.float64) / scale
-            places = []
-            for tree in range(trees):
-                along = x @ np.random.default_rng(tree).normal(size=(x.shape[1], PLANES + 1))
-                side = (along[:, :PLANES] > 0) @ (1 << np.arange(PLANES))
-                places.append(side * 4.0 + np.tanh(along[:, PLANES]))
-            half = x.astype(np.float16)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([v.tobytes() for v in half], pa.binary()),
-                 pa.array(np.array(places).T.tolist(), pa.list_(pa.float64()))], ["id", "v", "places"])
+            ids, x = np.asarray(batch.column(0)), _vectors(batch.column(1), q.shape[1])
+            for at in range(0, len(x), VECTORS):
+                for block in blocks:
+                    block.add(ids[at:at + VECTORS], x[at:at + VECTORS])
+        for block in blocks:
+            yield block.rows()
     return run
 
 
-def _link_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The nearest vectors of each vector within blocks of consecutive rows."""
-    for batch in batches:
-        for at in range(0, len(batch), BLOCK):
-            part = batch.slice(at, BLOCK)
-            if len(part) < 2:
-                continue
-            ids, x = np.array(part.column(0)), _matrix(part.column(1))
-            d = _square_distances(x, x)
-            np.fill_diagonal(d, np.inf)
-            n = min(LINKS, len(part) - 1)
-            near = np.argpartition(d, n - 1, axis=1)[:, :n]
-            yield _edges(np.repeat(ids, n), ids[near].ravel(), np.take_along_axis(d, near, 1).ravel())
-
-
-def _groups(batches: Iterable[pa.RecordBatch]) -> Iterator[list[dict]]:
-    """Rows with equal first column, which follow each other across batches."""
-    held: list[dict] = []
-    for batch in batches:
-        for row in batch.to_pylist():
-            if held and held[0]["a"] != row["a"]:
-                yield held
-                held = []
-            held.append(row)
-    if held:
-        yield held
-
-
-def _join_neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs among a node's neighbours that beat the farthest link of one of them."""
-    for rows in _groups(batches):
-        ids = np.array([r["b"] for r in rows])
-        x = np.frombuffer(b"".join(r["v"] for r in rows), np.float16).reshape(len(rows), -1).astype(np.float32)
-        d = _square_distances(x, x)
-        d[ids[:, None] == ids[None]] = np.inf
-        i, j = np.nonzero(d < np.array([r["worst"] for r in rows], np.float32)[:, None])
-        if len(i):
-            yield _edges(ids[i], ids[j], d[i, j])
-
-
-def _measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distances from a query, the row without b, to the candidates that follow it."""
-    query = centre = None
-    for batch in batches:
-        if not len(batch):
-            continue
-        ids, others, x = np.array(batch.column(0)), batch.column(1).to_pylist(), _matrix(batch.column(2))
-        heads = [k for k, b in enumerate(others) if b is None]
-        for start, end in zip([0, *heads], [*heads, len(others)]):
-            if start in heads:
-                query, centre, start = ids[start], x[start:start + 1], start + 1
-            if end > start:
-                if query != ids[start]:
-                    raise ValueError(f"the vector of query {ids[start]} is missing")
-                yield _edges(ids[start:end], others[start:end], _square_distances(x[start:end], centre)[:, 0])
-
-
-def _nearest(edges: DataFrame, n: int) -> DataFrame:
-    order = F.row_number().over(Window.partitionBy("a").orderBy("d", "b"))
-    return edges.withColumn("rank", order).where(F.col("rank") <= n)
-
-
-def build_graph(nodes: DataFrame) -> DataFrame:
-    """Links (a, b, d) of each node to near ones; ``nodes`` has id, v and places."""
-    parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = None
-    for tree in range(TREES):
-        place = nodes.select("id", "v", F.col("places")[tree].alias("place"))
-        links = (place.repartitionByRange(max(1, parts // 4), "place", "id").sortWithinPartitions("place", "id")
-                 .select("id", "v").mapInArrow(_link_blocks, EDGE))
-        found = links if found is None else found.union(links)
-    graph = stage(_nearest(found.dropDuplicates(["a", "b"]), LINKS).select("a", "b", "d"), "graph")
-    for _ in range(ROUNDS):
-        back = _nearest(graph.select(F.col("b").alias("a"), F.col("a").alias("b"), "d"), LINKS).select("a", "b")
-        around = graph.select("a", "b").union(back).distinct()
-        worst = graph.groupBy("a").agg(F.max("d").alias("worst")).withColumnRenamed("a", "id")
-        known = nodes.select("id", "v").join(worst, "id")
-        closer = (around.join(known, F.col("b") == F.col("id")).select("a", "b", "v", "worst")
-                  .repartition("a").sortWithinPartitions("a").mapInArrow(_join_neighbours, EDGE))
-        graph = stage(_nearest(graph.union(closer).dropDuplicates(["a", "b"]), LINKS).select("a", "b", "d"), "graph")
-    return graph
-
-
-def search_graph(graph: DataFrame, nodes: DataFrame, starts: DataFrame, beam: int = BEAM) -> DataFrame:
-    """Nodes (b) near each start node (a), with distance d, by greedy search."""
-    vectors = nodes.select("id", "v")
-    links = stage(graph.groupBy("a").agg(F.collect_set("b").alias("to")), "links")
-    queries = starts.join(vectors, starts.a == vectors.id).select("a", F.lit(None).cast("long").alias("b"), "v")
-    seen = stage(starts.select("a", F.col("a").alias("b"), F.lit(0.0).cast("float").alias("d"),
-                               F.lit(0).alias("step")), "seen")
-    frontier, step = seen.select("a", "b"), 0
-    while True:
-        step += 1
-        met = (frontier.join(links.withColumnRenamed("a", "node"), F.col("b") == F.col("node"))
-               .select("a", F.explode("to").alias("b")).distinct().join(seen.select("a", "b"), ["a", "b"], "left_anti"))
-        measured = (met.join(vectors, met.b == vectors.id).select("a", "b", "v").union(queries)
-                    .repartition("a").sortWithinPartitions("a", F.col("b").asc_nulls_first()).mapInArrow(_measure, EDGE))
-        seen = seen.union(stage(measured.withColumn("step", F.lit(step)), "seen"))
-        frontier = stage(_nearest(seen, beam).where(F.col("step") == step).select("a", "b"), "frontier")
-        if frontier.isEmpty():
-            return seen.select("a", "b", "d")
-
-
 def nearest_neighbours(table: DataFrame, is_query, k: int = 10, id_col: str = "vec_id",
-                       vector_col: str = "embedding", beam: int = BEAM) -> DataFrame:
+                       vector_col: str = "embedding") -> DataFrame:
     """The ``k`` nearest other rows of each query row by Euclidean distance.
 
     ``is_query`` is a condition on id_col. Returns query_id, rank (from 1),
@@ -181,22 +109,21 @@ def nearest_neighbours(table: DataFrame, is_query, k: int = 10, id_col: str = "v
     """
     fine = F.forall(vector_col, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     valid = table.where(F.col(id_col).isNotNull() & F.coalesce(fine, F.lit(False)) & F.exists(vector_col, lambda x: x != 0))
-    valid = valid.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("x"))
-    same = Window.partitionBy("x").orderBy("id")
-    # A node's k + 1 smallest ids are all that a result can hold of equal vectors.
-    ranked = valid.withColumn("copy", F.row_number().over(same))
-    firsts = stage(ranked.where("copy <= 1").select(F.col("id").alias("node"), "x"), "nodes")
-    members = stage(ranked.where(F.col("copy") <= k + 1).join(firsts, "x").select("node", "id"), "members")
-    scale = firsts.agg(F.max(F.array_max(F.transform("x", F.abs)))).first()[0] or 1.0
-    nodes = stage(firsts.mapInArrow(_pack(scale, TREES), "id long, v binary, places array<double>"), "packed")
-    queries = stage(valid.where(is_query(F.col("id"))).join(firsts, "x").select(F.col("id").alias("query_id"), "node", "x"),
-                    "queries")
-    found = search_graph(build_graph(nodes), nodes, queries.select(F.col("node").alias("a")).distinct(), beam)
-    close = stage(_nearest(found, max(RERANKED, k + 1)).select(F.col("a").alias("node"), F.col("b").alias("near")), "close")
-    apart = F.aggregate(F.zip_with("x", "y", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, v: s + v)
-    scored = (queries.join(close, "node").join(firsts.select(F.col("node").alias("near"), F.col("x").alias("y")), "near")
-              .select("query_id", "near", F.sqrt(apart).alias("score")))
-    best = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "id"))
-    return (scored.join(members.withColumnRenamed("node", "near"), "near").where("id <> query_id")
-            .withColumn("rank", best).where(F.col("rank") <= k)
-            .select("query_id", "rank", F.col("id").alias(id_col), "score"))
+    valid = valid.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("x"))
+    queries = valid.where(is_query(F.col("id"))).distinct()
+    count, length = queries.agg(F.count("*"), F.coalesce(F.max(F.size("x")), F.lit(0))).first()
+    turns = max(1, -(-count * length // SENT))
+    found = []
+    for turn in range(turns if count else 0):
+        sent = queries.where(F.pmod(F.xxhash64("id"), F.lit(turns)) == turn).toArrow().combine_chunks()
+        if not len(sent):
+            continue
+        ids, x = (column.combine_chunks() for column in sent.columns)
+        shared = table.sparkSession.sparkContext.broadcast((np.array(ids), _vectors(x, length)))
+        found.append(valid.mapInArrow(_scan(shared, k), "query_id long, found array<struct<score: double, id: long>>"))
+    if not found:
+        found = [valid.limit(0).selectExpr("id AS query_id", "array(struct(0D AS score, id)) AS found")]
+    best = reduce(DataFrame.union, found).groupBy("query_id").agg(
+        F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, k).alias("found"))
+    return best.select("query_id", F.posexplode("found").alias("at", "near")).select(
+        "query_id", (F.col("at") + 1).alias("rank"), F.col("near.id").alias(id_col), F.col("near.score").alias("score"))

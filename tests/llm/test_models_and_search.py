@@ -82,3 +82,24 @@ def test_neighbours_match_brute_force(table):
         assert [r.score for r in mine] == pytest.approx([d[r.vec_id] for r in mine])
         hits += len(set(expected) & {r.vec_id for r in mine})
     assert hits >= 54
+
+
+def nearest_by_brute_force(x, q, k):
+    d = np.sqrt(((x - x[q]) ** 2).sum(axis=1))
+    d[q] = np.inf
+    return np.lexsort((np.arange(len(x)), d))[:k].tolist()
+
+
+def found_neighbours(table, x, is_query, k=10):
+    rows = table([(n, v.tolist()) for n, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in sorted(neighbour_graph.nearest_neighbours(rows, is_query, k).collect(), key=lambda r: r["rank"]):
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    return found
+
+
+def test_neighbours_outside_a_tight_cluster_are_found(table):
+    rng = np.random.default_rng(2)
+    x = np.repeat(rng.normal(size=(60, 16)), 25, axis=0) + rng.normal(size=(1500, 16)) / 1000
+    found = found_neighbours(table, x, lambda i: i % 100 == 0, k=40)
+    assert found == {q: nearest_by_brute_force(x, q, 40) for q in range(0, 1500, 100)}
