@@ -103,3 +103,12 @@ def test_neighbours_outside_a_tight_cluster_are_found(table):
     x = np.repeat(rng.normal(size=(60, 16)), 25, axis=0) + rng.normal(size=(1500, 16)) / 1000
     found = found_neighbours(table, x, lambda i: i % 100 == 0, k=40)
     assert found == {q: nearest_by_brute_force(x, q, 40) for q in range(0, 1500, 100)}
+
+
+@pytest.mark.parametrize("apart, longest", [(1e-4, 1), (1e-9, 1), (1, 1e7)])
+def test_neighbours_among_near_copies_and_beside_a_long_vector(table, apart, longest):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=16) + apart * rng.normal(size=(1000, 16))
+    x[7] *= longest
+    found = found_neighbours(table, x, lambda i: i % 100 == 0)
+    assert found == {q: nearest_by_brute_force(x, q, 10) for q in range(0, 1000, 100)}
