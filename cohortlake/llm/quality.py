@@ -83,9 +83,14 @@ def _dictionary(texts: list[str]) -> bytes:
         return b"".join(pieces)[:DICTIONARY_BYTES] or b" " * 8
 
 
-def fit(texts: list[str], labels: list[int]) -> QualityModel:
-    """A model from labelled texts: two thirds build dictionaries, one third the curve."""
-    share = float(np.mean(labels)) if labels else 0.5
+def fit(texts: list[str], labels: list[int], totals: tuple[int, int] | None = None) -> QualityModel:
+    """A model from labelled texts: two thirds build dictionaries, one third the curve.
+
+    ``totals`` counts the documents of each label (bad, good) that the texts
+    stand for, by default the texts themselves. The curve follows their ratio.
+    """
+    totals = np.bincount(labels, minlength=2) if totals is None else np.array(totals)
+    share = float(totals[1] / totals.sum()) if labels else 0.5
     flat = QualityModel(None, np.zeros(2), np.ones(2), np.array([np.log((share + .01) / (1.01 - share)), 0, 0, 0, 0]))
     builds = [[t for k, (t, y) in enumerate(zip(texts, labels)) if y == label and k % 3] for label in (0, 1)]
     if not all(any(b) for b in builds):
@@ -95,12 +100,14 @@ def fit(texts: list[str], labels: list[int]) -> QualityModel:
     held = slice(0, None, 3)
     x = np.array([_features(t, bad, good) for t in texts[held]])
     y = np.array(labels[held], float)
+    counts = (totals / np.maximum(1, np.bincount(labels[held], minlength=2)))[labels[held]]
+    counts = counts / counts.mean()
     model.centre, model.spread = x.mean(axis=0), x.std(axis=0) + 1e-9
     terms, w = _terms((x - model.centre) / model.spread), np.zeros(5)
     for _ in range(30):  # Newton steps of a lightly damped logistic regression
         p = 1 / (1 + np.exp(-np.clip(terms @ w, -30, 30)))
-        slope = terms.T @ (terms * (p * (1 - p) + 1e-6)[:, None]) + 0.5 * np.eye(5)
-        w = w + np.linalg.solve(slope, terms.T @ (y - p) - 0.5 * w)
+        slope = terms.T @ (terms * (counts * (p * (1 - p) + 1e-6))[:, None]) + 0.5 * np.eye(5)
+        w = w + np.linalg.solve(slope, terms.T @ (counts * (y - p)) - 0.5 * w)
     model.weights = w
     return model
 
@@ -110,17 +117,19 @@ def fit_on_sample(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     """A model from at most ``per_label`` labelled documents of each label.
 
     The documents are those with the smallest hashes of their id, so the
-    sample, which the driver holds, does not depend on the order of rows.
+    sample, which the driver holds, does not depend on the order of rows. They
+    count for all labelled documents, whose ratio of labels the scores follow.
     """
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).distinct()
     order = F.xxhash64("id")
     picked = [known.where((F.col("label") == k) & F.col("id").isNotNull()).orderBy(order, "id").limit(per_label)
               for k in (0, 1)]
     sample = stage(picked[0].union(picked[1]), "quality-sample")
+    totals = dict(known.where(F.col("id").isNotNull()).groupBy("label").count().collect())
     rows = (docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
             .join(sample, "id").collect())
     rows.sort(key=lambda r: (hash(r.id * 2654435761 % 2**32), r.id, r.text))
-    return fit([r.text for r in rows], [r.label for r in rows])
+    return fit([r.text for r in rows], [r.label for r in rows], (totals.get(0, 0), totals.get(1, 0)))
 
 
 def _score_batches(shared):
