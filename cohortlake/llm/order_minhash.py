@@ -7,6 +7,9 @@ order and hashes them. Two texts get the same signature only if they share
 those pairs and keep their order, so moved passages lower the likeness, which
 plain MinHash would not notice.
 
+Some texts have no blanks between words, such as Chinese ones, or consist of
+one long token. There every character starts a word of four characters.
+
 Everything is a column expression. A pair is one 64-bit number, its hash in
 the upper half and its position in the lower, so one sort of numbers serves
 all signatures.
@@ -18,6 +21,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BLANKS = r"[\x20\x09-\x0D]+"
+# Scripts written without blanks, and runs too long for a word.
+UNSPACED = (r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}]"
+            r"|[^\x20\x09-\x0D]{41}")
+WINDOW = 4
 SIGNATURES = 32
 TUPLE = 2
 HIGH = -(1 << 32)
@@ -27,6 +34,18 @@ DIGITS = 8
 STARTS = [(k * (2**32 // SIGNATURES) - 2**31) << 32 for k in range(SIGNATURES)]
 
 
+def _words(text: Column) -> Column:
+    """Words between blanks; those without a clear end are cut into overlapping windows."""
+    def windows(word: Column) -> Column:
+        # The inner array is bound to a variable, so the word is split only once.
+        return F.flatten(F.transform(F.array(F.split(word, "")), lambda chars: F.transform(
+            chars, lambda _, i: F.concat_ws("", F.slice(chars, i + 1, F.lit(WINDOW))))))
+
+    words = F.split(F.trim(F.regexp_replace(text, BLANKS, " ")), " ")
+    return F.when(text.rlike(UNSPACED), F.flatten(F.transform(
+        words, lambda w: F.when(w.rlike(UNSPACED), windows(w)).otherwise(F.array(w))))).otherwise(words)
+
+
 def _numbered_pairs(pairs: Column) -> Column:
     """Pairs hashed with their occurrence number, from the sorted packed pairs.
 
@@ -48,7 +67,7 @@ def add_fingerprint(df: DataFrame, text_col: str, into: str) -> DataFrame:
     pair. A column named ``into`` in the input is replaced.
     """
     words, pairs, starts, marks = (f"{into}__{k}" for k in ("words", "pairs", "starts", "marks"))
-    df = df.withColumn(words, F.split(F.trim(F.regexp_replace(F.coalesce(text_col, F.lit("")), BLANKS, " ")), " "))
+    df = df.withColumn(words, _words(F.coalesce(text_col, F.lit(""))))
     hashed = F.zip_with(words, F.slice(words, F.lit(2), F.size(words)), lambda a, b: F.xxhash64(a, b))
     df = df.withColumn(pairs, F.sort_array(F.transform(
         hashed, lambda h, i: h.bitwiseAND(F.lit(HIGH)).bitwiseOR(i.cast("long"))))).drop(words)
