@@ -14,10 +14,14 @@ from html import unescape
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
 NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small span "
-                   "strong sub sup time tt u var wbr br picture source svg path ruby rt rp".split())
+                   "strong sub sup time tt u var wbr br picture source svg path ruby rt rp object noscript "
+                   "math maction menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot "
+                   "mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none "
+                   "semantics".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = frozenset("head script style template noscript title iframe object svg math select textarea".split())
-RAW = frozenset("script style title textarea iframe noscript template".split())
+# An annotation repeats a formula as source code.
+HIDDEN = frozenset("head script style template title iframe svg select textarea annotation annotation-xml".split())
+RAW = frozenset("script style title textarea iframe template".split())
 # An opening tag closes open elements of these names, up to the limit named with them.
 CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
           "tr": ({"tr", "td", "th"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}),

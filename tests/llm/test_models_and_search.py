@@ -47,6 +47,9 @@ def content_model():
     ("<article><p>Body text of the story.</p><section class='comments'><p>I liked this one.</p></section></article>",
      "Body text of the story."),
     ("<article><script>var t='</p>';</script><p>Only this.</p><form><label>Mail</label></form></article>", "Only this."),
+    ("<body><noscript>Please enable scripts.</noscript><article><p>Here <math><mi>E</mi><mo>=</mo><mn>1</mn></math> holds."
+     "</p><object data='c'><p>A chart of the floods.</p></object><noscript><p>A picture of a river.</p></noscript></article>",
+     "Here E=1 holds.\nA chart of the floods.\nA picture of a river."),
     ("", ""), ("<", "<"[:0]),
 ])
 def test_main_text(content_model, html, text):
