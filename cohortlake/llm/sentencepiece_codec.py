@@ -6,23 +6,26 @@ rebuilt as a tokenizers model: pieces with their scores (unigram) or merges
 for characters without a piece of their own.
 
 In most models no piece continues past a space marker. Text then splits
-before each run of markers without changing the result, and each distinct
-word is encoded once per batch of texts, all new words together on several
-threads.
+before each run of markers without changing the result. Each worker process
+keeps one codec with the ids of recent words, so a common word is encoded
+once; all new words of a batch are encoded together on several threads.
 """
 
 from __future__ import annotations
 
 import re
 import struct
+from array import array
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Regex, Tokenizer, models, normalizers
+from tokenizers import Tokenizer, models, normalizers
 
 from cohortlake.llm.staging import without
 
@@ -30,8 +33,12 @@ MARK = "▁"
 # Kinds of pieces in the model file.
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
-CACHED_WORDS = 400_000
-TEXTS_AT_ONCE = 1000
+# Beyond so many cached words only those in use stay; words of more characters are never
+# cached. With the words of one portion of text this takes about 30 MB.
+CACHED_WORDS = 150_000
+CACHED_LENGTH = 24
+# Characters of text encoded at a time; a longer text is encoded alone.
+CHARS_AT_ONCE = 1 << 20
 
 
 def read_fields(data: bytes) -> Iterator[tuple[int, int | bytes]]:
@@ -83,25 +90,30 @@ class SentencePieceCodec:
         self.squeeze = bool(rules.get(4, 1))
         if self.kind not in (UNIGRAM, BPE) or trainer.get(24, 0) or not rules.get(5, 1):
             raise ValueError("only unigram and BPE models with space markers before words are supported")
+        self.unknown = next((k for k, (_, _, kind) in enumerate(self.pieces) if kind == UNKNOWN), 0)
         self.tokenizer = Tokenizer(self._model())
-        steps = [normalizers.Precompiled(self.charsmap)] if self.charsmap else []
-        if self.squeeze:
-            steps += [normalizers.Replace(Regex(" {2,}"), " "), normalizers.Strip()]
-        self.normalizer = normalizers.Sequence(steps) if steps else None
-        self.splits = not any(MARK in p.lstrip(MARK) for p, _, kind in self.pieces if kind == NORMAL)
+        self.normalizer = normalizers.Precompiled(self.charsmap) if self.charsmap else None
+        names = {p for p, _, kind in self.pieces if kind == NORMAL}
+        self.splits = MARK in names and not any(MARK in p.lstrip(MARK) for p in names)
         self.word = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
-        self.cache: dict[str, list[int]] = {}
+        self.cache: dict[str, bytes] = {}
         self.bytes = [self._piece_bytes(p, kind) for p, _, kind in self.pieces]
+        self.byte_ids = {self.bytes[k][0]: k for k, (_, _, kind) in enumerate(self.pieces) if kind == BYTE}
 
     def _model(self):
-        unknown = next((k for k, (_, _, kind) in enumerate(self.pieces) if kind == UNKNOWN), 0)
         if self.kind == UNIGRAM:
-            return models.Unigram([(p, s) for p, s, _ in self.pieces], unknown, self.byte_fallback)
+            # Text never matches control, unknown and byte pieces: their names here hold a blank,
+            # which normalised text lacks. User-defined pieces win over any other split.
+            best = max((s for _, s, kind in self.pieces if kind == NORMAL), default=0.0)
+            return models.Unigram([
+                (p, s) if kind == NORMAL else
+                (p, len(p.encode()) * best - 0.1) if kind == USER_DEFINED else (f" {k}", 0.0)
+                for k, (p, s, kind) in enumerate(self.pieces)], self.unknown, False)
         ids = {p: k for k, (p, _, _) in enumerate(self.pieces)}
         whole = {p: s for p, s, kind in self.pieces if kind in (NORMAL, USER_DEFINED)}
         merges = [(-score, ids[p[:k]], p[:k], p[k:]) for p, score in whole.items()
                   for k in range(1, len(p)) if p[:k] in whole and p[k:] in whole]
-        return models.BPE(ids, [(a, b) for _, _, a, b in sorted(merges)], unk_token=self.pieces[unknown][0],
+        return models.BPE(ids, [(a, b) for _, _, a, b in sorted(merges)], unk_token=self.pieces[self.unknown][0],
                           fuse_unk=True, byte_fallback=self.byte_fallback)
 
     def _piece_bytes(self, piece: str, kind: int) -> bytes:
@@ -115,21 +127,37 @@ class SentencePieceCodec:
         """The text as the model sees it, with markers for spaces."""
         if self.normalizer:
             text = self.normalizer.normalize_str(text)
+        if self.squeeze:
+            text = re.sub(" {2,}", " ", text.strip(" "))
         text = text.replace(" ", MARK)
         return MARK + text if self.prefix and text else text
 
+    def _packed(self, encoding) -> bytes:
+        """Ids of one encoded word as 32-bit numbers, unknown characters spelled in byte pieces."""
+        ids = encoding.ids
+        if self.kind == UNIGRAM and self.byte_fallback and self.unknown in ids:
+            ids = list(chain.from_iterable(
+                [self.byte_ids[b] for b in token.encode()] if k == self.unknown else [k]
+                for k, token in zip(ids, encoding.tokens)))
+        return array("i", ids).tobytes()
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of each text."""
         split = self.word.findall if self.splits else lambda t: [t] if t else []
         words = [split(self.normalise(t)) for t in texts]
-        if len(self.cache) > CACHED_WORDS:
-            self.cache.clear()
-        new = list(set(chain.from_iterable(words)).difference(self.cache))
-        for at in range(0, len(new), 20_000):
-            part = new[at:at + 20_000]
-            self.cache.update(zip(part, (e.ids for e in self.tokenizer.encode_batch_fast(part))))
-        known = self.cache.__getitem__
-        return [np.fromiter(chain.from_iterable(map(known, w)), np.int32) for w in words]
+        distinct = set(chain.from_iterable(words))
+        if len(self.cache) > CACHED_WORDS:  # words in use stay
+            self.cache = {w: self.cache[w] for w in distinct.intersection(self.cache)}
+        known = self.cache
+        new = list(distinct.difference(known))
+        for at in range(0, len(new), 10_000):
+            part = new[at:at + 10_000]
+            known.update(zip(part, map(self._packed, self.tokenizer.encode_batch_fast(part))))
+        found = [np.frombuffer(b"".join(map(known.__getitem__, w)), np.int32) for w in words]
+        for word in new:
+            if len(word) > CACHED_LENGTH:
+                del known[word]
+        return found
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of a token sequence; a byte that is no UTF-8 becomes U+FFFD."""
@@ -137,12 +165,29 @@ class SentencePieceCodec:
         return text[1:] if self.prefix and text.startswith(" ") else text
 
 
+@lru_cache(maxsize=1)
+def _codec(content: bytes) -> SentencePieceCodec:
+    """The codec of this worker process, shared by all its tasks."""
+    return SentencePieceCodec(content)
+
+
+def _portions(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Starts and lengths of slices of at most CHARS_AT_ONCE bytes, or of one text."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    start = 0
+    while start < len(ends):
+        before = ends[start - 1] if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + CHARS_AT_ONCE, "right")))
+        yield start, stop - start
+        start = stop
+
+
 def _code(shared):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = SentencePieceCodec(shared.value)
+        codec = _codec(shared.value)
         for batch in batches:
-            for at in range(0, len(batch), TEXTS_AT_ONCE):
-                part = batch.slice(at, TEXTS_AT_ONCE)
+            for at, count in _portions(batch.column(0)):
+                part = batch.slice(at, count)
                 texts = [t or "" for t in part.column(0).to_pylist()]
                 ids = codec.encode(texts)
                 same = [codec.decode(i.tolist()) == t for i, t in zip(ids, texts)]
@@ -160,6 +205,7 @@ def encode_documents(docs: DataFrame, model: bytes, text_col: str = "text") -> D
     whether decoding the ids gives back exactly the text; normalising models
     and texts that hold the marker character itself do not. Columns of these
     names in the input are replaced. Null and empty texts have no tokens.
+    Repeated rows stay, each with its ids; an empty table gives an empty result.
     """
     keep = without(docs, text_col, "token_ids", "n_tokens", "restored")
     packed = docs.select(F.col(text_col).alias("text"), F.struct(F.lit(0).alias("_"), *keep).alias("row"))

@@ -2,6 +2,7 @@
 
 import os
 import random
+import struct
 
 import numpy as np
 import pytest
@@ -30,6 +31,56 @@ def test_codec_agrees_with_the_sentencepiece_library(model_path):
     assert [codec.decode(ids) for ids in expected] == other.decode(expected)
 
 
+def message(*fields):
+    """A protobuf message of (number, value) fields: bytes, text, whole numbers and 32-bit floats."""
+    out = b""
+    for number, value in fields:
+        if isinstance(value, float):
+            out += bytes([number * 8 + 5]) + struct.pack("<f", value)
+            continue
+        value = value.encode() if isinstance(value, str) else value
+        size = value if isinstance(value, int) else len(value)
+        tag, digits = number * 8 + (0 if isinstance(value, int) else 2), b""
+        for n in (tag, size):
+            while n > 127:
+                digits, n = digits + bytes([n & 127 | 128]), n >> 7
+            digits += bytes([n])
+        out += digits + (b"" if isinstance(value, int) else value)
+    return out
+
+
+@pytest.mark.parametrize("squeeze", [0, 1])
+@pytest.mark.parametrize("byte_fallback", [0, 1])
+def test_unigram_models_agree_with_the_sentencepiece_library(byte_fallback, squeeze):
+    import sentencepiece
+    rng = random.Random(8)
+    pieces = [("<unk>", 0.0, 2), ("<s>", 0.0, 3), ("</s>", 0.0, 3)]
+    pieces += [(f"<0x{b:02X}>", 0.0, 6) for b in range(256)] if byte_fallback else []
+    # Made-up pieces and scores: every letter, then random longer pieces.
+    words = {"▁", *"abcdes<>/"} | {"▁" * rng.randint(0, 1) + "".join(rng.choices("abcdes", k=rng.randint(2, 4)))
+                                   for _ in range(150)}
+    pieces += [(w, -rng.uniform(2, 12), 1) for w in sorted(words)]
+    model = b"".join(message((1, message((1, p), (2, s), (3, kind)))) for p, s, kind in pieces)
+    model += message((2, message((3, 1), (35, byte_fallback))), (3, message((1, "identity"), (3, 1), (4, squeeze), (5, 1))))
+    texts = ["", "abc de", "<s>", "a<s>b </s>", "<0x41>", "<unk>", "\nabc\n", "\t a  b \n", " ", "  ", "xé☃ yy", "▁a"]
+    other, codec = sentencepiece.SentencePieceProcessor(model_proto=model), SentencePieceCodec(model)
+    assert [i.tolist() for i in codec.encode(texts)] == other.encode(texts)
+    # "aaa" is equally likely as "a aa" and "aa a", so random texts may differ in the order of such pieces.
+    texts = ["".join(rng.choices("abcdes <>x\n", k=rng.randint(1, 40))) for _ in range(300)]
+    for mine, theirs in zip(codec.encode(texts), other.encode(texts)):
+        assert sorted(mine.tolist()) == sorted(theirs) and codec.decode(mine) == codec.decode(theirs)
+
+
+def test_a_full_word_cache_changes_nothing(model_path, monkeypatch):
+    with open(model_path, "rb") as file:
+        codec = SentencePieceCodec(file.read())
+    rng = random.Random(4)
+    portions = [["".join(rng.choices("abc ", k=80)) for _ in range(20)] + ["x" * 99] for _ in range(6)]
+    expected = [[i.tolist() for i in codec.encode(p)] for p in portions]
+    monkeypatch.setattr("cohortlake.llm.sentencepiece_codec.CACHED_WORDS", 10)
+    assert [[i.tolist() for i in codec.encode(p)] for p in portions] == expected
+
+
 def test_encoding_restores_every_text(table, model_path):
     with open(model_path, "rb") as file:
         got = encode_documents(table([*enumerate(TEXTS), (99, None)]), file.read()).collect()
