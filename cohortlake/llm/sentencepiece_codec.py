@@ -91,7 +91,10 @@ class SentencePieceCodec:
         if self.kind not in (UNIGRAM, BPE) or trainer.get(24, 0) or not rules.get(5, 1):
             raise ValueError("only unigram and BPE models with space markers before words are supported")
         self.unknown = next((k for k, (_, _, kind) in enumerate(self.pieces) if kind == UNKNOWN), 0)
-        self.tokenizer = Tokenizer(self._model())
+        tokenizer = Tokenizer(self._model())
+        # Spelling unknown characters in byte pieces needs their text, which the fast variant leaves out.
+        self.spells = self.kind == UNIGRAM and self.byte_fallback
+        self.encode_words = tokenizer.encode_batch if self.spells else tokenizer.encode_batch_fast
         self.normalizer = normalizers.Precompiled(self.charsmap) if self.charsmap else None
         names = {p for p, _, kind in self.pieces if kind == NORMAL}
         self.splits = MARK in names and not any(MARK in p.lstrip(MARK) for p in names)
@@ -135,7 +138,7 @@ class SentencePieceCodec:
     def _packed(self, encoding) -> bytes:
         """Ids of one encoded word as 32-bit numbers, unknown characters spelled in byte pieces."""
         ids = encoding.ids
-        if self.kind == UNIGRAM and self.byte_fallback and self.unknown in ids:
+        if self.spells and self.unknown in ids:
             ids = list(chain.from_iterable(
                 [self.byte_ids[b] for b in token.encode()] if k == self.unknown else [k]
                 for k, token in zip(ids, encoding.tokens)))
@@ -152,7 +155,7 @@ class SentencePieceCodec:
         new = list(distinct.difference(known))
         for at in range(0, len(new), 10_000):
             part = new[at:at + 10_000]
-            known.update(zip(part, map(self._packed, self.tokenizer.encode_batch_fast(part))))
+            known.update(zip(part, map(self._packed, self.encode_words(part))))
         found = [np.frombuffer(b"".join(map(known.__getitem__, w)), np.int32) for w in words]
         for word in new:
             if len(word) > CACHED_LENGTH:
