@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlake.llm import (credentials, labelled_pages, language_id, line_dedup, main_text, mixing, near_duplicates,
-                             neighbour_graph, quality, sentencepiece_codec)
+                             neighbour_graph, quality, rule_forest, sentencepiece_codec, whitening)
 from cohortlake.sources.tables import read_table
 
 SENTENCEPIECE_MODEL = "piece_bpe_32k.model"
@@ -107,3 +107,21 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten nearest other vectors of every hundredth vector."""
     table = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
     return neighbour_graph.nearest_neighbours(table, lambda vec_id: vec_id % 100 == 0)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's place along the eight strongest components of all vectors, one row each."""
+    table = read_table(spark, folder, "embeddings").select("vec_id", "embedding")
+    done, model = whitening.whiten(table, k=8)
+    explained = F.array(*[F.lit(float(e)) for e in model.explained] if model else []).cast("array<double>")
+    place = done.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return place.select("vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n if model else 0).cast("long").alias("n"),
+                        "deviation", "whitened", explained[F.col("at")].alias("explained"),
+                        F.lit(model.identity_error if model else 0.0).cast("double").alias("identity_error"))
+
+
+def documents_by_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule statistics of every document and whether it is kept, from a forest that leaves out a fifth."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    labels = read_table(spark, folder, "labels").where(~held_out(F.col("doc_id")))
+    return rule_forest.judge_documents(docs, rule_forest.fit_on_sample(docs, labels))
