@@ -10,6 +10,7 @@ shuffles, which then move only the mapped rows.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
@@ -192,8 +193,8 @@ def _no_visit(df: DataFrame) -> DataFrame:
     return df.withColumn("visit_occurrence_id", F.lit(None).cast("long"))
 
 
-def condition_rows(src: CdmSource, with_visits: bool = True) -> DataFrame:
-    """Condition occurrences without their row id."""
+def condition_rows(src: CdmSource, with_visits: bool = True, keep: Sequence[str] = ()) -> DataFrame:
+    """Condition occurrences without their row id, followed by the source columns ``keep``."""
     df = _event_rows(src, "conditions", "SNOMED", "condition_concept_id", with_visits)
     return df.select(
         "person_id", "condition_concept_id",
@@ -201,10 +202,10 @@ def condition_rows(src: CdmSource, with_visits: bool = True) -> DataFrame:
         F.lit(EHR_TYPE_CONCEPT).alias("condition_type_concept_id"),
         F.lit(0).alias("condition_status_concept_id"), "visit_occurrence_id",
         F.col("CODE").alias("condition_source_value"),
-        F.col("condition_concept_id").alias("condition_source_concept_id"))
+        F.col("condition_concept_id").alias("condition_source_concept_id"), *keep)
 
 
-def drug_rows(src: CdmSource, with_visits: bool = True) -> DataFrame:
+def drug_rows(src: CdmSource, with_visits: bool = True, keep: Sequence[str] = ()) -> DataFrame:
     """Drug exposures without their row id; end dates are never imputed."""
     df = _event_rows(src, "medications", "RxNorm", "drug_concept_id", with_visits)
     return df.select(
@@ -213,17 +214,17 @@ def drug_rows(src: CdmSource, with_visits: bool = True) -> DataFrame:
         day_of("STOP").alias("drug_exposure_end_date"),
         F.lit(EHR_TYPE_CONCEPT).alias("drug_type_concept_id"), "visit_occurrence_id",
         F.col("CODE").alias("drug_source_value"),
-        F.col("drug_concept_id").alias("drug_source_concept_id"))
+        F.col("drug_concept_id").alias("drug_source_concept_id"), *keep)
 
 
-def procedure_rows(src: CdmSource, with_visits: bool = True) -> DataFrame:
+def procedure_rows(src: CdmSource, with_visits: bool = True, keep: Sequence[str] = ()) -> DataFrame:
     """Procedure occurrences without their row id."""
     df = _event_rows(src, "procedures", "SNOMED", "procedure_concept_id", with_visits)
     return df.select(
         "person_id", "procedure_concept_id", day_of("START").alias("procedure_date"),
         F.lit(EHR_TYPE_CONCEPT).alias("procedure_type_concept_id"), "visit_occurrence_id",
         F.col("CODE").alias("procedure_source_value"),
-        F.col("procedure_concept_id").alias("procedure_source_concept_id"))
+        F.col("procedure_concept_id").alias("procedure_source_concept_id"), *keep)
 
 
 def is_text_type(col: str = "TYPE"):
@@ -236,7 +237,8 @@ def measurement_observations(observations: DataFrame) -> DataFrame:
     return observations.where(~is_text_type())
 
 
-def map_measurements(src: CdmSource, observations: DataFrame, with_visits: bool = True) -> DataFrame:
+def map_measurements(src: CdmSource, observations: DataFrame, with_visits: bool = True,
+                     keep: Sequence[str] = ()) -> DataFrame:
     """Measurement rows (without row id) of already type-filtered observations.
 
     Without ``with_visits`` the encounter join is skipped and the visit id is
@@ -251,15 +253,15 @@ def map_measurements(src: CdmSource, observations: DataFrame, with_visits: bool
         F.lit(EHR_TYPE_CONCEPT).alias("measurement_type_concept_id"),
         parse_number("VALUE").alias("value_as_number"), "unit_concept_id",
         "visit_occurrence_id", F.col("CODE").alias("measurement_source_value"),
-        F.col("measurement_concept_id").alias("measurement_source_concept_id"))
+        F.col("measurement_concept_id").alias("measurement_source_concept_id"), *keep)
 
 
-def measurement_rows(src: CdmSource, with_visits: bool = True) -> DataFrame:
+def measurement_rows(src: CdmSource, with_visits: bool = True, keep: Sequence[str] = ()) -> DataFrame:
     """Measurements without their row id."""
-    return map_measurements(src, measurement_observations(src["observations"]), with_visits)
+    return map_measurements(src, measurement_observations(src["observations"]), with_visits, keep)
 
 
-def observation_rows(src: CdmSource, with_visits: bool = True) -> DataFrame:
+def observation_rows(src: CdmSource, with_visits: bool = True, keep: Sequence[str] = ()) -> DataFrame:
     """Text-typed observations without their row id; value kept as text."""
     obs = src["observations"].where(is_text_type())
     df = src.lookup(obs, "CODE", "LOINC", "observation_concept_id")
@@ -271,7 +273,7 @@ def observation_rows(src: CdmSource, with_visits: bool = True) -> DataFrame:
         F.lit(EHR_TYPE_CONCEPT).alias("observation_type_concept_id"),
         F.col("VALUE").alias("value_as_string"), F.lit(None).cast("double").alias("value_as_number"),
         "unit_concept_id", "visit_occurrence_id", F.col("CODE").alias("observation_source_value"),
-        F.col("observation_concept_id").alias("observation_source_concept_id"))
+        F.col("observation_concept_id").alias("observation_source_concept_id"), *keep)
 
 
 def with_row_ids(rows: DataFrame, id_col: str) -> DataFrame:

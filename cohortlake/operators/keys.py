@@ -116,15 +116,18 @@ def visit_key_map(encounters: DataFrame) -> DataFrame:
     return visit_rows(encounters).select("Id", "visit_occurrence_id")
 
 
+def new_keys(existing: DataFrame, batch: DataFrame, key: str, id_col: str, top: int) -> DataFrame:
+    """Keys of ``batch`` that ``existing`` lacks, with ids from ``top`` + 1 in ascending key order."""
+    fresh = batch.select(key).distinct().join(existing.select(key), key, "left_anti")
+    numbered = rank_keys(fresh, key, "_rank")
+    return numbered.select(key, (F.col("_rank") + F.lit(top)).cast("long").alias(id_col))
+
+
 def upsert_keys(existing: DataFrame, batch: DataFrame, key: str, id_col: str) -> DataFrame:
     """Merge new keys of ``batch`` into the key map ``existing``.
 
     Keys already present keep their ids; new keys get ids after the current
     maximum, in ascending key order. Re-applying a batch changes nothing.
     """
-    new_keys = (batch.select(key).where(F.col(key).isNotNull()).distinct()
-                .join(existing.select(key), key, "left_anti"))
     top = existing.agg(F.max(id_col)).first()[0] or 0
-    numbered = rank_keys(new_keys, key, "_rank")
-    added = numbered.select(key, (F.col("_rank") + F.lit(top)).cast("long").alias(id_col))
-    return existing.select(key, id_col).unionByName(added)
+    return existing.select(key, id_col).unionByName(new_keys(existing, batch, key, id_col, top))

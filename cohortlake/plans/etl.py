@@ -188,13 +188,13 @@ def enforce(status: DataFrame) -> None:
             log.warning("load check %s failed", row["check"])
 
 
-def build_cdm(src: CdmSource, out_dir: str, as_of: str = DEFAULT_AS_OF,
-              mode: str = "overwrite") -> DataFrame:
+def build_cdm(src: CdmSource, out_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Write the nine model tables below ``out_dir``; return their row counts.
 
     Empty patients stops the load before anything is written; an empty
-    person table is logged as a warning. With the default mode a rerun
-    replaces each table; ``append`` adds the rows of another load.
+    person table is logged as a warning. A rerun into the same folder
+    replaces each table. Later deliveries cannot be appended, since ids would
+    repeat: ``cohortlake.plans.incremental`` takes them.
     """
     enforce(check_load(src))
     src.prepare()
@@ -202,7 +202,7 @@ def build_cdm(src: CdmSource, out_dir: str, as_of: str = DEFAULT_AS_OF,
 
     def build_and_write(item):
         name, build = item
-        written = sinks.write_and_read(build(), f"{out_dir}/{name}", mode)
+        written = sinks.write_and_read(build(), f"{out_dir}/{name}")
         return name, written.count()
 
     # the tables are independent jobs; running a few at once keeps executors busy

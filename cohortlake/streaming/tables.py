@@ -31,6 +31,17 @@ def complete_versions(spark: SparkSession, table_dir: str) -> list[int]:
     return sorted(out)
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in ``path``; none if it does not exist."""
+    fs, root = _fs(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(root)] if fs.exists(root) else []
+
+
+def next_version(spark: SparkSession, table_dir: str) -> int:
+    """A version number above all present ones, half-written ones included."""
+    return 1 + max((int(n[2:]) for n in child_names(spark, table_dir) if n.startswith("v=")), default=0)
+
+
 def read_before(spark: SparkSession, table_dir: str, batch_id: int, schema) -> DataFrame:
     """The newest complete version older than ``batch_id`` (empty if none)."""
     older = [v for v in complete_versions(spark, table_dir) if v < batch_id]
