@@ -18,7 +18,7 @@ from cohortlake.operators import cdm, eras, quality
 from cohortlake.operators.cdm import CdmSource
 from cohortlake.operators.population import PATIENT_KEYS
 from cohortlake.schemas import CATALOGUES, EXTRACTS, VOCABULARY_TABLES
-from cohortlake.session import checkpoint_root
+from cohortlake.session import checkpoint_root, new_work_dir
 from cohortlake.sources import extracts as ext
 from cohortlake.sources import sinks
 from cohortlake.sources import vocabulary as vocab_src
@@ -36,7 +36,7 @@ def load_staging(spark: SparkSession, folder: str, fmt: str = "parquet",
     """Load the extracts of ``folder`` into their declared schemas.
 
     ``fmt`` is ``parquet`` (``<name>.parquet``) or ``csv`` (``<name>.csv``
-    with a header). A missing or empty patients extract is fatal; another
+    with a header; damaged records are set aside, see ``load_records``). A missing or empty patients extract is fatal; another
     missing extract is skipped. Loaded tables are registered as temporary
     views under their names for SQL access by later stages.
     """
@@ -48,8 +48,10 @@ def load_staging(spark: SparkSession, folder: str, fmt: str = "parquet",
                 raise ext.LoadError(f"required extract {path} is missing")
             log.warning("extract %s is missing; skipped", path)
             continue
-        raw = spark.read.parquet(path) if fmt == "parquet" else ext.read_delimited(spark, path)
-        tables[name] = ext.conform_extract(raw, name)
+        if fmt == "parquet":
+            tables[name] = ext.conform_extract(spark.read.parquet(path), name)
+        else:
+            tables[name] = load_records(spark, path, name, new_work_dir(spark, f"{name}-records"))
     if "patients" in tables and tables["patients"].isEmpty():
         raise ext.LoadError("the patients extract is empty")
     if register:
@@ -58,6 +60,24 @@ def load_staging(spark: SparkSession, folder: str, fmt: str = "parquet",
     return tables
 
 
+def load_records(spark: SparkSession, path: str, name: str, out_dir: str) -> DataFrame:
+    """Load a comma-separated extract; set damaged records aside.
+
+    Writes the loaded rows, the rejected records with their reasons
+    (``rejected``) and the numbers of records read, loaded and rejected
+    (``report``) below ``out_dir``.
+    """
+    checked = sinks.write_and_read(ext.check_records(spark, path, name), f"{out_dir}/checked")
+    good = F.col("reason").isNull()
+    sinks.write_table(checked.where(~good).select("record", "reason"), f"{out_dir}/rejected")
+    report = sinks.write_and_read(checked.agg(
+        F.count("*").alias("records_read"), F.count_if(good).alias("records_loaded"),
+        F.count_if(~good).alias("records_rejected")), f"{out_dir}/report").first()
+    log.log(logging.WARNING if report.records_rejected else logging.INFO, "%s: %s records read, %s loaded, %s rejected",
+            path, *report)
+    return checked.where(good).select("row.*")
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

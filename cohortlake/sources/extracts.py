@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlake.schemas import EXTRACT_SCHEMAS
+from cohortlake.sources.records import read_fields
 
 
 class LoadError(RuntimeError):
@@ -51,15 +52,37 @@ def read_header(spark: SparkSession, path: str, sep: str = ",") -> list[str]:
 def read_delimited(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """Read a delimited extract as text columns named by its repaired header.
 
-    The header is read once; data rows are read positionally, so repeated or
-    quoted header names cannot shift columns. Short rows are padded with NULL.
+    Data fields are taken by position, so repeated or quoted header names
+    cannot shift columns. Line breaks inside quotes belong to their value.
+    Missing last fields are NULL, surplus ones are left out.
+    """
+    keep = dedupe_header(read_header(spark, path, sep))
+    rows = read_fields(spark, path, sep)
+    return rows.select(*[F.get("fields", F.lit(i)).alias(name) for i, name in keep])
+
+
+def check_records(spark: SparkSession, path: str, name: str, sep: str = ",") -> DataFrame:
+    """(row, reason, record) of every record of a delimited extract.
+
+    row holds the declared columns of extract ``name``. A record is rejected
+    whole, with its reason and its text as it stood, if it has more fields
+    than the header, a value that is not of its column's type or a quote that
+    is never closed. reason and record are NULL for all others.
     """
     header = read_header(spark, path, sep)
-    keep = dedupe_header(header)
-    schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(header))])
-    raw = (spark.read.option("header", True).option("sep", sep).option("escape", '"')
-           .option("mode", "PERMISSIVE").option("enforceSchema", True).schema(schema).csv(path))
-    return raw.select(*[F.col(f"_c{i}").alias(name) for i, name in keep])
+    places = {column.lower(): i for i, column in dedupe_header(header)}
+    reason = (F.when(~F.col("complete"), "a quote is never closed")
+              .when(F.size("fields") > len(header), f"more than {len(header)} fields"))
+    columns = []
+    for column in EXTRACT_SCHEMAS[name].fields:
+        at = places.get(column.name.lower())
+        text = F.lit(None).cast("string") if at is None else F.get("fields", F.lit(at))
+        value = text if column.dataType == T.StringType() else text.try_cast(column.dataType)
+        if value is not text:
+            reason = reason.when(text.isNotNull() & value.isNull(), f"{column.name} is no {column.dataType.simpleString()}")
+        columns.append(value.alias(column.name))
+    checked = read_fields(spark, path, sep).select(F.struct(*columns).alias("row"), reason.alias("reason"), "record")
+    return checked.withColumn("record", F.when(F.col("reason").isNotNull(), F.col("record")))
 
 
 def conform_extract(df: DataFrame, name: str) -> DataFrame:

@@ -1,13 +1,16 @@
 """Round trips through delimited files: header repair, padding, quoting, dates, amounts."""
 
+import csv
+import random
 import tempfile
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from cohortlake.plans import etl
 from cohortlake.schemas import RAW_VOCABULARY_SCHEMAS
 from cohortlake.sources import extracts as ext
-from cohortlake.sources import sinks
+from cohortlake.sources import records, sinks
 from cohortlake.sources import vocabulary as vocab_src
 
 
@@ -111,3 +114,46 @@ def test_read_batches_merges_folders_and_skips_missing(spark):
     merged = ext.read_batches(spark, [f"file:{a}", f"file:{b}"], ["patients", "conditions"])
     assert sorted(tuple(r) for r in merged["patients"].collect()) == [("p1", "F"), ("p1", "F")]
     assert merged["conditions"].count() == 1
+
+
+def test_records_span_lines_and_blocks(spark):
+    """Random files read in tiny blocks give the records that the csv module reads."""
+    rng = random.Random(2)
+    folder = tempfile.mkdtemp(prefix="records-")
+    expected = Counter()
+    for number in range(3):
+        rows = [[rng.choice(["", "a", "b,c", 'say "x"', "two\nlines", "\n\n\n" * 40, '"', "é\r\n", " z "]) + str(k)
+                 for _ in range(rng.randint(1, 3))] for k in range(60)]
+        with open(f"{folder}/{number}.csv", "w", encoding="utf-8", newline="") as file:
+            writer = csv.writer(file, lineterminator=["\n", "\r\n"][number % 2])
+            writer.writerows([["first\nheader", "B"], *rows])
+        expected.update(map(tuple, rows))
+    old = {k: spark.conf.get(k) for k in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for size in ("64b", "1000b", "128m"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            spark.conf.set("spark.sql.files.openCostInBytes", "1b")
+            got = records.read_fields(spark, folder).collect()
+            assert all(r.complete for r in got) and Counter(tuple(r.fields) for r in got) == expected
+    finally:
+        for key, value in old.items():
+            spark.conf.set(key, value)
+
+
+def test_fields_keep_null_and_empty_text_apart():
+    assert records.split_fields('a,,"",") ""x"" ,y",') == ["a", None, "", ') "x" ,y', None]
+    assert records.split_fields("a,,b") == ["a", None, "b"] and records.split_fields('""') == [""]
+
+
+def test_damaged_records_are_set_aside_with_their_reason(spark):
+    folder = tempfile.mkdtemp(prefix="damaged-")
+    # made-up condition records
+    write_text(f"{folder}/conditions.csv",
+               'START,STOP,PATIENT,ENCOUNTER,CODE,DESCRIPTION\n2010-01-01,,p1,,1,"two\nlines"\n2010-01-02,,p2\n'
+               'unknown,,p3,,1,x\n2010-01-03,,p4,,1,x,\n\n2010-01-04,,p5,,1,"open\n')
+    loaded = etl.load_records(spark, f"{folder}/conditions.csv", "conditions", f"{folder}/out")
+    assert sorted((r.PATIENT, r.ENCOUNTER, r.DESCRIPTION) for r in loaded.collect()) == [("p1", None, "two\nlines"), ("p2", None, None)]
+    rejected = {tuple(r) for r in spark.read.parquet(f"{folder}/out/rejected").collect()}
+    assert rejected == {("unknown,,p3,,1,x", "START is no date"), ("2010-01-03,,p4,,1,x,", "more than 6 fields"),
+                        ('2010-01-04,,p5,,1,"open', "a quote is never closed")}
+    assert tuple(spark.read.parquet(f"{folder}/out/report").first()) == (5, 2, 3)
