@@ -97,9 +97,19 @@ def marker_values(study: Study) -> DataFrame:
     return disease_progression(study).where(F.col("value_as_number").isNotNull())
 
 
-def marker_trajectory_bins(study: Study, bin_days: int = 90) -> DataFrame:
-    """Per marker and 90-day bin from index: counts, mean, exact median and range."""
-    v = marker_values(study).withColumn("bin", F.floor(F.col("days_from_index") / bin_days).cast("int"))
+def marker_trajectory_bins(study: Study, bin_days: int = 90, harmonised: DataFrame | None = None) -> DataFrame:
+    """Per marker and 90-day bin from index: counts, mean, exact median and range.
+
+    With ``harmonised`` values (see ``markers.harmonised_markers``) those of
+    cohort members are taken, in one unit and from all laboratories.
+    """
+    if harmonised is None:
+        v = marker_values(study)
+    else:
+        v = harmonised.where("harmonised_value IS NOT NULL").join(study.cohort, "person_id").select(
+            "person_id", "marker", F.datediff("measurement_date", "index_date").alias("days_from_index"),
+            F.col("harmonised_value").alias("value_as_number"))
+    v = v.withColumn("bin", F.floor(F.col("days_from_index") / bin_days).cast("int"))
     # Statistics and medians read the values several times: map the records once.
     v = sinks.write_and_read(v.select("marker", "bin", "person_id", "value_as_number"),
                              f"{new_work_dir(study.spark, 'marker-values')}/values")

@@ -334,15 +334,15 @@ def location(patients: DataFrame) -> DataFrame:
 
 
 def care_site(organizations: DataFrame) -> DataFrame:
-    """One care site per organisation, keyed by the rank of its Id."""
-    ranked = keys.rank_keys(organizations, "Id", "care_site_id")
+    """One care site per organizations row, keyed by the rank of its Id among distinct Ids."""
+    ranked = organizations.join(keys.distinct_rank_keys(organizations, "Id", "care_site_id"), "Id")
     return ranked.select("care_site_id", F.col("NAME").alias("care_site_name"),
                          F.col("Id").alias("care_site_source_value"))
 
 
 def provider(providers: DataFrame, organizations: DataFrame) -> DataFrame:
     """One provider row per provider, linked to its care site when known."""
-    ranked = keys.rank_keys(providers, "Id", "provider_id")
+    ranked = providers.join(keys.distinct_rank_keys(providers, "Id", "provider_id"), "Id")
     sites = keys.distinct_rank_keys(organizations, "Id", "care_site_id") \
         .withColumnRenamed("Id", "_org")
     joined = ranked.join(sites, ranked["ORGANIZATION"] == sites["_org"], "left")

@@ -19,6 +19,7 @@ from cohortlake.functions.dates import day_of
 from cohortlake.functions.joins import bounded_broadcast
 from cohortlake.functions.values import share
 from cohortlake.operators.cdm import CdmSource, map_measurements, measurement_observations
+from cohortlake.operators.intervals import intervals_in_force
 from cohortlake.operators.vocabulary import (DEFAULT_AGENTS, codes_of_concepts, expand_descendants,
                                              resolve_codes, resolve_ingredients, resolve_one)
 from cohortlake.session import checkpoint_root
@@ -274,6 +275,25 @@ def treatment_exposures(study: Study) -> DataFrame:
                         F.datediff("first_exposure_date", "index_date").alias("days_from_index"))
 
 
+def marker_values_on_treatment(study: Study) -> DataFrame:
+    """Every marker value of cohort members with the study drugs in force that day.
+
+    One row per value and ingredient; a value without any has one row with
+    NULL ingredient and n_exposures 0. An exposure counts from the day of START
+    to the day of STOP, without end if STOP is missing, never if STOP is earlier.
+    """
+    values = disease_progression(study)
+    start, stop = day_of("START"), day_of("STOP")
+    exposures = study.drug_exposure_rows().where(stop.isNull() | (stop >= start)).select(
+        "person_id", "ingredient_concept_id", "ingredient", "drug_class", start.alias("s"), stop.alias("e"))
+    labels = ["ingredient_concept_id", "ingredient", "drug_class"]
+    in_force = intervals_in_force(values, exposures, "person_id", "measurement_date", labels)
+    return values.join(in_force, ["person_id", "measurement_date"], "left").select(
+        "person_id", "marker", "measurement_date", "days_from_index", "value_as_number", "ingredient", "drug_class",
+        F.coalesce("n_in_force", F.lit(0)).cast("long").alias("n_exposures"),
+        F.datediff("measurement_date", "first_start").alias("days_on_drug"))
+
+
 def time_to_first_treatment(exposures: DataFrame) -> DataFrame:
     """Earliest exposure row per person; same-day ties go to the first name.
 

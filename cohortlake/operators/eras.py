@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlake.functions.dates import day_of
-from cohortlake.functions.joins import bounded_broadcast
+from cohortlake.functions.joins import bounded_broadcast, join_null_safe
 from cohortlake.functions.values import parse_decimal
 from cohortlake.operators.cdm import CdmSource
 from cohortlake.operators.intervals import (label_merged_intervals, merge_intervals,
@@ -56,7 +56,7 @@ def visit_detail(src: CdmSource, gap_days: int = 1) -> DataFrame:
     labelled = label_merged_intervals(iv, ["PATIENT", "encounter_class"], "s", "e", gap_days, "_visit")
     parent = labelled.groupBy("PATIENT", "encounter_class", "_visit") \
         .agg(F.min("visit_occurrence_id").alias("parent_visit_id"))
-    with_parent = labelled.join(parent, ["PATIENT", "encounter_class", "_visit"])
+    with_parent = join_null_safe(labelled, parent, ["PATIENT", "encounter_class", "_visit"])
     ordered = previous_in_order(with_parent, ["person_id"], "s", ["START", "Id"],
                                 "visit_occurrence_id", "preceding_visit_detail_id")
     return ordered.select(F.col("visit_occurrence_id").alias("visit_detail_id"), "person_id",
@@ -104,6 +104,20 @@ def drug_ingredient_exposures(src: CdmSource) -> DataFrame:
                        s.alias("s"), e.alias("e"))
 
 
+def drug_intervals(src: CdmSource) -> DataFrame:
+    """Ingredient exposures as (person_id, concept_id, s, e)."""
+    return drug_ingredient_exposures(src).select("person_id", F.col("ingredient_concept_id").alias("concept_id"), "s", "e")
+
+
+def condition_intervals(src: CdmSource) -> DataFrame:
+    """Condition occurrences with a standard concept as (person_id, concept_id, s, e)."""
+    cond = src.lookup(src["conditions"], "CODE", "SNOMED", "concept_id", unmapped=None, cast="long")
+    cond = src.with_person(cond.where(F.col("concept_id").isNotNull()))
+    s = F.col("START")
+    return cond.select("person_id", "concept_id", s.alias("s"),
+                       F.greatest(F.coalesce(F.col("STOP"), F.date_add(s, 1)), s).alias("e"))
+
+
 def drug_era(src: CdmSource, gap_days: int = ERA_GAP_DAYS) -> DataFrame:
     """Ingredient eras: exposures at most ``gap_days`` apart merged per person."""
     rows = drug_ingredient_exposures(src)
@@ -135,11 +149,7 @@ def dose_era(src: CdmSource, gap_days: int = ERA_GAP_DAYS) -> DataFrame:
 
 def condition_era(src: CdmSource, gap_days: int = ERA_GAP_DAYS) -> DataFrame:
     """Eras of one condition concept per person; no roll-up to ancestors."""
-    cond = src.lookup(src["conditions"], "CODE", "SNOMED", "condition_concept_id", unmapped=None, cast="long")
-    cond = src.with_person(cond.where(F.col("condition_concept_id").isNotNull()))
-    s = F.col("START")
-    e = F.greatest(F.coalesce(F.col("STOP"), F.date_add(s, 1)), s)
-    rows = cond.select("person_id", "condition_concept_id", s.alias("s"), e.alias("e"))
+    rows = condition_intervals(src).withColumnRenamed("concept_id", "condition_concept_id")
     merged = merge_intervals(rows, ["person_id", "condition_concept_id"], "s", "e", gap_days,
                              "condition_occurrence_count")
     return merged.select("person_id", "condition_concept_id",

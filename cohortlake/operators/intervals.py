@@ -10,19 +10,25 @@ job. These operators work at day grain instead:
 - ``runs`` and ``previous_in_order`` split each group into (group, day)
   chunks, order rows inside a chunk, and carry the chunk boundaries with a
   window over per-chunk summaries (again one row per group and day).
+- ``intervals_in_force`` counts intervals per cell of days instead of
+  comparing them with days.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlake.functions.joins import join_null_safe
 
-def _day_sequences(df: DataFrame, g: list[str], start: str, end: str, gap_days: int) -> DataFrame:
-    """Per (group, start day): largest end, row count and merged-interval number."""
-    days = df.groupBy(*g, start).agg(F.max(end).alias("_end"), F.count("*").alias("_n"))
+
+def _day_sequences(df: DataFrame, g: list[str], start: str, end: str, gap_days: int,
+                   weight: str | None = None) -> DataFrame:
+    """Per (group, start day): largest end, row count (or sum of ``weight``) and merged-interval number."""
+    n = F.sum(weight) if weight else F.count("*")
+    days = df.groupBy(*g, start).agg(F.max(end).alias("_end"), n.alias("_n"))
     w = Window.partitionBy(*g).orderBy(start)
     before = F.max("_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.when(before.isNull() | (F.col(start) > F.date_add(before, gap_days)), 1).otherwise(0)
@@ -32,7 +38,7 @@ def _day_sequences(df: DataFrame, g: list[str], start: str, end: str, gap_days:
 
 
 def merge_intervals(df: DataFrame, group_cols: Sequence[str], start: str, end: str,
-                    gap_days: int, count_col: str = "n_merged") -> DataFrame:
+                    gap_days: int, count_col: str = "n_merged", weight: str | None = None) -> DataFrame:
     """Merge intervals per group that overlap or lie at most ``gap_days`` apart.
 
     ``start`` and ``end`` are date columns with ``end >= start``. Ordered by
@@ -40,13 +46,14 @@ def merge_intervals(df: DataFrame, group_cols: Sequence[str], start: str, end: s
     most the largest end so far plus ``gap_days``; nested intervals stay
     inside. Returns one row per merged interval: the group columns, ``start``
     (least start), ``end`` (largest end) and ``count_col`` (rows merged,
-    repeats included).
+    repeats included; with ``weight`` the sum of that column, so intervals that
+    were merged before can be merged with new ones).
 
     Rows sharing a start day always merge with each other (the first of them
     ends no earlier than that day), so per-day aggregation loses nothing.
     """
     g = list(group_cols)
-    numbered = _day_sequences(df, g, start, end, gap_days)
+    numbered = _day_sequences(df, g, start, end, gap_days, weight)
     return (numbered.groupBy(*g, "_seq")
             .agg(F.min(start).alias(start), F.max("_end").alias(end),
                  F.sum("_n").cast("long").alias(count_col))
@@ -62,7 +69,7 @@ def label_merged_intervals(df: DataFrame, group_cols: Sequence[str], start: str,
     """
     g = list(group_cols)
     seqs = _day_sequences(df, g, start, end, gap_days).select(*g, start, F.col("_seq").alias(out_col))
-    return df.join(seqs, [*g, start])
+    return join_null_safe(df, seqs, [*g, start])
 
 
 def _chunked(df: DataFrame, group_cols: Sequence[str], day: str, order_cols: Sequence[str]):
@@ -88,7 +95,7 @@ def previous_in_order(df: DataFrame, group_cols: Sequence[str], day: str,
             .agg(F.max_by(F.col(value_col), order_struct).alias("_last"))
             .withColumn("_prev_chunk_last", F.lag("_last").over(chunks))
             .drop("_last"))
-    joined = rows.join(last, [*g, day], "left")
+    joined = join_null_safe(rows, last, [*g, day], "left")
     value = F.when(F.col("_pos") == 1, F.col("_prev_chunk_last")).otherwise(F.col("_prev_in_chunk"))
     return joined.withColumn(out_col, value).drop("_pos", "_prev_in_chunk", "_prev_chunk_last")
 
@@ -120,3 +127,51 @@ def runs(df: DataFrame, group_cols: Sequence[str], day: str, order_cols: Sequenc
     within = F.sum("_flag").over(inner.rowsBetween(Window.unboundedPreceding, 0))
     return (joined.withColumn(run_col, (F.col("_before") + within).cast("long"))
             .drop("_pos", "_chg", "_head", "_before", "_flag"))
+
+
+# Days in a cell of ``intervals_in_force``.
+CELL_DAYS = 32
+
+
+def intervals_in_force(days: DataFrame, intervals: DataFrame, key: str, day: str, labels: Sequence[str],
+                       start: str = "s", end: str = "e") -> DataFrame:
+    """Which labelled intervals of a ``key`` cover each of its ``days``.
+
+    ``intervals`` has the key, the label columns and its first and last day, a
+    NULL end meaning none. Returns key, day, the labels, n_in_force and
+    first_start, the earliest start among those in force; one row per distinct
+    (key, day) and label combination with any.
+
+    No day is paired with intervals. Time is cut into cells: an interval counts
+    once for each cell that it fills, and once for each day that it covers in
+    the cells where it starts and ends. These counts are added up per cell and
+    per day before they are joined, so a person with very many records costs
+    no more than the days they lived.
+    """
+    points = days.select(key, day).where(F.col(day).isNotNull()).distinct().withColumn("_cell", _cell(F.col(day)))
+    last = F.broadcast(points.agg(F.max(day).alias("_last")))
+    spans = (intervals.crossJoin(last).withColumn("_end", F.least(F.coalesce(end, "_last"), "_last"))
+             .where(F.col(start) <= F.col("_end")))
+    spans = spans.groupBy(key, *labels, start, "_end").agg(F.count("*").alias("_n"))
+    opening, closing = _cell(F.col(start)), _cell(F.col("_end"))
+
+    def added(places: Column, name: str) -> DataFrame:
+        return (spans.select(key, *labels, start, "_n", F.explode(places).alias(name)).groupBy(key, *labels, name)
+                .agg(F.sum("_n").alias("_n"), F.min(start).alias("_start")))
+
+    def sequence(first: Column, until: Column) -> Column:
+        return F.when(first <= until, F.sequence(first, until)).otherwise(F.array().cast("array<int>"))
+
+    origin, one = F.lit("1970-01-01").cast("date"), F.lit(1)
+    first, final = F.datediff(start, origin), F.datediff("_end", origin)
+    edge = F.concat(sequence(first, F.least(final, (opening + 1) * CELL_DAYS - 1)),
+                    F.when(closing > opening, sequence(closing * CELL_DAYS, final)).otherwise(F.array().cast("array<int>")))
+    whole = points.join(added(sequence(opening + one, closing - one), "_cell"), [key, "_cell"])
+    single = points.withColumn("_day", F.datediff(day, origin)).join(added(edge, "_day"), [key, "_day"])
+    columns = [key, day, *labels, "_n", "_start"]
+    return (whole.select(*columns).unionByName(single.select(*columns)).groupBy(key, day, *labels)
+            .agg(F.sum("_n").alias("n_in_force"), F.min("_start").alias("first_start")))
+
+
+def _cell(day: Column) -> Column:
+    return F.floor(F.datediff(day, F.lit("1970-01-01").cast("date")) / CELL_DAYS).cast("int")

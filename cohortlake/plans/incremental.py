@@ -13,10 +13,8 @@ An event may refer to an encounter of another patient. When such an encounter
 comes or goes with its own patient, the event's visit is corrected too. Events
 remember the encounter they name unless it is their own patient's.
 
-Nothing written is ever changed. The state, a small table that lists the
-current folder of every bucket, is written last. A load that stops halfway
-leaves the model as it was, and the same delivery can be applied again. One
-load may run at a time.
+A load that stops halfway leaves the model as it was, and the same delivery can
+be applied again (see ``cohortlake.sources.buckets``).
 """
 
 from __future__ import annotations
@@ -24,9 +22,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlake.operators import cdm, keys
@@ -34,7 +31,7 @@ from cohortlake.operators.cdm import CdmSource
 from cohortlake.schemas import EXTRACT_SCHEMAS
 from cohortlake.session import new_work_dir
 from cohortlake.sources import sinks
-from cohortlake.streaming import tables as versions
+from cohortlake.sources.buckets import BucketStore, State
 
 # Tables with one row per person or visit, and those with row ids of their own.
 KEYED = {"person": cdm.person, "observation_period": cdm.observation_period, "visit_occurrence": cdm.visit_occurrence,
@@ -47,40 +44,9 @@ EXTRACTS = ("patients", "encounters", "conditions", "medications", "procedures",
 # The encounters that now exist, with their patients; key registries only grow.
 ENCOUNTERS, PERSON_KEYS, VISIT_KEYS = "current_encounters", "person_keys", "visit_keys"
 NAMED_ENCOUNTER = "other_encounter"
-STATE = "kind string, name string, bucket int, value string"
 PARALLEL_WRITES = 4
 
 
-@dataclass
-class State:
-    """What the stored tables consist of: folders by table and bucket, schemas, last ids, deliveries."""
-
-    folders: dict[tuple[str, int], str] = field(default_factory=dict)
-    schemas: dict[str, str] = field(default_factory=dict)
-    last_ids: dict[str, int] = field(default_factory=dict)
-    applied: set[str] = field(default_factory=set)
-
-    def rows(self) -> list[tuple]:
-        return ([("folder", name, bucket, value) for (name, bucket), value in self.folders.items()]
-                + [("schema", name, None, value) for name, value in self.schemas.items()]
-                + [("last id", name, None, str(value)) for name, value in self.last_ids.items()]
-                + [("applied", name, None, None) for name in self.applied])
-
-    @classmethod
-    def of(cls, rows) -> State:
-        state = cls()
-        for kind, name, bucket, value in rows:
-            if kind == "folder":
-                state.folders[name, bucket] = value
-            elif kind == "schema":
-                state.schemas[name] = value
-            elif kind == "last id":
-                state.last_ids[name] = int(value)
-            else:
-                state.applied.add(name)
-        return state
-
-
 class StoredModel:
     """The model below ``folder``; ``vocabulary`` holds concept and concept_relationship.
 
@@ -90,37 +56,15 @@ class StoredModel:
     """
 
     def __init__(self, spark: SparkSession, folder: str, vocabulary: Mapping[str, DataFrame], buckets: int = 16):
-        self.spark, self.folder, self.buckets = spark, folder.rstrip("/"), buckets
+        self.spark, self.folder = spark, folder.rstrip("/")
         self.vocabulary = {name: vocabulary[name] for name in ("concept", "concept_relationship")}
-        self.state = self._read_state()
+        self.store = BucketStore(spark, folder, buckets)
 
     # -- stored tables -----------------------------------------------------------
 
-    def _read_state(self) -> State:
-        done = versions.complete_versions(self.spark, f"{self.folder}/state")
-        if not done:
-            return State()
-        return State.of(self.spark.read.schema(STATE).parquet(f"{self.folder}/state/v={done[-1]}").collect())
-
-    def _commit(self, state: State) -> None:
-        number = versions.next_version(self.spark, f"{self.folder}/state")
-        rows = self.spark.createDataFrame(state.rows(), STATE)
-        rows.coalesce(1).write.parquet(f"{self.folder}/state/v={number}")
-        self.state = state
-
-    def _stored(self, name: str, buckets: set[int] | None = None) -> DataFrame | None:
-        """The rows of a stored table, or of some of its buckets; None before the first delivery."""
-        if name not in self.state.schemas:
-            return None
-        paths = [f"{folder}/bucket={bucket}" for (table, bucket), folder in sorted(self.state.folders.items())
-                 if table == name and (buckets is None or bucket in buckets)]
-        if not paths:
-            return self.spark.createDataFrame([], self.state.schemas[name])
-        return self.spark.read.schema(self.state.schemas[name]).parquet(*paths)
-
     def table(self, name: str) -> DataFrame:
         """A model table as it stands after the deliveries applied so far."""
-        rows = self._stored(name)
+        rows = self.store.rows(name)
         if name not in MODEL_TABLES or rows is None:
             raise ValueError(f"no model table {name}")
         return rows.drop(NAMED_ENCOUNTER)
@@ -129,40 +73,26 @@ class StoredModel:
         """``rows`` computed once, for several later steps."""
         return sinks.write_and_read(rows, f"{self.work}/{name}")
 
-    def _bucket(self, key: str) -> Column:
-        return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
-
-    def _buckets_of(self, rows: DataFrame, key: str) -> set[int]:
-        return {r[0] for r in rows.select(self._bucket(key)).distinct().collect()}
-
     def _write(self, state: State, name: str, key: str, rows: DataFrame, replaced: set[int]) -> None:
-        """Write ``rows`` as the content of the ``replaced`` buckets of a table."""
-        folder = f"{self.folder}/{name}/{uuid.uuid4().hex}"
-        rows.withColumn("bucket", self._bucket(key)).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(folder)
-        state.schemas[name] = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema)
-        for bucket in replaced:
-            state.folders.pop((name, bucket), None)
-        for child in versions.child_names(self.spark, folder):
-            if child.startswith("bucket="):
-                state.folders[name, int(child[7:])] = folder
+        written = self.store.replace(state, name, key, rows, replaced)
         if name in EVENTS:
-            top = self.spark.read.schema(state.schemas[name]).parquet(folder).agg(F.max(f"{name}_id")).first()[0] or 0
-            state.last_ids[f"{name}_id"] = max(top, state.last_ids.get(f"{name}_id", 0))
+            top = written.agg(F.max(f"{name}_id")).first()[0] or 0
+            state.last[f"{name}_id"] = max(top, state.last.get(f"{name}_id", 0))
 
     # -- keys ----------------------------------------------------------------------
 
     def _keyed(self, state: State, registry: str, delivered: DataFrame, id_col: str) -> DataFrame:
         """One row per delivered Id with its stored or new id; new keys join the registry."""
-        known = self._stored(registry)
+        known = self.store.rows(registry)
         if known is None:
             known = self.spark.createDataFrame([], f"Id string, {id_col} long")
-        top = state.last_ids.get(id_col, 0)
+        top = state.last.get(id_col, 0)
         added = keys.new_keys(known, delivered, "Id", id_col, top)
         folder = f"{self.folder}/{registry}/{uuid.uuid4().hex}"
         part = sum(table == registry for table, _ in state.folders)
         written = sinks.write_and_read(added, f"{folder}/bucket={part}")
         state.schemas[registry], state.folders[registry, part] = f"Id string, {id_col} long", folder
-        state.last_ids[id_col] = top + written.count()
+        state.last[id_col] = top + written.count()
         both = known.unionByName(written.select("Id", id_col))
         return self._staged(delivered.where("Id IS NOT NULL").dropDuplicates(["Id"]).join(both, "Id"), registry)
 
@@ -183,7 +113,7 @@ class StoredModel:
             old = before.select(F.col(id_col).alias("_old"), marks[0].alias("_a"), marks[1].alias("_b"))
             matched = rows.withColumn("_copy", copy).join(old.withColumn("_copy", turn), ["_a", "_b", "_copy"], "left")
         matched = self._staged(matched.drop("_a", "_b", "_copy"), id_col)
-        new = F.monotonically_increasing_id() + F.lit(state.last_ids.get(id_col, 0) + 1)
+        new = F.monotonically_increasing_id() + F.lit(state.last.get(id_col, 0) + 1)
         return matched.select(F.coalesce("_old", new).alias(id_col), *[c for c in matched.columns if c != "_old"])
 
     # -- deliveries ------------------------------------------------------------------
@@ -195,10 +125,10 @@ class StoredModel:
         every patient named in any of them; missing extracts count as empty.
         ``withdrawn`` lists patients (column Id) to remove with all their rows.
         """
-        if delivery in self.state.applied:
+        if delivery in self.store.state.applied:
             return False
         self.work = new_work_dir(self.spark, "delivery")
-        state = State.of(self.state.rows())
+        state = self.store.change()
         tables = {n: extracts[n] if n in extracts else self.spark.createDataFrame([], EXTRACT_SCHEMAS[n]) for n in EXTRACTS}
         named = tables["patients"].select("Id")
         for name in EXTRACTS[1:]:
@@ -212,16 +142,16 @@ class StoredModel:
         src.visit_rows = self._keyed(state, VISIT_KEYS, tables["encounters"], "visit_occurrence_id")
         changed = self._replace_encounters(state, src, named)
         src.vocabulary_sizes
-        known = self._stored(PERSON_KEYS)
+        known = self.store.rows(PERSON_KEYS)
         persons = src.person_rows.select("person_id")
         if known is not None:
             persons = persons.union(known.join(named, "Id", "left_semi").select("person_id")).distinct()
         persons = self._staged(persons, "persons")
-        buckets = self._buckets_of(persons, "person_id")
+        buckets = self.store.buckets_of(persons, "person_id")
 
         def replace(name: str) -> None:
             if name in KEYED:
-                stored = self._stored(name, buckets)
+                stored = self.store.rows(name, buckets)
                 rows = KEYED[name](src)
                 if stored is not None:
                     rows = stored.join(persons, "person_id", "left_anti").unionByName(rows)
@@ -232,7 +162,7 @@ class StoredModel:
         with ThreadPoolExecutor(PARALLEL_WRITES) as pool:
             list(pool.map(replace, MODEL_TABLES))
         state.applied.add(delivery)
-        self._commit(state)
+        self.store.commit(state)
         return True
 
     def _replace_encounters(self, state: State, src: CdmSource, named: DataFrame) -> DataFrame:
@@ -241,9 +171,9 @@ class StoredModel:
         Sets the encounters that events may link to: new ones and those of unnamed patients.
         """
         now = src.visit_rows.select("Id", "PATIENT", "visit_occurrence_id")
-        buckets = self._buckets_of(named, "Id")
-        stored = self._stored(ENCOUNTERS, buckets)
-        all_stored = self._stored(ENCOUNTERS)
+        buckets = self.store.buckets_of(named, "Id")
+        stored = self.store.rows(ENCOUNTERS, buckets)
+        all_stored = self.store.rows(ENCOUNTERS)
         if stored is None:
             others = all_others = now.limit(0)
             before = now.limit(0)
@@ -265,14 +195,14 @@ class StoredModel:
         foreign = F.when(~F.coalesce(F.col("_owner") == F.col("PATIENT"), F.lit(False)), F.col("ENCOUNTER"))
         rows = (EVENTS[name](src, keep=("PATIENT", "ENCOUNTER", "_owner")).withColumn(NAMED_ENCOUNTER, foreign)
                 .drop("PATIENT", "ENCOUNTER", "_owner"))
-        everything = self._stored(name)
+        everything = self.store.rows(name)
         if everything is None:  # the first delivery
             self._write(state, name, "person_id", self._with_row_ids(state, rows, None, id_col), buckets)
             return
         linked = everything.where(F.col(NAMED_ENCOUNTER).isNotNull()).join(
             changed, F.col(NAMED_ENCOUNTER) == changed["Id"], "left_semi")
-        buckets = buckets | self._buckets_of(linked, "person_id")
-        stored = self._stored(name, buckets)
+        buckets = buckets | self.store.buckets_of(linked, "person_id")
+        stored = self.store.rows(name, buckets)
         rows = self._with_row_ids(state, rows, stored.join(persons, "person_id", "left_semi"), id_col)
         others = stored.join(persons, "person_id", "left_anti")
         foreign = others.where(F.col(NAMED_ENCOUNTER).isNotNull()).join(

@@ -94,6 +94,10 @@ def treatment_exposures(spark: SparkSession, folder: str, out: str | None = None
     return _result(spark, "treatment_exposures", cohorts.treatment_exposures(study(spark, folder)), out)
 
 
+def marker_values_on_treatment(spark: SparkSession, folder: str) -> DataFrame:
+    return cohorts.marker_values_on_treatment(study(spark, folder))
+
+
 def time_to_first_treatment(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     first = cohorts.time_to_first_treatment(cohorts.treatment_exposures(study(spark, folder)))
     return _result(spark, "time_to_first_treatment", first, out)
@@ -123,8 +127,10 @@ def cohort_cost_first_year(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.cohort_cost_first_year(study(spark, folder))
 
 
-def marker_trajectory_bins(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.marker_trajectory_bins(study(spark, folder))
+def marker_trajectory_bins(spark: SparkSession, folder: str, harmonised: str | None = None) -> DataFrame:
+    """Trajectories of the recorded values, or of those that a harmonisation wrote to the folder ``harmonised``."""
+    values = spark.read.parquet(harmonised) if harmonised else None
+    return analytics.marker_trajectory_bins(study(spark, folder), harmonised=values)
 
 
 def marker_change_after_treatment(spark: SparkSession, folder: str) -> DataFrame:
@@ -171,8 +177,10 @@ def matched_control_cohort(spark: SparkSession, folder: str) -> DataFrame:
     return comparisons.matched_controls(study(spark, folder))
 
 
-def measurement_unit_harmonisation(spark: SparkSession, folder: str) -> DataFrame:
-    return _written(spark, "harmonised_markers", markers.harmonised_markers(source(spark, folder)))
+def measurement_unit_harmonisation(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Marker values in one unit, written to ``harmonised_markers`` below ``out`` for the trajectory job."""
+    out = out or new_work_dir(spark, "harmonised")
+    return sinks.write_and_read(markers.harmonised_markers(source(spark, folder)), f"{out}/harmonised_markers")
 
 
 def payer_coverage_by_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -537,6 +545,10 @@ def end_to_end_study_run(spark: SparkSession, folder: str, n: int = 10,
 
 # -- streams ----------------------------------------------------------------------------------
 
+# Size of the files that one micro-batch takes.
+STREAM_BATCH = 1 << 30
+
+
 def _stream_dirs(spark: SparkSession, name: str, run_dir: str | None) -> tuple[str, str]:
     """Output and checkpoint folders; those of an earlier run continue it."""
     run = run_dir or new_work_dir(spark, name)
@@ -545,7 +557,7 @@ def _stream_dirs(spark: SparkSession, name: str, run_dir: str | None) -> tuple[s
 
 def stream_measurement_ingest(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     out, ckpt = _stream_dirs(spark, "stream-measurement", run_dir)
-    obs = sj.file_stream(spark, table_path(folder, "observations"))
+    obs = sj.file_stream(spark, table_path(folder, "observations"), bytes_per_trigger=STREAM_BATCH)
     sj.ingest_measurements(obs, source(spark, folder), out, ckpt)
     return sj.read_measurements(spark, out)
 
@@ -553,20 +565,31 @@ def stream_measurement_ingest(spark: SparkSession, folder: str, run_dir: str | N
 def stream_cohort_index_dates(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     out, ckpt = _stream_dirs(spark, "stream-cohort", run_dir)
     s = study(spark, folder)
-    cond = sj.file_stream(spark, table_path(folder, "conditions"))
+    cond = sj.file_stream(spark, table_path(folder, "conditions"), bytes_per_trigger=STREAM_BATCH)
     sj.maintain_cohort(cond, s.src, s.disease_codes, out, ckpt)
     return vt.read_latest(spark, out, sj.COHORT_SCHEMA)
 
 
 def stream_daily_marker_counts(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     out, ckpt = _stream_dirs(spark, "stream-marker-days", run_dir)
-    obs = sj.file_stream(spark, table_path(folder, "observations"))
+    obs = sj.file_stream(spark, table_path(folder, "observations"), bytes_per_trigger=STREAM_BATCH)
     sj.count_marker_days(obs, out, ckpt)
     return vt.read_latest(spark, out, sj.COUNT_SCHEMA)
 
 
 def stream_dedupe_encounters(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
     out, ckpt = _stream_dirs(spark, "stream-encounters", run_dir)
-    enc = sj.file_stream(spark, table_path(folder, "encounters"))
+    enc = sj.file_stream(spark, table_path(folder, "encounters"), bytes_per_trigger=STREAM_BATCH)
     sj.dedupe_encounters(enc, out, ckpt)
     return spark.read.parquet(out)
+
+
+def stream_clinical_eras(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+    out, ckpt = _stream_dirs(spark, "stream-eras", run_dir)
+    src = source(spark, folder)
+    parts = []
+    for domain, (extract, _) in sj.ERA_SOURCES.items():
+        records = sj.file_stream(spark, table_path(folder, extract), bytes_per_trigger=STREAM_BATCH)
+        sj.maintain_eras(records, src, domain, f"{out}/{domain}", f"{ckpt}/{domain}")
+        parts.append(sj.read_eras(spark, f"{out}/{domain}", domain))
+    return parts[0].unionByName(parts[1])

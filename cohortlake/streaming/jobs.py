@@ -21,23 +21,30 @@ from pyspark.sql import types as T
 from cohortlake.functions.dates import day_of
 from cohortlake.functions.joins import bounded_broadcast
 from cohortlake.functions.values import is_decimal_number
-from cohortlake.operators import keys
+from cohortlake.operators import eras, keys
 from cohortlake.operators.cdm import CdmSource, map_measurements, measurement_observations
+from cohortlake.operators.intervals import merge_intervals
+from cohortlake.sources import sinks
+from cohortlake.sources.buckets import BucketStore
 from cohortlake.streaming import tables as vt
 
 # Inflammatory marker codes (LOINC) whose daily counts are kept.
 MARKER_CODES = ("1988-5", "4537-7")
 
 
-def file_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
+def file_stream(spark: SparkSession, path: str, files_per_trigger: int = 1,
+                bytes_per_trigger: int | None = None) -> DataFrame:
     """Parquet files of a table as a stream, oldest files first.
 
+    A micro-batch takes ``files_per_trigger`` files or, if given, as many as
+    make up ``bytes_per_trigger``, which suits many small files.
+
     ``path`` is a table folder (new files land in it) or a single file,
     which is streamed from its parent folder through a name filter.
     """
     schema = spark.read.parquet(path).schema
-    reader = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-              .option("latestFirst", False))
+    size = ("maxBytesPerTrigger", bytes_per_trigger) if bytes_per_trigger else ("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(schema).option(*size).option("latestFirst", False)
     fs, p = vt._fs(spark, path)
     if fs.getFileStatus(p).isFile():
         return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
@@ -59,6 +66,13 @@ def freeze_key_maps(src: CdmSource, folder: str) -> CdmSource:
     return frozen
 
 
+def freeze_person_keys(src: CdmSource, folder: str) -> CdmSource:
+    """A copy of ``src`` that reads the patient key map from a table written below ``folder``."""
+    frozen = CdmSource(src.tables)
+    frozen.person_rows = sinks.write_and_read(src.person_rows.select("Id", "person_id"), f"{folder}/person_rows")
+    return frozen
+
+
 def _run(writer, checkpoint_dir: str, available_now: bool = True, stop_after: int | None = None):
     """Start a stream, drain what is available, and wait for it to end.
 
@@ -176,3 +190,52 @@ def dedupe_encounters(encounters: DataFrame, out_dir: str, checkpoint_dir: str,
     passed = encounters.dropDuplicates(["Id"])
     writer = passed.writeStream.format("parquet").option("path", out_dir).outputMode("append")
     _run(writer, checkpoint_dir, stop_after=stop_after)
+
+
+# -- clinical eras ------------------------------------------------------------
+
+# Columns that identify an era's group, by domain, and the intervals it is merged from.
+ERA_SOURCES = {"drug": ("medications", eras.drug_intervals), "condition": ("conditions", eras.condition_intervals)}
+
+
+def maintain_eras(records: DataFrame, src: CdmSource, domain: str, table_dir: str, checkpoint_dir: str,
+                  buckets: int = 16, stop_after: int | None = None) -> None:
+    """Keep the drug or condition eras of every person up to date as records stream in.
+
+    The stored eras are the state. New records are merged with the eras of
+    their bucket of persons, counts added up, so a late record opens an era,
+    lengthens one or joins two into one. Other buckets stay as they are. A
+    micro-batch is stored together with its number: when it is replayed after
+    a stop, it is not counted again.
+    """
+    extract, intervals = ERA_SOURCES[domain]
+    static = freeze_person_keys(src, f"{checkpoint_dir}/key_maps")
+    store = BucketStore(records.sparkSession, table_dir, buckets)
+    group = ["person_id", "concept_id"]
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        if batch_id <= store.state.last.get("batch", -1):
+            return
+        now = CdmSource({name: static[name] for name in ("concept", "concept_ancestor")} | {extract: batch})
+        now.person_rows, now.vocabulary_sizes = static.person_rows, static.vocabulary_sizes
+        new = merge_intervals(intervals(now), group, "s", "e", eras.ERA_GAP_DAYS, "n_records").persist()
+        touched = store.buckets_of(new, "person_id")
+        stored = store.rows("eras", touched)
+        both = new if stored is None else stored.unionByName(new)
+        merged = merge_intervals(both, group, "s", "e", eras.ERA_GAP_DAYS, "n", weight="n_records")
+        change = store.change()
+        store.replace(change, "eras", "person_id", merged.withColumnRenamed("n", "n_records"), touched)
+        change.last["batch"] = batch_id
+        store.commit(change)
+        new.unpersist()
+
+    _run(records.writeStream.foreachBatch(merge), checkpoint_dir, stop_after=stop_after)
+
+
+def read_eras(spark: SparkSession, table_dir: str, domain: str, buckets: int = 16) -> DataFrame:
+    """The eras of one domain as they stand, also while the stream runs."""
+    rows = BucketStore(spark, table_dir, buckets).rows("eras")
+    if rows is None:
+        rows = spark.createDataFrame([], "person_id long, concept_id long, s date, e date, n_records long")
+    return rows.select("person_id", F.lit(domain).alias("domain"), "concept_id", F.col("s").alias("era_start_date"),
+                       F.col("e").alias("era_end_date"), "n_records")

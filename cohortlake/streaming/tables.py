@@ -42,6 +42,13 @@ def next_version(spark: SparkSession, table_dir: str) -> int:
     return 1 + max((int(n[2:]) for n in child_names(spark, table_dir) if n.startswith("v=")), default=0)
 
 
+def remove(spark: SparkSession, paths: list[str]) -> None:
+    """Remove folders that the caller wrote itself."""
+    for path in paths:
+        fs, root = _fs(spark, path)
+        fs.delete(root, True)
+
+
 def read_before(spark: SparkSession, table_dir: str, batch_id: int, schema) -> DataFrame:
     """The newest complete version older than ``batch_id`` (empty if none)."""
     older = [v for v in complete_versions(spark, table_dir) if v < batch_id]

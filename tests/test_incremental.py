@@ -58,8 +58,8 @@ def contents(tables, persons, visits):
 
 
 def model_contents(model):
-    visits = {r.visit_occurrence_id: r.Id for r in model._stored(inc.VISIT_KEYS).collect()}
-    persons = {r.person_id: r.Id for r in model._stored(inc.PERSON_KEYS).collect()}
+    visits = {r.visit_occurrence_id: r.Id for r in model.store.rows(inc.VISIT_KEYS).collect()}
+    persons = {r.person_id: r.Id for r in model.store.rows(inc.PERSON_KEYS).collect()}
     return contents({n: model.table(n) for n in inc.MODEL_TABLES}, persons, visits)
 
 
@@ -90,7 +90,7 @@ def test_deliveries_equal_one_full_load(spark, vocabulary):
         assert model.apply(str(number), exporter.tables(changed), withdrawn)
         assert model_contents(model) == full_load(exporter.tables(exporter.rows), vocabulary)
         for registry, column in ((inc.PERSON_KEYS, "person_id"), (inc.VISIT_KEYS, "visit_occurrence_id")):
-            now = {r.Id: r[column] for r in model._stored(registry).collect()}
+            now = {r.Id: r[column] for r in model.store.rows(registry).collect()}
             assert len(set(now.values())) == len(now) and now.items() >= ids.get(registry, {}).items()
             ids[registry] = now
         for name in inc.EVENTS:
@@ -112,7 +112,7 @@ def test_a_load_that_stops_halfway_changes_nothing(spark, vocabulary, monkeypatc
     exporter.update("bc")
     stopped = inc.StoredModel(spark, folder, vocabulary, buckets=64)
     before = model_contents(stopped)
-    files = dict(stopped.state.folders)
+    files = dict(stopped.store.state.folders)
 
     def stop(*_):
         raise RuntimeError("stopped")
@@ -122,9 +122,9 @@ def test_a_load_that_stops_halfway_changes_nothing(spark, vocabulary, monkeypatc
         stopped.apply("second", exporter.tables("bc"))
     monkeypatch.undo()
     resumed = inc.StoredModel(spark, folder, vocabulary, buckets=64)
-    assert resumed.state.folders == files and model_contents(resumed) == before
+    assert resumed.store.state.folders == files and model_contents(resumed) == before
     assert resumed.apply("second", exporter.tables("bc"))
     assert model_contents(resumed) == full_load(exporter.tables("abc"), vocabulary)
-    kept = {place for place, file in resumed.state.folders.items() if files.get(place) == file}
-    bucket_of_a = resumed.table("person").where("person_source_value = 'a'").select(resumed._bucket("person_id")).first()[0]
+    kept = {place for place, file in resumed.store.state.folders.items() if files.get(place) == file}
+    bucket_of_a = resumed.table("person").where("person_source_value = 'a'").select(resumed.store.bucket("person_id")).first()[0]
     assert ("person", bucket_of_a) in kept

@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from cohortlake.operators.intervals import (label_merged_intervals, merge_intervals,
+from cohortlake.operators.intervals import (intervals_in_force, label_merged_intervals, merge_intervals,
                                             previous_in_order, runs)
 
 D0 = dt.date(2020, 1, 1)
@@ -95,3 +95,28 @@ def test_runs_and_previous_match_brute_force(spark):
             assert got_runs[i] == run
             assert got_prev[i] == last_id
             last_v, last_id = v, i
+
+
+def test_intervals_in_force_match_brute_force(spark):
+    rng = random.Random(6)
+    spans = []
+    for _ in range(400):
+        s = D0 + dt.timedelta(days=rng.randint(-90, 400))
+        e = rng.choice([None, s, s + dt.timedelta(days=rng.randint(0, 250)), s - dt.timedelta(days=1)])
+        spans += [(rng.choice("hhhhabc"), rng.choice("xy"), s, e)] * rng.choice([1, 1, 2])
+    days = [(rng.choice("hhabcz"), D0 + dt.timedelta(days=rng.randint(-100, 300))) for _ in range(300)] + [("h", None)]
+    got = intervals_in_force(spark.createDataFrame(days, "g string, day date"),
+                             spark.createDataFrame(spans, "g string, label string, s date, e date"), "g", "day", ["label"])
+    expected = set()
+    for g, day in set(days) - {("h", None)}:
+        for label in "xy":
+            found = [s for k, x, s, e in spans if (k, x) == (g, label) and s <= day and (e is None or day <= e)]
+            if found:
+                expected.add((g, day, label, len(found), min(found)))
+    rows = [tuple(r) for r in got.collect()]
+    assert len(rows) == len(set(rows)) and set(rows) == expected
+
+
+def test_intervals_in_force_without_rows(spark):
+    days, spans = spark.createDataFrame([], "g string, day date"), spark.createDataFrame([], "g string, label string, s date, e date")
+    assert intervals_in_force(days, spans, "g", "day", ["label"]).count() == 0

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from cohortlake.operators import cdm, cohorts
+from cohortlake.operators import cdm, cohorts, eras
 from cohortlake.operators.cdm import CdmSource
 from cohortlake.operators.cohorts import Study
 from cohortlake.sources.tables import TableFolder
@@ -105,3 +105,29 @@ def test_dedupe_drops_redelivered_encounters(spark, folder):
     got = spark.read.parquet(out)
     assert got.count() == enc.select("Id").distinct().count()
     assert got.select("Id").distinct().count() == got.count()
+
+
+@pytest.mark.parametrize("domain", ["condition", "drug"])
+def test_eras_do_not_depend_on_the_order_of_arrival(spark, folder, domain):
+    tmp = tempfile.mkdtemp(prefix="stream-eras-")
+    t = TableFolder(spark, folder)
+    extract, _ = sj.ERA_SOURCES[domain]
+    # Any order: each file holds records of all years, so later files join eras of earlier ones.
+    shuffled = t[extract].withColumn("_order", F.xxhash64(F.monotonically_increasing_id()))
+    parts = split_into_files(shuffled, "_order", 3, f"{tmp}/parts")
+    land = stream_dir(spark, tmp, parts[:2])
+    out, ckpt = f"{tmp}/out", f"{tmp}/ckpt"
+
+    def drain():
+        records = sj.file_stream(spark, land).drop("_order")
+        sj.maintain_eras(records, CdmSource(t), domain, out, ckpt, buckets=4)
+
+    drain()
+    # As after a stop between storing a batch and noting it as done: the batch is replayed.
+    os.remove(f"{ckpt}/commits/1")
+    os.remove(f"{ckpt}/commits/.1.crc")
+    stream_dir(spark, tmp, parts[2:])
+    drain()
+    got = sj.read_eras(spark, out, domain, buckets=4).drop("domain")
+    expected = {"condition": eras.condition_era, "drug": eras.drug_era}[domain](CdmSource(t))
+    assert normalise(got.collect()) == normalise(expected.collect())
