@@ -13,6 +13,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -46,13 +47,15 @@ def find_parts(text: str) -> list[tuple[str, int, int]]:
     weak = [(kind, *m.span()) for kind, pattern in zip(WEAK, (KEY, LOGIN, ENDPOINT)) for m in pattern.finditer(text)]
     if weak and strong:
         covered = sorted((a, b) for _, a, b in strong)
-        weak = [p for p in weak if not _overlaps(covered, p[1], p[2])]
+        starts, ends = [a for a, _ in covered], list(accumulate((b for _, b in covered), max))
+        weak = [p for p in weak if not _overlaps(starts, ends, p[1], p[2])]
     return strong + weak
 
 
-def _overlaps(spans: list[tuple[int, int]], start: int, end: int) -> bool:
-    at = bisect_left(spans, (end, 0))
-    return any(b > start for _, b in spans[max(0, at - 3):at])
+def _overlaps(starts: list[int], ends: list[int], start: int, end: int) -> bool:
+    """Whether any span overlaps start to end; ``ends`` holds the largest end so far for each start."""
+    at = bisect_left(starts, end)
+    return at > 0 and ends[at - 1] > start
 
 
 def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,7 +16,7 @@ from html import unescape
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlake.llm.staging import stage
@@ -40,6 +40,8 @@ def letter_triples(text: str) -> np.ndarray:
 def fit_texts(samples: dict[str, list[str]]) -> tuple[list[str], np.ndarray]:
     """Languages in order and the log probability of every slot under each."""
     names = sorted(samples)
+    if not names:
+        return [], np.zeros((0, SLOTS))
     table = np.array([np.bincount(np.concatenate([letter_triples(t) for t in samples[n]] or [np.zeros(0, np.uint32)]),
                                   minlength=SLOTS) + 0.5 for n in names])
     return names, np.log(table / table.sum(axis=1, keepdims=True))
@@ -49,14 +51,16 @@ def fit_on_sample(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                   per_language: int = 500) -> tuple[list[str], np.ndarray]:
     """Letter statistics from at most ``per_language`` documents of each language.
 
-    The documents are those with the smallest hashes of their id.
+    The documents are those with the smallest hashes of their id. Documents
+    without a language are left out.
     """
-    names = [r[0] for r in docs.select(lang_col).where(F.col(lang_col).isNotNull()).distinct().collect()]
-    samples = {}
-    for name in names:
-        ids = docs.where(F.col(lang_col) == name).select(id_col).orderBy(F.xxhash64(id_col), id_col).limit(per_language)
-        rows = docs.join(stage(ids, "language-sample"), id_col, "left_semi").select(text_col).collect()
-        samples[name] = [r[0] or "" for r in rows]
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
+    ids = docs.select(F.col(id_col).alias("id"), F.col(lang_col).alias("lang")).where("lang IS NOT NULL")
+    chosen = stage(ids.withColumn("place", place).where(F.col("place") <= per_language).select("id"), "language-sample")
+    samples: dict[str, list[str]] = {}
+    for name, text in docs.join(chosen, F.col(id_col) == F.col("id"), "left_semi").where(
+            F.col(lang_col).isNotNull()).select(lang_col, text_col).collect():
+        samples.setdefault(name, []).append(text or "")
     return fit_texts(samples)
 
 
@@ -78,7 +82,7 @@ def _witnesses(shared):
 
 
 def _softmax(logs: list[Column]) -> list[Column]:
-    most = F.greatest(*logs)
+    most = F.greatest(*logs) if len(logs) > 1 else logs[0]
     total = sum((F.exp(x - most) for x in logs), F.lit(0.0))
     return [F.exp(x - most) / total for x in logs]
 
@@ -89,11 +93,15 @@ def identify_language(pages: DataFrame, texts: tuple[list[str], np.ndarray], url
 
     ``texts`` comes from fit_texts or fit_on_sample. Null and empty pages are
     judged by their host alone, pages without a readable address by text and
-    declaration. Columns of these names in the input are replaced.
+    declaration. Columns of these names in the input are replaced. Repeated
+    rows each count as a page; an empty table gives an empty result. With one
+    known language every page is in it; with none the new columns are NULL.
     """
     names, _ = texts
     own = ("language", "probability", "text_language", "declared")
     keep = [c for c in pages.columns if c.lower() not in {html_col.lower(), *own}]
+    if not names:
+        return pages.select(*keep, *[F.lit(None).cast("double" if c == "probability" else "string").alias(c) for c in own])
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), HOST, 1))
     packed = pages.select(F.struct(host.alias("host__"), *keep).alias("row"), F.col(html_col).alias("html"))
     row_type = packed.schema["row"].dataType.simpleString()

@@ -11,7 +11,11 @@ import re
 from dataclasses import dataclass, field
 from html import unescape
 
-TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+# Comments, declarations and tags, read as browsers do: a quote opens a value only after "=",
+# and what is still open at the end of the page is dropped.
+TOKEN = re.compile(r"""<!--(?:-?>|.*?(?:--!?>|\Z))|<(?:[!?]|/(?![a-zA-Z]))[^>]*(?:>|\Z)
+    |<(/?)([a-zA-Z][^\s/>]*+)
+     ((?:[^>=]++|=\s*+(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z)|[^\s>"'][^\s>]*+)?+)*+)(?:>|\Z)""", re.S | re.X)
 NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small span "
                    "strong sub sup time tt u var wbr br picture source svg path ruby rt rp object noscript "
@@ -54,6 +58,7 @@ def read_page(html: str) -> Page:
     """Parse a page; text of scripts, styles and other hidden elements is left out."""
     page = Page([Node(-1, "html", "", "")])
     open_tags: list[tuple[str, int]] = [("html", 0)]
+    depths: dict[str, list[int]] = {}  # where in open_tags each tag is open
     hidden = links = 0
     pending: list[str] = []
 
@@ -71,15 +76,12 @@ def read_page(html: str) -> Page:
         for tag, _ in open_tags[depth:]:
             hidden -= tag in HIDDEN
             links -= tag == "a"
+            depths[tag].pop()
         del open_tags[depth:]
 
     def innermost(names, limits=frozenset()) -> int:
-        for depth in range(len(open_tags) - 1, 0, -1):
-            if open_tags[depth][0] in names:
-                return depth
-            if open_tags[depth][0] in limits:
-                break
-        return 0
+        found = max((depths[tag][-1] for tag in names if depths.get(tag)), default=0)
+        return found if all(depths[tag][-1] < found for tag in limits if depths.get(tag)) else 0
 
     def add_text(text: str) -> None:
         if text and not hidden:
@@ -132,11 +134,12 @@ def read_page(html: str) -> Page:
             node = len(page.nodes) - 1
         if token[3].endswith("/") and tag in ("svg", "path"):
             continue
+        depths.setdefault(tag, []).append(len(open_tags))
         open_tags.append((tag, node))
         hidden += tag in HIDDEN
         links += tag == "a"
         if tag in RAW:
-            end = re.compile(f"</{tag}\\s*>", re.I).search(html, at)
+            end = re.compile(f"</{tag}(?=[\\s/>])", re.I).search(html, at)
             at = end.start() if end else len(html)
             if not end:
                 break

@@ -3,11 +3,14 @@
 import os
 import random
 import struct
+import time
+from html.parser import HTMLParser
 
 import numpy as np
 import pytest
 
 from cohortlake.llm import labelled_pages, language_id, main_text, neighbour_graph
+from cohortlake.llm.page_tree import read_page
 from cohortlake.llm.sentencepiece_codec import SentencePieceCodec, encode_documents
 
 TEXTS = ["", "a", " a", "  two  blanks ", "line\nbreak\ttab", "naïve façade ☃ 日本語", "<s> </s> <unk> <0x0A>", "x" * 5000,
@@ -101,12 +104,56 @@ def content_model():
     ("<body><noscript>Please enable scripts.</noscript><article><p>Here <math><mi>E</mi><mo>=</mo><mn>1</mn></math> holds."
      "</p><object data='c'><p>A chart of the floods.</p></object><noscript><p>A picture of a river.</p></noscript></article>",
      "Here E=1 holds.\nA chart of the floods.\nA picture of a river."),
+    ("<article><p title='it's here'>First of all parts.</p><p class=\"a\"\">It's the second part.</p><p>Last part.</p></article>",
+     "First of all parts.\nIt's the second part.\nLast part."),
     ("", ""), ("<", "<"[:0]),
 ])
 def test_main_text(content_model, html, text):
     assert content_model.extract(html) == text
 
 
+class PlainText(HTMLParser):
+    """All text of a page, as the standard library's parser sees it."""
+
+    def __init__(self):
+        super().__init__(convert_charrefs=True)
+        self.text = ""
+
+    def handle_data(self, data):
+        self.text += data
+
+
+def test_broken_pages_keep_all_text_and_no_markup():
+    rng = random.Random(5)
+    pieces = ["<p>", "</p>", "<div class='x'>", "</div>", "<b title='it's'>", "</b>", '<p class="a"">', "<i a=b\"c>", "</i>",
+              "<li>", "<td x = 'y>z'>", "<br/>", "<!-- a > b -->", "<!DOCTYPE x>", "</nothing>", "a < b", "it's", '"quoted"', "&amp;", "x=y",
+              "<a href=/p?a=1&b='2'>", "</a>", "<table>", "</table>", "<ul>", "</ul>"]
+    for _ in range(400):
+        html = " ".join(rng.choice(pieces) for _ in range(rng.randint(1, 40)))
+        other = PlainText()
+        other.feed(html)
+        other.close()
+        assert "".join("".join(text for _, text in read_page(html).blocks).split()) == "".join(other.text.split()), html
+
+
+@pytest.mark.parametrize("piece", ["<div>", "<a ", "<p><table>", "<p title='", "<!-- ", "</", "<script>", "<li><b>x"])
+def test_time_grows_in_proportion_to_the_page(piece):
+    def seconds(n):
+        start = time.process_time()
+        read_page(piece * n)
+        return time.process_time() - start
+    seconds(1000)
+    assert seconds(80_000) < 30 * max(seconds(8_000), 0.01)
+
+
+def test_language_with_few_or_no_known_languages(table):
+    pages = table([(1, "http://a.example/1", "<html lang='en'>the house"), (2, None, None)], "page_id long, url string, html string")
+    docs = table([(1, "the house", "en"), (2, None, "en"), (3, "x", None)], "doc_id long, text string, lang string")
+    for known, expected in ((docs, "en"), (docs.limit(0), None)):
+        got = language_id.identify_language(pages, language_id.fit_on_sample(known)).collect()
+        assert [r.language for r in got] == [expected] * 2
+
+
 def test_language_evidence_is_fused(table):
     samples = {"en": ["the cat and the dog went with them to the house"] * 5,
                "de": ["der hund und die katze gingen mit ihnen in das haus"] * 5}
