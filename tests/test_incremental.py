@@ -76,55 +76,47 @@ def vocabulary(spark):
     return {n: tables[n] for n in ("concept", "concept_relationship")}
 
 
-def test_deliveries_equal_one_full_load(spark, vocabulary):
+def stored_keys(model):
+    return {(registry, r[0], r[1]) for registry in (inc.PERSON_KEYS, inc.VISIT_KEYS)
+            for r in model.store.rows(registry).collect()}
+
+
+def test_deliveries_equal_one_full_load(spark, vocabulary, monkeypatch):
     exporter = Exporter(spark)
     folder = new_work_dir(spark, "model")
-    model = inc.StoredModel(spark, folder, vocabulary, buckets=3)
-    ids = {}
-    steps = [("abc", ""), (["d", "b", "ghost"], "a"), ("ae", "")]
-    for number, (changed, gone) in enumerate(steps):
-        exporter.update(changed)
-        for p in gone:
-            del exporter.rows[p]
-        withdrawn = spark.createDataFrame([(p,) for p in gone], "Id string") if gone else None
-        assert model.apply(str(number), exporter.tables(changed), withdrawn)
-        assert model_contents(model) == full_load(exporter.tables(exporter.rows), vocabulary)
-        for registry, column in ((inc.PERSON_KEYS, "person_id"), (inc.VISIT_KEYS, "visit_occurrence_id")):
-            now = {r.Id: r[column] for r in model.store.rows(registry).collect()}
-            assert len(set(now.values())) == len(now) and now.items() >= ids.get(registry, {}).items()
-            ids[registry] = now
-        for name in inc.EVENTS:
-            row_ids = [r[0] for r in model.table(name).select(f"{name}_id").collect()]
-            assert len(set(row_ids)) == len(row_ids)
-    before = {n: sorted(map(str, model.table(n).collect())) for n in inc.MODEL_TABLES}
-    assert not model.apply("2", exporter.tables("ae"))
-    # the same content under another name, taken by a reader that starts from the stored state
-    again = inc.StoredModel(spark, folder, vocabulary, buckets=3)
-    assert again.apply("2 once more", exporter.tables("ae"))
-    assert {n: sorted(map(str, again.table(n).collect())) for n in inc.MODEL_TABLES} == before
-
-
-def test_a_load_that_stops_halfway_changes_nothing(spark, vocabulary, monkeypatch):
-    exporter = Exporter(spark, seed=7)
-    folder = new_work_dir(spark, "model")
-    exporter.update("ab")
-    inc.StoredModel(spark, folder, vocabulary, buckets=64).apply("first", exporter.tables("ab"))
-    exporter.update("bc")
-    stopped = inc.StoredModel(spark, folder, vocabulary, buckets=64)
-    before = model_contents(stopped)
-    files = dict(stopped.store.state.folders)
+    exporter.update("abc")
+    first = inc.StoredModel(spark, folder, vocabulary, buckets=64)
+    assert first.apply("first", exporter.tables("abc"))
+    keys, before = stored_keys(first), model_contents(first)
+
+    # Patient d is new, b has changed, a is withdrawn; other patients' records may name their encounters.
+    changed = ["d", "b", "ghost"]
+    exporter.update(changed)
+    del exporter.rows["a"]
+    withdrawn = spark.createDataFrame([("a",)], "Id string")
 
     def stop(*_):
         raise RuntimeError("stopped")
 
     monkeypatch.setitem(inc.KEYED, "death", stop)
     with pytest.raises(RuntimeError):
-        stopped.apply("second", exporter.tables("bc"))
+        first.apply("second", exporter.tables(changed), withdrawn)
     monkeypatch.undo()
-    resumed = inc.StoredModel(spark, folder, vocabulary, buckets=64)
-    assert resumed.store.state.folders == files and model_contents(resumed) == before
-    assert resumed.apply("second", exporter.tables("bc"))
-    assert model_contents(resumed) == full_load(exporter.tables("abc"), vocabulary)
-    kept = {place for place, file in resumed.store.state.folders.items() if files.get(place) == file}
-    bucket_of_a = resumed.table("person").where("person_source_value = 'a'").select(resumed.store.bucket("person_id")).first()[0]
-    assert ("person", bucket_of_a) in kept
+    model = inc.StoredModel(spark, folder, vocabulary, buckets=64)
+    assert model.store.state == first.store.state and model_contents(model) == before
+
+    assert model.apply("second", exporter.tables(changed), withdrawn)
+    assert model_contents(model) == full_load(exporter.tables(exporter.rows), vocabulary)
+    now = stored_keys(model)
+    assert now > keys and len({(registry, number) for registry, _, number in now}) == len(now)
+    person_c = model.table("person").where("person_source_value = 'c'").select(model.store.bucket("person_id")).first()[0]
+    assert model.store.state.folders["person", person_c] == first.store.state.folders["person", person_c]
+
+    # Applied again, by name or by content, the delivery changes no row and no id.
+    rows = {n: sorted(map(str, model.table(n).collect())) for n in inc.MODEL_TABLES}
+    assert not model.apply("second", exporter.tables(changed), withdrawn)
+    assert model.apply("second once more", exporter.tables(changed), withdrawn)
+    assert {n: sorted(map(str, model.table(n).collect())) for n in inc.MODEL_TABLES} == rows
+    for name in inc.EVENTS:
+        ids = [r[0] for r in model.table(name).select(f"{name}_id").collect()]
+        assert len(set(ids)) == len(ids)
