@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlake.functions.dates import as_date
+from cohortlake.functions.joins import bounded_broadcast
 from cohortlake.operators import cdm, keys
 from cohortlake.operators.cohorts import Study
 from cohortlake.operators.eras import visit_rollup
@@ -43,20 +44,20 @@ def cohort_survival(study: Study, as_of: dt.date | str = cdm.DEFAULT_AS_OF) -> D
 def baseline_covariates(study: Study, days: int = BASELINE_DAYS) -> DataFrame:
     """Records per member, domain and concept in the ``days`` before the index date."""
     src = study.src
+    members = bounded_broadcast(study.cohort)
     domains = (("condition", cdm.condition_rows, "condition_concept_id", "condition_start_date"),
                ("drug", cdm.drug_rows, "drug_concept_id", "drug_exposure_start_date"),
                ("procedure", cdm.procedure_rows, "procedure_concept_id", "procedure_date"),
                ("measurement", cdm.measurement_rows, "measurement_concept_id", "measurement_date"))
     found = None
     for domain, rows, concept, day in domains:
-        part = (rows(src, with_visits=False).where(F.col(concept) != 0)
-                .groupBy("person_id", F.col(concept).cast("long").alias("concept_id"), F.col(day).alias("day"))
-                .agg(F.count("*").alias("n")).withColumn("domain", F.lit(domain)))
+        part = (rows(src, with_visits=False).where(F.col(concept) != 0).join(members, "person_id")
+                .select("person_id", F.lit(domain).alias("domain"), F.col(concept).cast("long").alias("concept_id"),
+                        F.datediff("index_date", day).alias("before"))
+                .where(F.col("before").between(1, days)))
         found = part if found is None else found.unionByName(part)
-    before = F.datediff("index_date", "day")
-    return (found.join(study.cohort, "person_id").withColumn("before", before).where(F.col("before").between(1, days))
-            .groupBy("person_id", "domain", "concept_id")
-            .agg(F.sum("n").alias("n_records"), F.min("before").alias("days_before_index")))
+    return found.groupBy("person_id", "domain", "concept_id").agg(
+        F.count("*").alias("n_records"), F.min("before").alias("days_before_index"))
 
 
 def hospital_readmissions(study: Study, days: int = READMISSION_DAYS) -> DataFrame:

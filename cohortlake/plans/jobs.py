@@ -13,8 +13,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlake.operators import (analytics, cdm, claims, cohorts, comparisons, eras, markers, population, quality,
-                                  stats)
+from cohortlake.operators import (analytics, cdm, claims, cohorts, comparisons, eras, markers, population,
+                                  propensity, quality, stats)
 from cohortlake.operators import vocabulary as vocab
 from cohortlake.operators.cdm import CdmSource
 from cohortlake.operators.cohorts import Study
@@ -177,6 +177,11 @@ def matched_control_cohort(spark: SparkSession, folder: str) -> DataFrame:
     return comparisons.matched_controls(study(spark, folder))
 
 
+def comparable_treatment_groups(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Covariate balance of treated and untreated members; their pairs are written to ``matched_pairs`` below ``out``."""
+    return propensity.comparable_groups(study(spark, folder), out or new_work_dir(spark, "treatment-groups"))
+
+
 def measurement_unit_harmonisation(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Marker values in one unit, written to ``harmonised_markers`` below ``out`` for the trajectory job."""
     out = out or new_work_dir(spark, "harmonised")
