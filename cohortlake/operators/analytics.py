@@ -19,15 +19,20 @@ from cohortlake.sources import sinks
 FIRST_YEAR_DAYS = 364
 
 
-def cohort_demographics(study: Study) -> DataFrame:
-    """Members by recorded gender and ten-year age band at the index date."""
+def member_age_bands(study: Study) -> DataFrame:
+    """(person_id, index_date, GENDER, age_band) per member, with the ten-year age band at the index date."""
     p = study.src.person_rows.select("person_id", "GENDER", "BIRTHDATE")
     m = study.cohort.join(p, "person_id")
     age = completed_years("BIRTHDATE", F.col("index_date"))
     low = F.floor(age / 10) * 10
     band = F.when(F.col("BIRTHDATE").isNotNull(),
                   F.concat(low.cast("string"), F.lit("-"), (low + 9).cast("string")))
-    return (m.select(F.col("GENDER").alias("gender_source_value"), band.alias("age_band"))
+    return m.select("person_id", "index_date", "GENDER", band.alias("age_band"))
+
+
+def cohort_demographics(study: Study) -> DataFrame:
+    """Members by recorded gender and ten-year age band at the index date."""
+    return (member_age_bands(study).withColumnRenamed("GENDER", "gender_source_value")
             .groupBy("gender_source_value", "age_band").agg(F.count(F.lit(1)).cast("long").alias("n_persons")))
 
 

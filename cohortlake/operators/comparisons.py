@@ -60,6 +60,36 @@ def baseline_covariates(study: Study, days: int = BASELINE_DAYS) -> DataFrame:
         F.count("*").alias("n_records"), F.min("before").alias("days_before_index"))
 
 
+def condition_excess(study: Study) -> DataFrame:
+    """Conditions of members against those expected from other patients of their birth year and gender.
+
+    A patient has a concept through any condition at or below it. Members of
+    a group without other patients are left out.
+    """
+    src = study.src
+    people = src.person_rows.where("GENDER IS NOT NULL AND BIRTHDATE IS NOT NULL").select(
+        "person_id", F.lower("GENDER").alias("gender"), F.year("BIRTHDATE").alias("year"))
+    members = study.cohort.select("person_id", F.lit(True).alias("member"))
+    people = people.join(members, "person_id", "left").withColumn("member", F.coalesce("member", F.lit(False)))
+    groups = people.groupBy("gender", "year").agg(
+        F.count_if("member").alias("members"), F.count_if(~F.col("member")).alias("others")).where("others > 0")
+    groups = groups.checkpoint()
+    n_members = groups.agg(F.coalesce(F.sum("members"), F.lit(0))).first()[0]
+    codes = src.code_map("SNOMED").select(F.col("concept_code").alias("CODE"), F.col("concept_id").cast("long"))
+    above = src["concept_ancestor"].select(F.col("descendant_concept_id").alias("concept_id"), "ancestor_concept_id")
+    covering = codes.join(above, "concept_id").select("CODE", F.col("ancestor_concept_id").cast("long").alias("concept_id"))
+    covering = bounded_broadcast(covering.unionByName(codes).distinct())
+    held = src.with_person(src["conditions"].select("PATIENT", "CODE").distinct().join(covering, "CODE")
+                           .select("PATIENT", "concept_id").distinct())
+    counts = held.join(people, "person_id").groupBy("concept_id", "gender", "year").agg(
+        F.count_if("member").alias("n_with"), F.count_if(~F.col("member")).alias("others_with"))
+    expected = F.sum(F.col("members") * F.col("others_with") / F.col("others"))
+    return (counts.join(bounded_broadcast(groups), ["gender", "year"]).groupBy("concept_id")
+            .agg(F.sum("n_with").alias("n_with"), expected.alias("expected")).where("n_with > 0")
+            .select(F.col("concept_id").alias("condition_concept_id"), "n_with", F.lit(n_members).cast("long").alias("n_members"),
+                    "expected", F.try_divide("n_with", "expected").alias("ratio")))
+
+
 def hospital_readmissions(study: Study, days: int = READMISSION_DAYS) -> DataFrame:
     """Share of inpatient stays followed by another within ``days``, by year and cohort membership.
 

@@ -13,8 +13,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlake.operators import (analytics, cdm, claims, cohorts, comparisons, eras, markers, population,
-                                  propensity, quality, stats)
+from cohortlake.operators import (analytics, cdm, claims, cohorts, comparisons, disclosure, eras, markers, population,
+                                  propensity, quality, stats, suggestions)
 from cohortlake.operators import vocabulary as vocab
 from cohortlake.operators.cdm import CdmSource
 from cohortlake.operators.cohorts import Study
@@ -169,6 +169,20 @@ def baseline_covariates(spark: SparkSession, folder: str) -> DataFrame:
     return comparisons.baseline_covariates(study(spark, folder))
 
 
+def condition_excess_in_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    return comparisons.condition_excess(study(spark, folder))
+
+
+def publishable_comorbidity_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return disclosure.publishable_comorbidity_counts(study(spark, folder))
+
+
+def suggest_code_mappings(spark: SparkSession, folder: str) -> DataFrame:
+    src = source(spark, folder)
+    codes = suggestions.unmapped_codes(src, {"conditions": "SNOMED", "procedures": "SNOMED", "medications": "RxNorm"})
+    return suggestions.suggest_mappings(codes, src["concept"])
+
+
 def hospital_readmissions(spark: SparkSession, folder: str) -> DataFrame:
     return comparisons.hospital_readmissions(study(spark, folder))
 
