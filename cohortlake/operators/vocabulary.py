@@ -193,6 +193,16 @@ def source_to_source_map(concept: DataFrame) -> DataFrame:
                           "standard_concept")
 
 
+def hierarchy_links(concept: DataFrame, relationship: DataFrame) -> DataFrame:
+    """Distinct (child, parent) of valid 'Is a' links between standard concepts."""
+    standard = bounded_broadcast(concept.where(F.col("standard_concept") == "S").select("concept_id").distinct())
+    return (relationship.where((F.col("relationship_id") == "Is a") & F.col("invalid_reason").isNull())
+            .select(F.col("concept_id_1").cast("long").alias("child"), F.col("concept_id_2").cast("long").alias("parent"))
+            .join(standard.withColumnRenamed("concept_id", "child"), "child", "left_semi")
+            .join(standard.withColumnRenamed("concept_id", "parent"), "parent", "left_semi")
+            .distinct())
+
+
 def ancestor_closure(concept: DataFrame, relationship: DataFrame) -> DataFrame:
     """Hierarchy closure with separation levels from direct 'Is a' links.
 
@@ -205,13 +215,7 @@ def ancestor_closure(concept: DataFrame, relationship: DataFrame) -> DataFrame:
     cycle, and such a delivery is rejected.
     """
     standard = concept.where(F.col("standard_concept") == "S").select("concept_id").distinct()
-    std_b = bounded_broadcast(standard)
-    edges = (relationship.where((F.col("relationship_id") == "Is a") & F.col("invalid_reason").isNull())
-             .select(F.col("concept_id_1").alias("child"), F.col("concept_id_2").alias("parent"))
-             .join(std_b.withColumnRenamed("concept_id", "child"), "child", "left_semi")
-             .join(std_b.withColumnRenamed("concept_id", "parent"), "parent", "left_semi")
-             .distinct())
-    edges = edges.checkpoint(eager=True)
+    edges = hierarchy_links(concept, relationship).checkpoint(eager=True)
     # frontier: distinct (ancestor, descendant) pairs joined by a path of exactly `level` edges
     frontier = edges.select(F.col("parent").alias("ancestor_concept_id"),
                             F.col("child").alias("descendant_concept_id")).distinct().checkpoint(eager=True)

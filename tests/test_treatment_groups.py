@@ -66,5 +66,20 @@ def test_report_follows_from_the_stored_members_and_pairs(spark, sf001, tmp_path
         JOIN m a ON a.person_id = treated_person_id JOIN m b ON b.person_id = untreated_person_id) / s AS difference_after,
         (SELECT count(*) FROM p) AS n_pairs, (SELECT max(gap) FROM p) AS widest_gap FROM s"""
     assert_same(report.where("covariate = 'age'"), sf001, age)
-    before, after = (sum(abs(r[c] or 0) for r in report.collect()) for c in ("difference_before", "difference_after"))
-    assert after < before
+
+
+def test_pairing_evens_out_what_decides_treatment(spark):
+    rng = random.Random(4)
+    rows = []
+    for i in range(1500):
+        age, flag = rng.gauss(60, 10), float(rng.random() < 0.3)
+        odds = (age - 60) / 10 + flag - 1.5
+        rows.append((i, int(rng.random() < 1 / (1 + math.exp(-odds))), age, flag, 1.0))
+    members = spark.createDataFrame(rows, "person_id long, treated int, x0 double, x1 double, x2 double")
+    scored = propensity.treatment_log_odds(members, ["x0", "x1", "x2"])
+    names = {"x0": "age", "x1": "diabetes", "x2": "constant"}
+    report = {r.covariate: r for r in propensity.covariate_balance(
+        scored, names, propensity.caliper_pairs(scored)).collect()}
+    assert report["age"].difference_before > 0.5 and abs(report["age"].difference_after) < 0.15
+    assert report["diabetes"].difference_before > 0.2 and abs(report["diabetes"].difference_after) < 0.2
+    assert report["constant"].difference_before is None and report["constant"].n_pairs > 100
