@@ -2,7 +2,7 @@
 
 import os
 
-from cohortlake.operators import cdm
+from cohortlake.operators import cdm, quality
 from cohortlake.operators.cdm import CdmSource
 from cohortlake.sources.tables import TableFolder
 
@@ -26,3 +26,11 @@ def test_measurement_mapping_skips_unused_observation_columns(spark):
     plan = plan_text(cdm.measurement_rows(CdmSource(TableFolder(spark, folder))))
     scans = [line for line in plan.splitlines() if "observations.parquet" in line]
     assert scans and all("CATEGORY" not in line for line in scans)
+
+
+def test_counting_repeated_rows_moves_marks_and_no_texts(spark):
+    notes = spark.createDataFrame([("a", None), ("a", None), (None, "a")], "code string, note string")
+    report = quality.duplicate_rows_report({"notes": notes}, id_tables=())
+    moves = [line for line in plan_text(report).splitlines() if "hashpartitioning" in line]
+    assert moves and not any("code" in line for line in moves)
+    assert tuple(report.first()) == ("notes", 3, 2, 1, None)
