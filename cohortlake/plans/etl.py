@@ -14,11 +14,12 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlake.llm.staging import stage
 from cohortlake.operators import cdm, eras, quality
 from cohortlake.operators.cdm import CdmSource
 from cohortlake.operators.population import PATIENT_KEYS
 from cohortlake.schemas import CATALOGUES, EXTRACTS, VOCABULARY_TABLES
-from cohortlake.session import checkpoint_root, new_work_dir
+from cohortlake.session import new_work_dir
 from cohortlake.sources import extracts as ext
 from cohortlake.sources import sinks
 from cohortlake.sources import vocabulary as vocab_src
@@ -294,21 +295,20 @@ def quarantine_tables(tables: Mapping[str, DataFrame], out_dir: str | None = Non
     """Set aside defective rows; write clean and quarantined tables when asked.
 
     Returns (clean tables, counts by table and reason). When writing, each
-    extract's folded rows are checkpointed once, so its reason counts and
-    both outputs read them without recomputing the joins; extracts are
-    processed concurrently.
+    extract's defects and defective rows are written once to the work folder,
+    so its reason counts and both outputs read them without recomputing the
+    joins; extracts are processed concurrently.
     """
     if not out_dir:
         clean, _, counts = quality.quarantine(tables)
         return clean, counts
     spark = tables["patients"].sparkSession
-    checkpoint_root(spark)
     names = [n for n in EXTRACTS if n in tables]
 
     def run(name: str):
         clean, quarantined, counts = quality.quarantine_table(
             name, tables[name], tables["patients"], tables.get("encounters"),
-            materialise=lambda df: df.checkpoint(eager=True))
+            materialise=lambda df: stage(df, f"{name}-defects"))
         sinks.write_table(quarantined, f"{out_dir}/quarantine/{name}")
         written = sinks.write_and_read(clean, f"{out_dir}/clean/{name}")
         return name, written, counts.collect()

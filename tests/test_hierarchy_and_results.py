@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from cohortlake.llm.staging import stage
 from cohortlake.operators import quality, vocabulary
 from cohortlake.plans import jobs
 
@@ -37,6 +38,18 @@ def test_quarantined_and_clean_rows_add_up(spark):
     assert clean.count() + held.agg({"n_rows": "sum"}).first()[0] == len(rows)
 
 
+def test_rows_without_defects_pass_on_as_they_lie(spark):
+    patients = spark.createDataFrame([("a",)], "Id string")
+    codes = [str(k * 7919 % 1000) for k in range(1000)]
+    rows = [("a", "twice"), *[("a", c) for c in codes], ("gone", "x"), (None, "x"), ("a", "twice")]
+    events = spark.createDataFrame(rows, "PATIENT string, CODE string").coalesce(1)
+    clean, held, counts = quality.quarantine_table("procedures_like", events, patients, None,
+                                                   materialise=lambda df: stage(df, "defects"))
+    assert [r.CODE for r in clean.collect()] == [*codes, "twice"]
+    assert sorted((r.CODE, r.n_rows) for r in held.collect()) == [("twice", 1), ("x", 1), ("x", 1)]
+    assert {r.reason: r.n_rows for r in counts.collect()} == {"unknown_patient": 2, "repeated_row": 1}
+
+
 def test_study_results_are_written_as_csv(spark, sf0001, tmp_path):
     rows = jobs.comorbidity_prevalence(spark, sf0001, out=str(tmp_path))
     path = tmp_path / "comorbidity_prevalence.csv"
