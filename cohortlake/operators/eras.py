@@ -27,8 +27,8 @@ def _with_intervals(encounters: DataFrame) -> DataFrame:
 
 def encounter_intervals(src: CdmSource) -> DataFrame:
     """Distinct encounters of known patients with class and day interval."""
-    return _with_intervals(src.with_person(src.visit_rows)).select(
-        "Id", "PATIENT", "person_id", "visit_occurrence_id", "START", "STOP", "encounter_class", "s", "e")
+    return _with_intervals(src.known_visits).select(
+        "person_id", "visit_occurrence_id", "START", "STOP", "encounter_class", "s", "e")
 
 
 def visit_rollup(src: CdmSource, gap_days: int = 1) -> DataFrame:
@@ -50,14 +50,15 @@ def visit_detail(src: CdmSource, gap_days: int = 1) -> DataFrame:
 
     The parent is the smallest detail id among the encounters merged into the
     same rolled-up visit; each encounter learns its visit number from the
-    per-day merge table, by an equi-join on (patient, class, start day).
+    per-day merge table, by an equi-join on (person, class, start day). Visit
+    ids follow the order of encounter Ids, so they settle ties of START.
     """
     iv = encounter_intervals(src)
-    labelled = label_merged_intervals(iv, ["PATIENT", "encounter_class"], "s", "e", gap_days, "_visit")
-    parent = labelled.groupBy("PATIENT", "encounter_class", "_visit") \
+    labelled = label_merged_intervals(iv, ["person_id", "encounter_class"], "s", "e", gap_days, "_visit")
+    parent = labelled.groupBy("person_id", "encounter_class", "_visit") \
         .agg(F.min("visit_occurrence_id").alias("parent_visit_id"))
-    with_parent = join_null_safe(labelled, parent, ["PATIENT", "encounter_class", "_visit"])
-    ordered = previous_in_order(with_parent, ["person_id"], "s", ["START", "Id"],
+    with_parent = join_null_safe(labelled, parent, ["person_id", "encounter_class", "_visit"])
+    ordered = previous_in_order(with_parent, ["person_id"], "s", ["START", "visit_occurrence_id"],
                                 "visit_occurrence_id", "preceding_visit_detail_id")
     return ordered.select(F.col("visit_occurrence_id").alias("visit_detail_id"), "person_id",
                           F.col("s").alias("visit_detail_start_date"),
@@ -67,9 +68,9 @@ def visit_detail(src: CdmSource, gap_days: int = 1) -> DataFrame:
 
 def payer_plan_period(src: CdmSource) -> DataFrame:
     """Consecutive runs of encounters with the same payer, per person."""
-    v = src.with_person(src.visit_rows).where(F.col("PAYER").isNotNull()) \
-        .withColumn("_day", day_of("START"))
-    numbered = runs(v, ["person_id"], "_day", ["START", "Id"], "PAYER")
+    v = src.known_visits.where(F.col("PAYER").isNotNull()).select(
+        "person_id", "visit_occurrence_id", "START", "PAYER", day_of("START").alias("_day"))
+    numbered = runs(v, ["person_id"], "_day", ["START", "visit_occurrence_id"], "PAYER")
     return (numbered.groupBy("person_id", "run_no")
             .agg(F.first("PAYER").alias("payer_source_value"),
                  F.min("_day").alias("payer_plan_period_start_date"),

@@ -253,6 +253,7 @@ def build_full_model(src: CdmSource, out_dir: str, as_of: str = DEFAULT_AS_OF) -
     """
     enforce(check_load(src))
     src.prepare()
+    src.known_visits = src.known_visits.drop("Id", "PATIENT").checkpoint()
     builders = cdm_builders(src, as_of) | {
         "visit_detail": lambda: eras.visit_detail(src),
         "device_exposure": lambda: cdm.device_exposure(device_source(src)),

@@ -22,3 +22,12 @@ def test_encounters_without_class_or_start_stay_visit_details(spark):
                                        EXTRACT_SCHEMAS["encounters"])
     got = eras.visit_detail(CdmSource(study_tables(spark) | {"encounters": encounters})).collect()
     assert sorted((r.visit_detail_id, r.parent_visit_id) for r in got) == [(1, 1), (2, 2), (3, 3), (4, 4)]
+
+
+def test_tables_made_of_visits_share_one_join_to_the_patients(spark):
+    src = CdmSource(study_tables(spark))
+    builders = (cdm.cost, cdm.visit_occurrence, eras.visit_detail, eras.payer_plan_period)
+    expected = [sorted(map(str, build(src).collect())) for build in builders]
+    src.known_visits = src.known_visits.drop("Id", "PATIENT").checkpoint()
+    src.visit_rows = None
+    assert [sorted(map(str, build(src).collect())) for build in builders] == expected
