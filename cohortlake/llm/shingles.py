@@ -14,7 +14,9 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-BLOCK = 1 << 20
+# Bytes hashed at a time, and texts whose words are held at a time.
+BLOCK = 1 << 17
+TEXTS_AT_ONCE = 64
 
 _RNG = np.random.default_rng(20240229)
 _BYTES = _RNG.integers(1, 2**63, 256, dtype=np.uint64)
@@ -89,8 +91,14 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingles of each text.
 
     A text of fewer than ``width`` words has its whole word sequence as its
-    one shingle; a text without words has none.
+    one shingle; a text without words has none. The memory taken follows the
+    longest texts, not the number of texts.
     """
+    for at in range(0, len(texts), TEXTS_AT_ONCE):
+        yield from _sets_of_few(texts.slice(at, TEXTS_AT_ONCE), width)
+
+
+def _sets_of_few(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     words, bounds = word_hashes(texts)
     step = np.uint64(_BASE)
     rows = np.copy(words[:max(0, len(words) - width + 1)])
