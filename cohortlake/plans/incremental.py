@@ -26,6 +26,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cohortlake.functions.joins import bounded_broadcast
+from cohortlake.functions.values import row_marks
 from cohortlake.operators import cdm, keys
 from cohortlake.operators.cdm import CdmSource
 from cohortlake.schemas import EXTRACT_SCHEMAS
@@ -73,8 +75,9 @@ class StoredModel:
         """``rows`` computed once, for several later steps."""
         return sinks.write_and_read(rows, f"{self.work}/{name}")
 
-    def _write(self, state: State, name: str, key: str, rows: DataFrame, replaced: set[int]) -> None:
-        written = self.store.replace(state, name, key, rows, replaced)
+    def _write(self, state: State, name: str, key: str, rows: DataFrame, replaced: set[int],
+               kept: DataFrame | None = None) -> None:
+        written = self.store.replace(state, name, key, rows, replaced, kept)
         if name in EVENTS:
             top = written.agg(F.max(f"{name}_id")).first()[0] or 0
             state.last[f"{name}_id"] = max(top, state.last.get(f"{name}_id", 0))
@@ -102,17 +105,19 @@ class StoredModel:
         Equal rows are counted off against each other, so repeats keep an id
         each. New ids ascend with gaps.
         """
-        content = [c for c in rows.columns if c not in ("visit_occurrence_id", NAMED_ENCOUNTER)]
-        marks = [F.xxhash64(F.lit(seed), *content, *[F.col(c).isNull() for c in content]) for seed in (1, 2)]
-        copy = F.row_number().over(Window.partitionBy("_a", "_b").orderBy("visit_occurrence_id", NAMED_ENCOUNTER))
-        rows = rows.withColumns({"_a": marks[0], "_b": marks[1]})
-        if before is None:
-            matched = rows.withColumn("_old", F.lit(None).cast("long"))
-        else:
-            turn = F.row_number().over(Window.partitionBy("_a", "_b").orderBy("_old"))
-            old = before.select(F.col(id_col).alias("_old"), marks[0].alias("_a"), marks[1].alias("_b"))
-            matched = rows.withColumn("_copy", copy).join(old.withColumn("_copy", turn), ["_a", "_b", "_copy"], "left")
-        matched = self._staged(matched.drop("_a", "_b", "_copy"), id_col)
+        columns = rows.columns
+        marks = row_marks([c for c in columns if c not in ("visit_occurrence_id", NAMED_ENCOUNTER)])
+        matched = rows.withColumn("_old", F.lit(None).cast("long"))
+        if before is not None:
+            # Old and new rows of equal marks meet once and are counted off there.
+            old = before.select(F.col(id_col).alias("_old"), *marks, F.lit(False).alias("_new"))
+            both = matched.select("*", *marks, F.lit(True).alias("_new")).unionByName(old, allowMissingColumns=True)
+            turn = Window.partitionBy("_a", "_b").orderBy("_new", "_old", "visit_occurrence_id", NAMED_ENCOUNTER)
+            earlier = F.sum(F.when(~F.col("_new"), 1).otherwise(0)).over(turn.rowsBetween(Window.unboundedPreceding, 0))
+            both = both.withColumn("_copy", F.row_number().over(turn) - F.when(F.col("_new"), earlier).otherwise(0))
+            pair = Window.partitionBy("_a", "_b", "_copy")
+            matched = both.withColumn("_old", F.max("_old").over(pair)).where("_new").select(*columns, "_old")
+        matched = self._staged(matched, id_col)
         new = F.monotonically_increasing_id() + F.lit(state.last.get(id_col, 0) + 1)
         return matched.select(F.coalesce("_old", new).alias(id_col), *[c for c in matched.columns if c != "_old"])
 
@@ -129,7 +134,7 @@ class StoredModel:
             return False
         self.work = new_work_dir(self.spark, "delivery")
         state = self.store.change()
-        tables = {n: extracts[n] if n in extracts else self.spark.createDataFrame([], EXTRACT_SCHEMAS[n]) for n in EXTRACTS}
+        tables = {n: extracts[n] if n in extracts else self.spark.createDataFrame([], EXTRACT_SCHEMAS[n]).limit(0) for n in EXTRACTS}
         named = tables["patients"].select("Id")
         for name in EXTRACTS[1:]:
             named = named.union(tables[name].select("PATIENT").distinct())
@@ -139,23 +144,22 @@ class StoredModel:
 
         src = CdmSource(tables | self.vocabulary)
         src.person_rows = self._keyed(state, PERSON_KEYS, tables["patients"], "person_id")
-        src.visit_rows = self._keyed(state, VISIT_KEYS, tables["encounters"], "visit_occurrence_id")
+        src.visit_rows = self._keyed(
+            state, VISIT_KEYS, tables["encounters"].select("Id", "PATIENT", "CODE", "START", "STOP"), "visit_occurrence_id")
         changed = self._replace_encounters(state, src, named)
         src.vocabulary_sizes
         known = self.store.rows(PERSON_KEYS)
         persons = src.person_rows.select("person_id")
         if known is not None:
             persons = persons.union(known.join(named, "Id", "left_semi").select("person_id")).distinct()
-        persons = self._staged(persons, "persons")
+        persons = bounded_broadcast(self._staged(persons, "persons"))
         buckets = self.store.buckets_of(persons, "person_id")
 
         def replace(name: str) -> None:
             if name in KEYED:
                 stored = self.store.rows(name, buckets)
-                rows = KEYED[name](src)
-                if stored is not None:
-                    rows = stored.join(persons, "person_id", "left_anti").unionByName(rows)
-                self._write(state, name, "person_id", rows, buckets)
+                kept = None if stored is None else stored.join(persons, "person_id", "left_anti")
+                self._write(state, name, "person_id", KEYED[name](src), buckets, kept)
             else:
                 self._replace_events(state, name, src, persons, buckets, changed)
 
@@ -173,26 +177,23 @@ class StoredModel:
         now = src.visit_rows.select("Id", "PATIENT", "visit_occurrence_id")
         buckets = self.store.buckets_of(named, "Id")
         stored = self.store.rows(ENCOUNTERS, buckets)
-        all_stored = self.store.rows(ENCOUNTERS)
         if stored is None:
-            others = all_others = now.limit(0)
-            before = now.limit(0)
+            others, before = None, now.limit(0)
         else:
-            owner = named.withColumnRenamed("Id", "PATIENT")
+            owner = bounded_broadcast(named.withColumnRenamed("Id", "PATIENT"))
             others, before = stored.join(owner, "PATIENT", "left_anti"), stored.join(owner, "PATIENT", "left_semi")
-            all_others = all_stored.join(owner, "PATIENT", "left_anti")
-        current = all_others.unionByName(now)
-        src.visit_map = current.select(F.col("Id").alias("_vid_key"), "visit_occurrence_id", F.col("PATIENT").alias("_owner"))
         gone = before.join(now, "Id", "left_anti").select("Id", F.lit(None).cast("long").alias("_visit"))
         came = now.join(before, "Id", "left_anti").select("Id", F.col("visit_occurrence_id").alias("_visit"))
         changed = self._staged(gone.union(came), "changed")
-        self._write(state, ENCOUNTERS, "PATIENT", others.unionByName(now), buckets)
+        self._write(state, ENCOUNTERS, "PATIENT", now, buckets, others)
+        src.visit_map = self.store.rows(ENCOUNTERS, state=state).select(
+            F.col("Id").alias("_vid_key"), "visit_occurrence_id", F.xxhash64("PATIENT").alias("_owner"))
         return changed
 
     def _replace_events(self, state: State, name: str, src: CdmSource, persons: DataFrame, buckets: set[int],
                         changed: DataFrame) -> None:
         id_col = f"{name}_id"
-        foreign = F.when(~F.coalesce(F.col("_owner") == F.col("PATIENT"), F.lit(False)), F.col("ENCOUNTER"))
+        foreign = F.when(~F.coalesce(F.col("_owner") == F.xxhash64("PATIENT"), F.lit(False)), F.col("ENCOUNTER"))
         rows = (EVENTS[name](src, keep=("PATIENT", "ENCOUNTER", "_owner")).withColumn(NAMED_ENCOUNTER, foreign)
                 .drop("PATIENT", "ENCOUNTER", "_owner"))
         everything = self.store.rows(name)
@@ -210,7 +211,7 @@ class StoredModel:
         visit = F.when(F.col("_found"), F.col("_visit")).otherwise(F.col("visit_occurrence_id"))
         foreign = foreign.withColumn("visit_occurrence_id", visit).select(*stored.columns)
         others = others.where(F.col(NAMED_ENCOUNTER).isNull()).unionByName(foreign)
-        self._write(state, name, "person_id", others.unionByName(rows), buckets)
+        self._write(state, name, "person_id", rows, buckets, others)
 
     def counts(self) -> DataFrame:
         """Rows and distinct persons of every model table."""

@@ -61,15 +61,19 @@ class BucketStore:
         self._written: set[str] = set()
         self._replaced: list[str] = []
 
-    def rows(self, name: str, buckets: set[int] | None = None) -> DataFrame | None:
-        """The stored rows of a table, or of some of its buckets; None if it was never written."""
-        if name not in self.state.schemas:
+    def rows(self, name: str, buckets: set[int] | None = None, state: State | None = None) -> DataFrame | None:
+        """The stored rows of a table, or of some of its buckets; None if it was never written.
+
+        With a ``state`` that is being changed, the rows as they will be.
+        """
+        state = state or self.state
+        if name not in state.schemas:
             return None
-        paths = [f"{folder}/bucket={bucket}" for (table, bucket), folder in sorted(self.state.folders.items())
+        paths = [f"{folder}/bucket={bucket}" for (table, bucket), folder in sorted(state.folders.items())
                  if table == name and (buckets is None or bucket in buckets)]
         if not paths:
-            return self.spark.createDataFrame([], self.state.schemas[name])
-        return self.spark.read.schema(self.state.schemas[name]).parquet(*paths)
+            return self.spark.createDataFrame([], state.schemas[name])
+        return self.spark.read.schema(state.schemas[name]).parquet(*paths)
 
     def bucket(self, key: str) -> Column:
         return F.pmod(F.xxhash64(key), F.lit(self.buckets)).cast("int")
@@ -81,10 +85,18 @@ class BucketStore:
         """A copy of the state, to be changed by ``replace`` and then committed."""
         return State.of(self.state.rows())
 
-    def replace(self, change: State, name: str, key: str, rows: DataFrame, replaced: set[int]) -> DataFrame:
-        """Write ``rows`` as the content of the ``replaced`` buckets of a table; return them as written."""
+    def replace(self, change: State, name: str, key: str, rows: DataFrame, replaced: set[int],
+                kept: DataFrame | None = None) -> DataFrame:
+        """Write ``rows`` as the content of the ``replaced`` buckets of a table; return them as written.
+
+        ``kept`` are further rows that were read from these buckets. They lie
+        together already and are not moved.
+        """
         folder = f"{self.folder}/{name}/{uuid.uuid4().hex}"
-        rows.withColumn("bucket", self.bucket(key)).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(folder)
+        dealt = rows.withColumn("bucket", self.bucket(key)).hint("rebalance", "bucket")
+        if kept is not None:
+            dealt = dealt.unionByName(kept.withColumn("bucket", self.bucket(key)))
+        dealt.write.partitionBy("bucket").parquet(folder)
         change.schemas[name] = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema)
         for bucket in replaced:
             change.folders.pop((name, bucket), None)

@@ -13,6 +13,7 @@ from cohortlake.operators.cdm import CdmSource
 from cohortlake.plans import incremental as inc
 from cohortlake.schemas import EXTRACT_SCHEMAS
 from cohortlake.session import new_work_dir
+from cohortlake.sources.buckets import BucketStore
 from tests.fixtures import study_tables
 
 
@@ -120,3 +121,16 @@ def test_deliveries_equal_one_full_load(spark, vocabulary, monkeypatch):
     for name in inc.EVENTS:
         ids = [r[0] for r in model.table(name).select(f"{name}_id").collect()]
         assert len(set(ids)) == len(ids)
+
+
+def test_kept_rows_are_stored_beside_new_ones_without_being_moved(spark):
+    store, everywhere = BucketStore(spark, new_work_dir(spark, "kept"), 4), {0, 1, 2, 3}
+    change = store.change()
+    store.replace(change, "numbers", "k", spark.range(100).toDF("k"), everywhere)
+    store.commit(change)
+    change = store.change()
+    store.replace(change, "numbers", "k", spark.range(200, 210).toDF("k"), everywhere, store.rows("numbers").where("k < 50"))
+    assert store.rows("numbers").count() == 100
+    assert sorted(r.k for r in store.rows("numbers", state=change).collect()) == [*range(50), *range(200, 210)]
+    for bucket in everywhere:
+        assert {r[0] for r in store.rows("numbers", {bucket}, change).select(store.bucket("k")).collect()} == {bucket}
