@@ -178,7 +178,9 @@ def _near_blocks(percent: int):
         place, members, ready = None, [], None
         for batch in batches:
             found = set()
-            rows = zip(*(c.to_pylist() for c in batch.columns))
+            # A few rows at a time: as Python numbers, sketches and keys take five times their room.
+            parts = (batch.slice(at, BLOCK) for at in range(0, len(batch), BLOCK))
+            rows = (row for few in parts for row in zip(*(c.to_pylist() for c in few.columns)))
             for key, part, visits, x, root, count, block, size, sketch, bands in rows:
                 if place != (key, part):
                     place, members, ready = (key, part), [], None

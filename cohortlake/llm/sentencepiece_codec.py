@@ -8,11 +8,14 @@ for characters without a piece of their own.
 In most models no piece continues past a space marker. Text then splits
 before each run of markers without changing the result. Each worker process
 keeps one codec with the ids of recent words, so a common word is encoded
-once; all new words of a batch are encoded together on several threads.
+once; all new words of a batch are encoded together. In Spark's workers that
+takes one thread: every core has a task already, and each further thread
+would hold memory of its own.
 """
 
 from __future__ import annotations
 
+import os
 import re
 import struct
 from array import array
@@ -171,6 +174,7 @@ class SentencePieceCodec:
 @lru_cache(maxsize=1)
 def _codec(content: bytes) -> SentencePieceCodec:
     """The codec of this worker process, shared by all its tasks."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return SentencePieceCodec(content)
 
 
