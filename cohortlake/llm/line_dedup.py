@@ -5,6 +5,11 @@ hashes seen once, one for hashes seen again. Only lines found in the second
 filter can repeat, so only their 128-bit keys are shuffled, to count the
 documents that truly hold them and to choose which one keeps the line.
 
+The repeated lines then go to the documents, not the documents to their lines:
+each task gets all their keys, with the document that keeps each, and texts
+are never shuffled. Only when there are too many of them to hold in memory does
+each text move, once, to meet the list of lines it loses.
+
 The filters have a fixed largest size. When a corpus outgrows it, more lines
 pass as suspects and are counted exactly; the result stays the same.
 """
@@ -28,6 +33,8 @@ SEGMENTS = 1024
 MAX_BITS = 1 << 29
 BITS_PER_LINE = 16
 FLUSH = 1 << 20
+# Repeated lines that every task holds at most: 24 bytes each, 48 MB in all.
+HELD_LINES = 1 << 21
 
 
 def line_keys(text: str, min_chars: int) -> list[bytes | None]:
@@ -140,16 +147,41 @@ def _suspects(shared, min_chars: int):
     return run
 
 
-def _strip_lines(min_chars: int):
-    """Remove the listed lines; count all lines and the removed ones."""
+def _sorted_lines(repeated: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of the repeated lines in order, and the document that keeps each."""
+    found = repeated.select("key", "keeper").toArrow()
+    # Keys are all of 16 bytes, so it does no harm that numpy ignores zeros at the end.
+    keys = np.concatenate([np.empty(0, "S16"), *(np.array(c.to_pylist(), "S16") for c in found["key"].chunks)])
+    order = np.argsort(keys)
+    return keys[order], found["keeper"].to_numpy()[order]
+
+
+def _kept_elsewhere(repeated: tuple[np.ndarray, np.ndarray], keys: list[bytes | None], doc: int) -> set[bytes]:
+    """Those of a document's lines that another document keeps."""
+    known, keepers = repeated
+    own = list({k for k in keys if k})
+    if not own or not len(known):
+        return set()
+    wanted = np.array(own, "S16")
+    at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+    return {own[k] for k in np.flatnonzero((known[at] == wanted) & (keepers[at] != doc)).tolist()}
+
+
+def _strip_lines(min_chars: int, shared=None):
+    """Remove repeated lines; count all lines and the removed ones.
+
+    The lines to remove follow from the ``shared`` ones and the column id, or
+    are listed in the column drop.
+    """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, totals, removed = [], [], []
-            for text, drop in zip(batch.column("text"), batch.column("drop")):
-                text, drop = text.as_py(), drop.as_py()
+            for text, mark in zip(batch.column("text"), batch.column("id" if shared else "drop")):
+                text, mark = text.as_py(), mark.as_py()
                 total = gone = text.count("\n") + 1 if text else 1
+                keys = line_keys(text, min_chars) if shared or mark else []
+                drop = _kept_elsewhere(shared.value, keys, mark) if shared else set(mark or ())
                 if drop:
-                    keys, drop = line_keys(text, min_chars), set(drop)
                     text = "\n".join(x for x, k in zip(text.split("\n"), keys) if k not in drop)
                     gone = sum(k not in drop for k in keys)
                 texts.append(text)
@@ -180,17 +212,21 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     texts = docs.select(own.alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     shared = spark.sparkContext.broadcast(_repeat_filter(texts, min_chars))
     held = stage(texts.mapInArrow(_suspects(shared, min_chars), "id long, key binary"), "line-suspects")
-    repeated = (held.distinct().groupBy("key").agg(F.count("*").alias("n"), F.max("id").alias("keeper"))
-                .where(F.col("n") >= min_docs).select("key", "keeper"))
-    drops = stage(held.join(repeated, "key").where("id <> keeper").groupBy("id")
-                  .agg(F.collect_set("key").alias("drop")), "line-drops")
+    repeated = stage(held.distinct().groupBy("key").agg(F.count("*").alias("n"), F.max("id").alias("keeper"))
+                     .where(F.col("n") >= min_docs).select("key", "keeper"), "repeated-lines")
     keep = without(docs, "n_lines", "n_dropped")
     rest = [c for c in keep if c.lower() != text_col.lower()]
     rows = docs.select(own.alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
                        F.struct(*rest, F.col(text_col).isNull().alias("no_text")).alias("row"))
-    joined = rows.join(drops, "id", "left").select("row", "text", "drop")
     row_type = rows.schema["row"].dataType.simpleString()
-    done = joined.mapInArrow(_strip_lines(min_chars), f"row {row_type}, text string, n_lines long, n_dropped long")
+    result = f"row {row_type}, text string, n_lines long, n_dropped long"
+    if repeated.count() <= HELD_LINES:
+        lines = spark.sparkContext.broadcast(_sorted_lines(repeated))
+        done = rows.mapInArrow(_strip_lines(min_chars, lines), result)
+    else:
+        drops = stage(held.join(repeated, "key").where("id <> keeper").groupBy("id")
+                      .agg(F.collect_set("key").alias("drop")), "line-drops")
+        done = rows.join(drops, "id", "left").select("row", "text", "drop").mapInArrow(_strip_lines(min_chars), result)
     text = F.when(~F.col("row.no_text"), F.col("text"))
     return done.select(*[text.alias(c) if c not in rest else F.col("row")[c].alias(c) for c in keep],
                        "n_lines", "n_dropped")

@@ -35,6 +35,9 @@ SKETCH_SAMPLES = 512
 SKETCH_WORDS = 32
 SKETCH_BITS = 64 * SKETCH_WORDS
 BLOCK = 256
+# Ids that are sent to the texts at most, about 60 bytes each in memory. With
+# more of them, texts move to meet their ids.
+SENT_IDS = 1 << 20
 
 _rng = np.random.default_rng(7)
 _SCALE = (_rng.integers(0, 2**32, SKETCH_SAMPLES, dtype=np.uint64) | np.uint64(1)).astype(np.uint32)[:, None]
@@ -79,6 +82,11 @@ def most_differing_bits(similarity: float) -> int:
     return int(SKETCH_BITS / 2 * (1 - np.exp(-4 * differing / SKETCH_BITS)))
 
 
+def _matching(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    """Semi or anti join of ``docs`` with a stored table of ids, without a shuffle of texts if ids are few enough."""
+    return docs.join(F.broadcast(ids) if ids.count() <= SENT_IDS else ids, ids.columns[0], how)
+
+
 def _signatures(width: int):
     """Set size, identity and bucket keys of each text."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -296,7 +304,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     shared = entries.groupBy("key").agg(F.min("id").alias("pivot"), F.count("*").alias("n")).where("n > 1")
     buckets = stage(entries.join(shared.select("key", "pivot"), "key"), "buckets")
     involved = stage(buckets.select("id").distinct(), "bucket-ids")
-    texts = stage(texts.join(involved, "id", "left_semi"), "bucket-texts")
+    texts = stage(_matching(texts, involved, "left_semi"), "bucket-texts")
     profiles = stage(texts.mapInArrow(_profiles(width), "id long, n_shingles long, sketch array<long>, bands array<long>"),
                      "profiles")
 
@@ -321,5 +329,5 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Documents without words stay. Rows that repeat a kept id stay too.
     """
     groups = near_duplicate_groups(docs, id_col, text_col, width, percent)
-    gone = groups.where(~F.col("kept")).select(F.col(id_col)).distinct()
-    return docs.join(gone, id_col, "left_anti").select(*docs.columns)
+    gone = stage(groups.where(~F.col("kept")).select(F.col(id_col)).distinct(), "gone-ids")
+    return _matching(docs, gone, "left_anti").select(*docs.columns)
